@@ -12,3 +12,4 @@ INCREMENTAL = "incremental"
 SKETCHES = "sketches"
 STREAMS = "streams"
 MODELS = "models"
+QUERY_RESULTS = "queries"

@@ -18,6 +18,8 @@ from tillstar.queries import (
     streams,
 )
 
+_SQL_FOLDER = resources.files(__package__) / "sql"
+
 _TOPICS = (jobs, building, quality, sales, customers, dashboard, streams, estimates, models)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -28,17 +30,21 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def over_star(statement: str) -> str:
+    """Let a DuckDB statement use the relations that `_star.sql` derives from the raw tables."""
+    star = (_SQL_FOLDER / "_star.sql").read_text(encoding="utf-8")
+    return f"{star}SELECT * FROM (\n{statement}\n)"
+
+
 def expected_sql() -> dict[str, str]:
     """Return, by query name, DuckDB SQL over the raw tables that gives the same rows.
 
-    Each statement is the direct, single-machine way to say what its query computes, and builds on
-    the relations in `_star.sql`. Samples, estimates and models have none.
+    Each statement is the direct, single-machine way to say what its query computes. Samples,
+    estimates and models have none.
     """
-    folder = resources.files(__package__) / "sql"
-    star = (folder / "_star.sql").read_text(encoding="utf-8")
-    statements = {name: folder / f"{name}.sql" for name in QUERIES}
+    files = {name: _SQL_FOLDER / f"{name}.sql" for name in QUERIES}
     return {
-        name: f"{star}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for name, file in statements.items()
+        name: over_star(file.read_text(encoding="utf-8"))
+        for name, file in files.items()
         if file.is_file()
     }
