@@ -98,13 +98,13 @@ class _OddShop:
     """Draws rows from pools of awkward values. Ids repeat with other content, and some are hot."""
 
     NAMES = (
-        *("ana", "ANA", " ana\t", "d'ora-LIN", " Éli　", "ИВАН", "देव", "NA", "", " "),
+        *("ana", "ANA", " ana\t", "d'ora-LIN", "\u00a0Éli\u3000", "ИВАН", "देव", "NA", "", " "),
         *('Jo "JJ", jr', "two\nlines", "back\\slash", "x" * 3000 + " y", None),
     )
     BAD_DATES = ("", "pending", "2025-02-30", "2025-1-05", " 2025-01-05", "2025-01-05\n", None)
     CHANNELS = (
         *("Website", "Mobile App", "Marketplace") * 4,
-        *("WEBSITE", "\tmobile app ", "Mobile  App", "pop-up", "all", "", None),
+        *("WEBSITE", "\tmobile app\u00a0", "Mobile  App", "pop-up", "all", "", None),
     )
     STATUSES = (*["Delivered"] * 12, "Returned", "Returned", "Cancelled", "delivered", "", None)
     PRICES = (0.0, 0.05, 1.01, 19.99, 250.0, 250.0, 99999.95, -5.0, None)

@@ -11,6 +11,12 @@ from tillstar.rules import FESTIVE_MONTHS
 # yyyy-MM-dd and nothing else. The calendar has no year 0.
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# Looked up rather than formatted, because formatting a date goes through a zoned timestamp.
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+MONTH_NAMES = (
+    "January February March April May June July August September October November December".split()
+)
+
 
 def parse_iso_date(column: str) -> Column:
     """Return the date if the text is exactly yyyy-MM-dd and a real day, else null."""
@@ -48,9 +54,9 @@ def calendar_attributes(
     """Describe a day with the columns of the calendar dimension."""
     return {
         "day": F.dayofmonth(day),
-        "day_name": F.date_format(day, "EEEE"),
+        "day_name": F.get(F.lit(DAY_NAMES), F.weekday(day)),
         "month": F.month(day),
-        "month_name": F.date_format(day, "MMMM"),
+        "month_name": F.get(F.lit(MONTH_NAMES), F.month(day) - 1),
         "quarter": F.quarter(day),
         "year": F.year(day),
         "is_weekend": F.weekday(day) >= 5,
