@@ -1,13 +1,15 @@
 """Reading and writing CSV. The damaged records are made up for the tests."""
 
 import csv
+import random
 from decimal import Decimal
 
 from tests import shops
-from tests.support import assert_same_rows, expected_rows
+from tests.support import assert_same_rows, expected_rows, rows_of
 from tillstar.plans.load import load_star_from_csv, open_warehouse
 from tillstar.schemas import EXPORT_SCHEMAS
-from tillstar.sources.csv_exports import check_csv_files, check_csv_records
+from tillstar.sources.csv_exports import check_csv_records
+from tillstar.sources.csv_files import check_csv_files
 from tillstar.sources.csv_tables import read_csv_table, write_csv_table
 
 ITEM_COLUMNS = EXPORT_SCHEMAS["order_items"].names
@@ -63,6 +65,38 @@ def test_files_are_numbered_in_order_and_bad_records_do_not_stop_them(spark, tmp
     assert [row.csv_text for row in checked if row.reason] == ["I2,O", "I4,O,P,x,0,0"]
 
 
+def file_outcomes(spark, path, text: str, **options) -> list[str]:
+    path.write_bytes(text.encode())
+    checked = check_csv_files(spark, {"order_items": str(path)}, **options)
+    return [row.reason or row.order_item_id for row in checked.orderBy("row_no").collect()]
+
+
+def test_a_quote_left_open_costs_only_its_own_line(spark, tmp_path):
+    lines = ['I1,"O,P,1,0,0', "I2,O,P,1,0,0", 'I3,O,P,1,0,0"', 'I4,"O\n\nO",P,1,0,0', 'I5,"O']
+    text = "\n".join([*lines, "I6,O,P,1,0,0"])
+    wanted = ["malformed", "I2", "malformed", "I4", "malformed", "I6"]
+    assert file_outcomes(spark, tmp_path / "items.csv", text) == wanted
+
+
+def test_a_record_of_too_many_lines_is_quarantined_line_by_line(spark, tmp_path):
+    text = 'I1,"O\nO\nO",P,1,0,0\nI2,"O\nO",P,1,0,0\n'
+    found = file_outcomes(spark, tmp_path / "items.csv", text, max_record_lines=2)
+    assert found == ["malformed"] * 3 + ["I2"]
+
+
+def test_one_file_is_read_by_many_tasks_whatever_its_fields_hold(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    draw = random.Random(5)
+    texts = ["x", "\n", "a\r\nb", 'say "hi"\n', "\nI,O,P,1,0,0\n", ",O,P,1,0,0\n", "end\r", '"']
+    rows = [(f"I{n}", draw.choice(texts), draw.choice(texts), n, 0, 1) for n in range(400)]
+    with open(tmp_path / "items.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerow(ITEM_COLUMNS)
+        csv.writer(file).writerows(rows)
+    assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 8
+    checked = check_csv_files(spark, {"order_items": str(tmp_path)}).orderBy("row_no")
+    assert rows_of(checked.select(*ITEM_COLUMNS)) == rows
+
+
 def test_a_load_from_csv_files_equals_a_load_from_parquet(spark, odd_shop, tmp_path):
     tables, paths = shops.odd_tables(), {}
     for export, schema in EXPORT_SCHEMAS.items():

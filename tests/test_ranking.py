@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tillstar.operators.expand import fill_gaps, repeat_rows
+from tillstar.operators.numbering import number_by_position
 from tillstar.operators.ranking import assign_surrogate_key, ordinal_rank, running_total
 from tillstar.reports.rfm import equal_group, rank_quartile
 
@@ -50,6 +51,16 @@ def test_surrogate_key_has_no_gaps_whatever_gaps_the_order_has(spark):
     assert_same_rows(assign_surrogate_key(rows, ["row_no"], "id"), enumerate(positions, 1))
 
 
+@pytest.mark.parametrize(
+    "positions",
+    [[], [-(2**63), *(n**7 for n in range(-40, 300)), 2**63 - 1], range(2**32 - 40_000, 2**32 + 9, 3)],
+)
+def test_numbering_by_position_runs_across_blocks_and_sections(spark, positions):
+    rows = spark.createDataFrame([(n, None) for n in reversed(positions)], "row_no long, x int")
+    wanted = [(number, position, None) for number, position in enumerate(positions, 1)]
+    assert_same_rows(number_by_position(rows, "row_no", "id"), wanted)
+
+
 @pytest.fixture(scope="module")
 def ranks(spark):
     sizes = spark.range(1, 60).withColumnRenamed("id", "size")

@@ -55,6 +55,10 @@ def test_plans_need_no_broadcast_no_single_task_and_no_python(
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_numbering_the_fact_reads_each_export_once(spark, sample_shop, nothing_is_small):
+    assert executed_plan(QUERIES["build_fact_sales"](spark, sample_shop)).count("FileScan") == 3
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, sample_shop, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(QUERIES["cohort_activity"](spark, sample_shop))

@@ -15,7 +15,8 @@ from tillstar.queries.streams import STREAM_JOBS
 from tillstar.rules import AS_OF
 from tillstar.schemas import EXPORT_SCHEMAS
 from tillstar.session import build_session
-from tillstar.sources.csv_exports import check_csv_files, check_csv_records
+from tillstar.sources.csv_exports import check_csv_records
+from tillstar.sources.csv_files import check_csv_files
 from tillstar.sources.exports import read_exports, read_raw
 from tillstar.sources.parquet_tables import replace_table
 

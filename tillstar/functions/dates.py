@@ -20,7 +20,7 @@ MONTH_NAMES = (
 
 def parse_iso_date(column: str) -> Column:
     """Return the date if the text is exactly yyyy-MM-dd and a real day, else null."""
-    return F.when(F.col(column).rlike(_ISO_DAY), F.col(column).try_cast("date"))
+    return F.expr(f"if(`{column}` RLIKE r'{_ISO_DAY}', try_cast(`{column}` AS DATE), NULL)")
 
 
 def days_until(day: Column | str, as_of: date | Column) -> Column:

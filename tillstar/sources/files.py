@@ -30,6 +30,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """Return the bytes stored under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -73,5 +73,5 @@ def clean_headers(orders: DataFrame) -> DataFrame:
 
 def repair_items(items: DataFrame) -> DataFrame:
     """Apply the rules for order items, and flag the `repaired` ones."""
-    repaired = F.coalesce(F.col("quantity") < 0, F.lit(False)) | F.col("discount_pct").isNull()
+    repaired = F.expr("(quantity < 0) IS TRUE OR discount_pct IS NULL")
     return impute_discount(repair_quantity(items.withColumn("repaired", repaired)))

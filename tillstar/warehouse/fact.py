@@ -1,20 +1,19 @@
 """The sales fact at its two grains: one row per order line, and one row per order."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import count_sum
 from tillstar.operators.dedupe import dedupe_by_key
 from tillstar.operators.joins import lookup
-from tillstar.operators.ranking import assign_surrogate_key
+from tillstar.operators.numbering import number_by_position
 from tillstar.schemas import EXPORT_SCHEMAS, MONEY, ORDER_LINE
 from tillstar.warehouse.cleaning import clean_headers, repair_items
 
 HEADER_COLUMNS = tuple(EXPORT_SCHEMAS["orders"].names)
 
-_HUNDREDTH = Decimal("0.01")
+# In SQL 0.01 is a decimal, so no step of this is a binary fraction.
+_SALES = "quantity * unit_price_at_sale * ((100 - discount_pct) * 0.01)"
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
@@ -54,18 +53,13 @@ def lookup_cost(items: DataFrame, products: DataFrame, how: str = "inner") -> Da
 
 def line_amounts(items: DataFrame) -> DataFrame:
     """Add sales, cost and profit, exact and then rounded to cents on each line."""
-    quantity = F.col("quantity")
-    paid_share = (100 - F.col("discount_pct")) * F.lit(_HUNDREDTH)
-    return (
-        items.withColumnRenamed("unit_price_at_sale", "unit_price")
-        .withColumns(
-            {
-                "sales_amount": (quantity * F.col("unit_price") * paid_share).cast(MONEY),
-                "cost_amount": (quantity * F.col("cost_price")).cast(MONEY),
-            }
-        )
-        .withColumn("profit_amount", (F.col("sales_amount") - F.col("cost_amount")).cast(MONEY))
-    )
+    return items.withColumns(
+        {
+            "unit_price": F.col("unit_price_at_sale"),
+            "sales_amount": F.expr(_SALES).cast(MONEY),
+            "cost_amount": F.expr("quantity * cost_price").cast(MONEY),
+        }
+    ).withColumn("profit_amount", F.expr("sales_amount - cost_amount").cast(MONEY))
 
 
 def price_items(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,23 +74,22 @@ def build_order_lines(priced_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def build_fact_sales(order_lines: DataFrame) -> DataFrame:
     """Finish the fact by numbering its lines 1 to n in file order."""
-    return assign_surrogate_key(order_lines, ["row_no"], "fact_id").drop("row_no")
+    return number_by_position(order_lines, "row_no", "fact_id").drop("row_no")
 
 
 def order_measures() -> list[Column]:
     """The aggregates that roll lines up to orders, with null amounts counting as 0."""
 
     # There are nearly as many orders as lines, and whole cents add up much faster than decimals.
-    def in_cents(amount: str) -> Column:
-        cents = count_sum((F.col(amount) * 100).cast("long"))
-        return (cents * F.lit(_HUNDREDTH)).cast("decimal(18,2)").alias(amount)
+    def in_cents(amount: str) -> str:
+        return f"CAST(coalesce(sum(bigint({amount} * 100)), 0) * 0.01 AS DECIMAL(18, 2))"
 
     return [
-        F.count("*").alias("n_lines"),
-        F.count_distinct("product_id").alias("n_products"),
-        count_sum("quantity").alias("quantity"),
-        in_cents("sales_amount"),
-        in_cents("profit_amount"),
+        F.expr("count(*) AS n_lines"),
+        F.expr("count(DISTINCT product_id) AS n_products"),
+        F.expr("coalesce(sum(quantity), 0) AS quantity"),
+        F.expr(f"{in_cents('sales_amount')} AS sales_amount"),
+        F.expr(f"{in_cents('profit_amount')} AS profit_amount"),
     ]
 
 
@@ -104,7 +97,7 @@ def build_order_grain(priced_items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per order that has lines, with its header and its `order_measures`.
 
     The items are summed before they meet their header. The join is then one to one, however
-    large an order is, and reuses the shuffle that deduplicated the headers.
+    large an order is. Both sides are already partitioned by order, so merging them moves no rows.
     """
     totals = priced_items.groupBy("order_id").agg(*order_measures())
-    return dated_headers(orders).join(totals, "order_id")
+    return dated_headers(orders).join(totals.hint("merge"), "order_id")
