@@ -17,7 +17,9 @@ ITEM_COLUMNS = EXPORT_SCHEMAS["order_items"].names
 GOOD_ITEMS = {
     "I,O,P,2.0,5.0,19.990": ("I", "O", "P", 2, 5, Decimal("19.99")),
     'NA, O ,"a ""b"", c",,"",': ("NA", " O ", 'a "b", c', None, None, None),
-    '"x\ny",\\,"\\","-2147483648",-999.99,007': ("x\ny", "\\", "\\", -(2**31), Decimal("-999.99"), 7),
+    '"x\ny",\\,"\\","-2147483648",-999.99,007': (
+        ("x\ny", "\\", "\\", -(2**31), Decimal("-999.99"), 7)
+    ),
     f"I,O,P,{'0' * 50}1,0,1.{'0' * 50}": ("I", "O", "P", 1, 0, 1),
     '"' + '"",' * 30_000 + '",O,P,,,': ('",' * 30_000, "O", "P", None, None, None),
 }
@@ -123,5 +125,6 @@ def test_written_values_come_back_intact_in_spark_and_elsewhere(spark, tmp_path)
     elsewhere = []
     for part in tmp_path.glob("*.csv"):
         with open(part, newline="", encoding="utf-8") as file:
-            elsewhere += [(row["first"], int(row["n"]), row["last"]) for row in csv.DictReader(file)]
+            records = csv.DictReader(file)
+            elsewhere += [(row["first"], int(row["n"]), row["last"]) for row in records]
     assert_same_rows(elsewhere, rows)

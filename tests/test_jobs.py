@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import Stop, assert_same_rows, expected_rows, rows_of, star_rows, stop_once
 from tillstar import cli
 from tillstar.plans.bi_export import read_bi_table
+from tillstar.plans.dashboard import PLACEHOLDER, dashboard_page
 from tillstar.plans.load import load_star_schema, open_warehouse
 from tillstar.plans.refresh import reconcile_outputs, refresh_all_outputs
 from tillstar.plans.standard_reports import STANDARD_REPORTS, run_sql_reports
@@ -21,7 +22,7 @@ from tillstar.reports.kpis import kpi_summary
 from tillstar.schemas import STAR_SCHEMAS
 from tillstar.sources.csv_tables import read_csv_table
 from tillstar.sources.exports import read_exports
-from tillstar.sources.files import IncompleteOutputError
+from tillstar.sources.files import IncompleteOutputError, require_complete, write_text
 from tillstar.warehouse import storage
 from tillstar.warehouse.slicing import slice_star
 
@@ -91,6 +92,17 @@ def test_standard_reports_are_stored_whole_and_the_views_stay(spark, odd_shop, o
     assert_same_rows(spark.sql(statement), star_rows(odd_shop, statement))
 
 
+def test_the_summaries_for_people_show_the_stored_figures(spark, odd_shop, output):
+    report = Path(output, "quality/report.md").read_text(encoding="utf-8")
+    for table, metric, n_rows in expected_rows(odd_shop, "cleaning_audit"):
+        assert f"| {table} | {metric} | {n_rows:,} |" in report
+    ((revenue, *_),) = expected_rows(odd_shop, "eda_summary")
+    assert f"| {revenue:,} |" in Path(output, "eda/summary.md").read_text(encoding="utf-8")
+    overview = read_bi_table(spark, output, "model_overview")
+    assert_same_rows(overview.drop("joins_on"), expected_rows(odd_shop, "model_manifest"))
+    assert "date_id = fact_sales.order_date" in {row.joins_on for row in overview.collect()}
+
+
 def test_the_stored_star_takes_slicers(spark, odd_shop, output):
     year = (date(2025, 1, 1), date(2025, 12, 31))
     star = open_warehouse(spark, output)
@@ -112,18 +124,28 @@ def test_broken_keys_are_counted(spark, output):
     assert found["fact_sales", "product_id", "foreign_key"] == orphans > 0
 
 
-def test_a_half_written_warehouse_is_refused_until_the_load_runs_again(
-    spark, worked_shop, tmp_path, monkeypatch
+def test_readers_never_see_a_half_written_warehouse(
+    spark, worked_shop, odd_shop, tmp_path, monkeypatch
 ):
-    exports = read_exports(spark, worked_shop)
-    load_star_schema(exports, str(tmp_path))
-    stop_once(monkeypatch, storage, "build_dim_date")
-    with pytest.raises(Stop):
-        load_star_schema(exports, str(tmp_path))
+    folder = str(tmp_path)
+
+    def stopped_load(shop: str) -> None:
+        stop_once(monkeypatch, storage, "build_dim_date")
+        with pytest.raises(Stop):
+            load_star_schema(read_exports(spark, shop), folder)
+
+    stopped_load(worked_shop)
     with pytest.raises(IncompleteOutputError):
-        open_warehouse(spark, str(tmp_path))
-    wanted = expected_rows(worked_shop, "load_star_schema")
-    assert_same_rows(load_star_schema(exports, str(tmp_path)), wanted)
+        open_warehouse(spark, folder)
+    first = expected_rows(worked_shop, "load_star_schema")
+    assert_same_rows(load_star_schema(read_exports(spark, worked_shop), folder), first)
+
+    stopped_load(odd_shop)
+    assert_same_rows(storage.model_manifest(open_warehouse(spark, folder).tables()), first)
+    with pytest.raises(IncompleteOutputError):
+        require_complete(spark, f"{folder}/clean_csv")
+    second = expected_rows(odd_shop, "load_star_schema")
+    assert_same_rows(load_star_schema(read_exports(spark, odd_shop), folder), second)
 
 
 def scalars(node, path=()):
@@ -153,6 +175,22 @@ def test_an_empty_dashboard_keeps_its_shape(spark, empty_shop, tmp_path):
     assert document["meta"]["date_range"] is None
 
 
+def test_the_dashboard_page_holds_the_document_and_no_stray_markup(spark, tmp_path):
+    # A made-up product name that would end the page's script if it were pasted as it is.
+    document = {"name": "</script><b>"}
+    template, output = tmp_path / "template.html", str(tmp_path)
+    template.write_text(f"<script>const data = {PLACEHOLDER};</script>")
+    with pytest.raises(IncompleteOutputError):
+        dashboard_page(spark, output, str(template))
+    write_text(spark, f"{output}/dashboard/dashboard.json", json.dumps(document))
+    with pytest.raises(ValueError, match="is not a page"):
+        dashboard_page(spark, output, f"{output}/absent.html")
+    dashboard_page(spark, output, str(template))
+    page = (tmp_path / "dashboard/dashboard.html").read_text(encoding="utf-8")
+    embedded = page.removeprefix("<script>const data = ").removesuffix(";</script>")
+    assert "<" not in embedded and json.loads(embedded) == document
+
+
 def test_the_command_line_carries_the_as_of_date_from_stage_to_stage(
     spark, worked_shop, tmp_path, capsys
 ):

@@ -35,7 +35,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
 def test_accounts_link_as_a_comparison_of_all_pairs_does(spark, request, shop_name):
     shop = request.getfixturevalue(shop_name)
     kept = star_rows(
-        shop, "SELECT customer_id, email, first_name, last_name, birth_year, city FROM kept_customers"
+        shop,
+        "SELECT customer_id, email, first_name, last_name, birth_year, city FROM kept_customers",
     )
     clues = {
         account: ["" if value is None else str(value).strip().lower() for value in values]

@@ -66,8 +66,8 @@ def test_repeat_purchases_are_predicted_better_than_by_recency(spark, large_shop
     found = models.repeat_purchase_model(spark, large_shop, str(tmp_path))
     facts = star_rows(
         large_shop,
-        "SELECT customer_id, min(age) FILTER (age >= 0), count(DISTINCT order_id) FILTER (age >= 0),"
-        " bool_or(age BETWEEN -90 AND -1)"
+        "SELECT customer_id, min(age) FILTER (age >= 0),"
+        " count(DISTINCT order_id) FILTER (age >= 0), bool_or(age BETWEEN -90 AND -1)"
         " FROM (SELECT *, DATE '2026-04-01' - order_date AS age FROM delivered)"
         " GROUP BY customer_id HAVING max(age) >= 0",
     )

@@ -53,7 +53,11 @@ def test_surrogate_key_has_no_gaps_whatever_gaps_the_order_has(spark):
 
 @pytest.mark.parametrize(
     "positions",
-    [[], [-(2**63), *(n**7 for n in range(-40, 300)), 2**63 - 1], range(2**32 - 40_000, 2**32 + 9, 3)],
+    [
+        [],
+        [-(2**63), *(n**7 for n in range(-40, 300)), 2**63 - 1],
+        range(2**32 - 40_000, 2**32 + 9, 3),
+    ],
 )
 def test_numbering_by_position_runs_across_blocks_and_sections(spark, positions):
     rows = spark.createDataFrame([(n, None) for n in reversed(positions)], "row_no long, x int")
@@ -85,7 +89,8 @@ def test_rank_quartiles_are_those_of_a_quantile_cut(ranks):
 
 def test_fill_gaps_zeroes_measures_and_carries_the_rest(spark):
     series = spark.createDataFrame(
-        [("a", 1, 5, "x"), ("a", 3, 7, "y"), ("b", 4, 2, "z")], "who string, t int, n int, tag string"
+        [("a", 1, 5, "x"), ("a", 3, 7, "y"), ("b", 4, 2, "z")],
+        "who string, t int, n int, tag string",
     )
     assert_same_rows(
         fill_gaps(series, "t", ["n"], ["who"], through=F.lit(4)),

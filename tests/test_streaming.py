@@ -25,7 +25,8 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, tmp_path, mo
     landing = shops.land(tmp_path / "landing", {**tables, **thirds[0]})
 
     def catch_up():
-        return STREAM_JOBS[name](spark, landing, str(tmp_path / "job"), files_per_batch=1).catch_up()
+        job = STREAM_JOBS[name](spark, landing, str(tmp_path / "job"), files_per_batch=1)
+        return job.catch_up()
 
     assert_same_rows(catch_up(), expected_rows(landing, f"stream_{name}"))
 

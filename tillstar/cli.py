@@ -30,6 +30,8 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "default": AS_OF, "help": "anchor of age and recency"},
     "--format": {"choices": ["parquet", "csv", "csv-records"], "default": "parquet"},
     "--company": {"default": "Shop", "help": "name shown on the dashboard"},
+    "--template": {"help": "HTML page to embed the dashboard's document in"},
+    "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "Spark setting; repeatable"},
     "--every": {"help": "keep running at this interval, like '1 minute', instead of catching up"},
     "statement": {"help": "Spark SQL over the five tables"},
     "job": {"choices": STREAM_JOBS},
@@ -72,8 +74,11 @@ def _bi_export(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
-    """Write the dashboard's JSON document from the warehouse."""
-    return dashboard.dashboard_payload(spark, options.output, options.company)
+    """Write the dashboard's JSON document from the warehouse, and its page given a template."""
+    values = dashboard.dashboard_payload(spark, options.output, options.company)
+    if options.template:
+        dashboard.dashboard_page(spark, options.output, options.template)
+    return values
 
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
@@ -116,7 +121,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None],
     "reports": (_reports, ["--output"]),
     "eda": (_eda, ["--output"]),
     "bi-export": (_bi_export, ["--output"]),
-    "dashboard": (_dashboard, ["--output", "--company"]),
+    "dashboard": (_dashboard, ["--output", "--company", "--template"]),
     "refresh": (_refresh, ["--input", "--output", "--as-of"]),
     "merge": (_merge, ["--input", "--output"]),
     "correct": (_correct, ["--input", "--output"]),
@@ -131,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for argument in arguments:
+        for argument in [*arguments, "--conf"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     commands.add_parser("list", help="List the named queries.")
     return parser
@@ -147,6 +152,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("tillstar").setLevel(logging.INFO)
     run, _ = _COMMANDS[options.command]
-    result = run(build_session(), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf or ())
+    result = run(build_session(settings=settings), options)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=50)

@@ -24,6 +24,16 @@ MIN_SLOPE_DAYS = 56
 # A season is measured only against a year of steady trading, not across a launch or a pause.
 MIN_TRADING_DAYS = 330
 
+# In training, no day counts for more than this multiple of the upper quartile of its neighbours.
+FREAK_MULTIPLE = 1.5
+
+
+def _tamed(sales: Column) -> Column:
+    """Limit a freak day, such as that of one giant order, to a multiple of a good day near it."""
+    around = Window.partitionBy("channel").orderBy("day_no").rowsBetween(-14, 14)
+    good_day = F.percentile(F.nullif(sales, F.lit(0.0)), 0.75).over(around)
+    return F.when(sales > FREAK_MULTIPLE * good_day, FREAK_MULTIPLE * good_day).otherwise(sales)
+
 
 def _daily_sales(star: Star, first_forecast: date, last_forecast: date) -> DataFrame:
     """`actual` sales of every standard channel on every day from its first sale to the horizon."""
@@ -73,7 +83,7 @@ def daily_revenue_forecast(star: Star, cut_off: date, horizon_days: int = 28) ->
     trend = F.when(has_slope, sloped).otherwise(F.avg("adjusted").over(channel))
     return (
         _daily_sales(star, first, last)
-        .withColumn("known", F.when(ahead <= 0, F.col("actual").cast("double")))
+        .withColumn("known", _tamed(F.when(ahead <= 0, F.col("actual").cast("double"))))
         .withColumns(
             {"week": _surrounding_mean(3), "year": _surrounding_mean(182, MIN_TRADING_DAYS)}
         )

@@ -5,8 +5,8 @@ own past products plus `PRIOR_PRODUCTS` that follow the whole shop, and then a p
 proportion to its buyers. `score` is proportional to the chance of that.
 
 The top of each buyer's list is exact, yet buyers are never paired with the whole catalogue. Within
-a *shelf*, which is one sub-category or the whole shop, scores fall with popularity. A buyer who owns
-m products of a shelf therefore finds their best n among its first n + m.
+a *shelf*, which is one sub-category or the whole shop, scores fall with popularity. A buyer who
+owns m products of a shelf therefore finds their best n among its first n + m.
 """
 
 from datetime import date

@@ -2,12 +2,14 @@
 
 Payment method, channel, categories and buyer each enter the model as the return rate seen for them
 in training, shrunk towards the overall rate. That takes any number of values, and gives one that
-was never seen the overall rate.
+was never seen the overall rate. A training order gets its rates from the other folds of the
+training orders, so that its own outcome does not leak into its features.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import has_status
@@ -21,25 +23,31 @@ from tillstar.warehouse.star import Star
 # The overall rate weighs as much as this many orders of a value's own.
 PRIOR_ORDERS = 30
 
+FOLDS = 5
+
 _HEADER_TRAITS = ("payment_method", "channel", "customer_id")
 _ORDER = ("order_id", "order_date", *_HEADER_TRAITS, "returned", "trains")
 
+# Orders that do not train have a fold of their own, and so get the rates of all the others.
+_FOLD = f"if(trains, pmod(hash(order_id), {FOLDS}), {FOLDS})"
+
 
 def _with_risk_of(rows: DataFrame, examples: DataFrame, trait: str, overall: float) -> DataFrame:
-    """Add the log-odds of a return among training rows with the same trait, the row's own aside."""
+    """Add the log-odds of a return among training rows with the same trait in other folds."""
+
+    def log_odds(fold: int) -> str:
+        returned = f"count_if(fold <> {fold} AND returned) + {PRIOR_ORDERS * overall}D"
+        kept = f"count_if(fold <> {fold} AND NOT returned) + {PRIOR_ORDERS * (1 - overall)}D"
+        return f"ln(({returned}) / ({kept}))"
+
     seen = (
         examples.where("trains")
+        .withColumn("fold", F.expr(_FOLD))
         .groupBy(trait)
-        .agg(F.count("*").alias("seen"), F.count_if("returned").alias("seen_returned"))
+        .agg(F.array(*(F.expr(log_odds(fold)) for fold in range(FOLDS + 1))).alias("by_fold"))
     )
-
-    def others(count: str, own: Column) -> Column:
-        return F.zeroifnull(count) - (F.col("trains") & own).cast("int")
-
-    returns = others("seen_returned", F.col("returned")) + PRIOR_ORDERS * overall
-    rate = returns / (others("seen", F.lit(True)) + PRIOR_ORDERS)
-    risk = F.log(rate / (1 - rate)).alias(f"{trait}_risk")
-    return lookup(rows, seen, trait, "left").select(*rows.columns, risk)
+    risk = F.coalesce(F.get("by_fold", F.expr(_FOLD)), F.lit(math.log(overall / (1 - overall))))
+    return lookup(rows, seen, trait, "left").select(*rows.columns, risk.alias(f"{trait}_risk"))
 
 
 def return_risk_model(star: Star, cut_off: date) -> DataFrame:

@@ -16,7 +16,7 @@ from tillstar.plans.load import open_warehouse
 from tillstar.reports import channels, cohorts, kpis, orders, rfm
 from tillstar.rules import CURRENCY
 from tillstar.session import run_together
-from tillstar.sources.files import write_text
+from tillstar.sources.files import IncompleteOutputError, read_text, write_text
 from tillstar.warehouse.slicing import known_customers
 from tillstar.warehouse.star import Star
 
@@ -37,6 +37,9 @@ _HIDDEN = ("slice", "position", "customer_id", "order_item_id")
 # The longest path is channels / slice / section / position / column.
 _DEPTH = 5
 
+# The marker in a page template's script that the document replaces.
+PLACEHOLDER = "/*{{DASHBOARD_DATA}}*/"
+
 
 def _rows(report: DataFrame, *order_by: str) -> list[Json]:
     rows = [row.asDict() for row in report.collect()]
@@ -109,15 +112,28 @@ def dashboard_payload(
     """Replace the document, which covers registered customers only, and return its values."""
     star = known_customers(open_warehouse(spark, output)).with_stored_orders()
     meta = partial(_meta, company=company, generated_for=generated_for)
-    parts = (_channel_sections, _channel_mix, _rfm_sections, _cohort_retention, _recent_orders, meta)
+    parts = (_channel_sections, _channel_mix, _rfm_sections, _cohort_retention, _recent_orders)
     document: Json = {}
-    for part in run_together(spark, (partial(build, star) for build in parts)):
+    for part in run_together(spark, (partial(build, star) for build in (*parts, meta))):
         document.update(part)
     text = json.dumps(document, default=float, ensure_ascii=False, allow_nan=False)
     write_text(spark, f"{output}/{layout.DASHBOARD_FILE}", text)
     return read_dashboard_values(spark, output)
 
 
+def dashboard_page(spark: SparkSession, output: str, template: str) -> None:
+    """Put the stored document into the HTML file `template`, for a page that needs no server."""
+    document = read_text(spark, f"{output}/{layout.DASHBOARD_FILE}")
+    if document is None:
+        raise IncompleteOutputError(f"{output} has no dashboard document yet")
+    before, marker, after = (read_text(spark, template) or "").partition(PLACEHOLDER)
+    if not marker:
+        raise ValueError(f"{template} is not a page that holds {PLACEHOLDER}")
+    # A product name could otherwise close the script that the document stands in.
+    script_safe = document.replace("<", r"\u003c")
+    write_text(spark, f"{output}/{layout.DASHBOARD_PAGE}", before + script_safe + after)
+
+
 def read_dashboard_values(spark: SparkSession, output: str) -> DataFrame:
     """List every scalar of the stored document under a `path` like channels/All/kpis/revenue."""
     document = spark.read.text(f"{output}/{layout.DASHBOARD_FILE}", wholetext=True)

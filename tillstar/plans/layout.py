@@ -8,6 +8,7 @@ REPORTS = "reports"
 EDA = "eda"
 BI_EXPORT = "bi_export"
 DASHBOARD_FILE = "dashboard/dashboard.json"
+DASHBOARD_PAGE = "dashboard/dashboard.html"
 INCREMENTAL = "incremental"
 SKETCHES = "sketches"
 STREAMS = "streams"

@@ -1,6 +1,7 @@
 """The full load: raw exports in; the warehouse, its CSV copies and a quality report out."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,8 @@ from tillstar.sources.csv_exports import bad_records, csv_exports
 from tillstar.sources.csv_tables import write_csv
 from tillstar.sources.exports import Exports
 from tillstar.sources.files import publishing
-from tillstar.sources.parquet_tables import replace_table
+from tillstar.sources.markdown import write_markdown
+from tillstar.sources.parquet_tables import replace_table, replace_tables
 from tillstar.warehouse.star import ExportStar
 from tillstar.warehouse.storage import StoredStar, model_manifest, write_star
 
@@ -23,6 +25,21 @@ def open_warehouse(spark: SparkSession, output: str) -> StoredStar:
     return StoredStar(spark, f"{output}/{layout.WAREHOUSE}")
 
 
+def _write_quality_report(exports: Exports, star: StoredStar, folder: str) -> DataFrame:
+    """Store the cleaning counters and the row counts, also as a page; return the row counts."""
+    builders = {
+        "cleaning_audit": lambda: cleaning_audit(exports, star.lines),
+        "row_counts": lambda: model_manifest(star.tables()),
+    }
+    stored = replace_tables(star.spark, builders, folder)
+    sections = {
+        "What cleaning removed, repaired and kept": sorted(stored["cleaning_audit"].collect()),
+        "Tables of the warehouse": sorted(stored["row_counts"].collect()),
+    }
+    write_markdown(star.spark, f"{folder}/report.md", f"Data quality as of {star.as_of}", sections)
+    return stored["row_counts"]
+
+
 def load_star_schema(exports: Exports, output: str, as_of: date = AS_OF) -> DataFrame:
     """Rebuild the warehouse in `output`, and return the row counts and totals of its tables.
 
@@ -32,13 +49,11 @@ def load_star_schema(exports: Exports, output: str, as_of: date = AS_OF) -> Data
     copies, quality = f"{output}/{layout.CSV_COPIES}", f"{output}/{layout.QUALITY}"
     with publishing(spark, copies), publishing(spark, quality):
         star = write_star(ExportStar(exports, as_of), f"{output}/{layout.WAREHOUSE}")
-        tables = star.tables()
         steps = [
-            lambda: replace_table(model_manifest(tables), f"{quality}/row_counts"),
-            lambda: replace_table(cleaning_audit(exports, star.lines), f"{quality}/cleaning_audit"),
-            lambda: write_csv(spark, tables, copies),
+            partial(_write_quality_report, exports, star, quality),
+            partial(write_csv, spark, star.tables(), copies),
         ]
-        row_counts, *_ = run_together(spark, steps)
+        row_counts, _ = run_together(spark, steps)
     return row_counts
 
 

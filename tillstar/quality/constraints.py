@@ -7,21 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import count_sum
-from tillstar.schemas import STAR_SCHEMAS
+from tillstar.schemas import RELATIONSHIPS, STAR_SCHEMAS
 
 # A table's first column is its primary key. Every other column is required, except for these.
 OPTIONAL_COLUMNS = {"dim_customers": ("email", "gender", "age")}
 
 UNIQUE_COLUMNS = {"dim_channel": "channel_name", "fact_sales": "order_item_id"}
 
-# Columns of the fact, and the dimension column that each must be found in.
-FOREIGN_KEYS = {
-    "customer_id": ("dim_customers", "customer_id"),
-    "product_id": ("dim_products", "product_id"),
-    "order_date": ("dim_date", "date_id"),
-    "channel": ("dim_channel", "channel_name"),
-}
-
 
 def _findings(rows: DataFrame, table: str, rule: str, counts: Mapping[str, Column]) -> DataFrame:
     """Count the violations of one rule, for any number of columns, in one pass over `rows`."""
@@ -49,7 +41,7 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         repeats = F.count(column) - F.count_distinct(column)
         findings.append(_findings(tables[name], name, "unique", {column: repeats}))
 
-    for column, (dimension, key) in FOREIGN_KEYS.items():
+    for dimension, (column, key) in RELATIONSHIPS.items():
         used = tables["fact_sales"].where(F.col(column).isNotNull()).groupBy(column).count()
         unknown = used.join(tables[dimension].select(F.col(key).alias(column)), column, "left_anti")
         lines = {column: count_sum("count")}

@@ -22,6 +22,11 @@ def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.region_revenue(open_star(spark, data_dir))
 
 
+def geographic_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, orders and revenue of each city, state and region, for a map that drills down."""
+    return customers.geographic_sales(open_star(spark, data_dir))
+
+
 def age_gender_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, orders and revenue by age band and gender."""
     return customers.age_gender_breakdown(open_star(spark, data_dir))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillstar.operators import sampling
 from tillstar.operators.dedupe import dedupe_by_key
 from tillstar.plans import layout, load
-from tillstar.queries.inputs import open_star, output_folder, output_with_warehouse
-from tillstar.quality import audit, constraints, linkage, rehearsal
+from tillstar.quality import audit, constraints, linkage, profile, rehearsal
+from tillstar.queries.inputs import output_folder, output_with_warehouse
 from tillstar.schemas import LANDING
 from tillstar.sources.csv_exports import check_csv_records
 from tillstar.sources.exports import read_exports, read_raw
@@ -16,11 +16,15 @@ from tillstar.sources.parquet_tables import replace_table
 SEED = 42
 
 
+def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing, empty and padded values of every exported column, and its range."""
+    return profile.profile_exports(read_exports(spark, data_dir))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count what the load removes, repairs and keeps, and store the counters."""
-    star = open_star(spark, data_dir)
     path = f"{output_folder(spark, output)}/{layout.QUALITY}/cleaning_audit"
-    return replace_table(audit.cleaning_audit(star.exports, star.lines), path)
+    return replace_table(audit.cleaning_audit(read_exports(spark, data_dir)), path)
 
 
 def check_constraints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -117,6 +117,11 @@ def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.category_profitability(open_star(spark, data_dir))
 
 
+def category_revenue_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's categories ranked by their revenue so far, for an animated bar chart."""
+    return products.category_revenue_race(open_star(spark, data_dir))
+
+
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each category's lines that were returned."""
     return products.return_rate_by_category(open_star(spark, data_dir))

@@ -201,7 +201,8 @@ rfm_populations AS (
     )
     SELECT
         *,
-        5 - greatest(1, ceil(4 * percent_rank() OVER (peers ORDER BY recency_days, customer_id)))::INT
+        5 - greatest(1, ceil(4 * percent_rank() OVER (peers ORDER BY recency_days,
+            customer_id)))::INT
             AS r_score,
         greatest(1, ceil(4 * percent_rank() OVER (peers ORDER BY frequency, customer_id)))::INT
             AS f_score,

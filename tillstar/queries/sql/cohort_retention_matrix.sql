@@ -8,7 +8,8 @@ first_cohorts AS (
 ),
 first_offsets AS (SELECT DISTINCT month_index FROM cells ORDER BY 1 LIMIT 10),
 grid AS (
-    SELECT *, unnest((SELECT list(month_index) FROM first_offsets)) AS month_index FROM first_cohorts
+    SELECT *, unnest((SELECT list(month_index) FROM first_offsets)) AS month_index
+    FROM first_cohorts
 )
 SELECT
     cohort_month, month_index, cohort_size,

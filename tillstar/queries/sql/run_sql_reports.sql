@@ -2,7 +2,8 @@ WITH report_rows (report, amount) AS (
     SELECT 'monthly_revenue', sum(sales) FROM delivered GROUP BY order_month
     UNION ALL SELECT 'yoy_revenue_growth', sum(sales) FROM delivered GROUP BY year(order_date)
     UNION ALL (
-        SELECT 'top_products', sum(sales) FROM delivered GROUP BY product_id ORDER BY 2 DESC LIMIT 10
+        SELECT 'top_products', sum(sales) FROM delivered GROUP BY product_id
+        ORDER BY 2 DESC LIMIT 10
     )
     UNION ALL SELECT 'category_profitability', sum(sales)
         FROM delivered JOIN dim_products USING (product_id) GROUP BY category
@@ -15,7 +16,8 @@ WITH report_rows (report, amount) AS (
         FROM delivered JOIN dim_customers USING (customer_id) GROUP BY region
     UNION ALL SELECT 'return_rate_by_category', count(*) FILTER (order_status = 'Returned')
         FROM lines JOIN dim_products USING (product_id) GROUP BY category
-    UNION ALL SELECT 'quarterly_aov', round((sum(sales) / count(DISTINCT order_id))::DECIMAL(30, 9), 2)::DOUBLE
+    UNION ALL SELECT 'quarterly_aov',
+        round((sum(sales) / count(DISTINCT order_id))::DECIMAL(30, 9), 2)::DOUBLE
         FROM delivered GROUP BY date_trunc('quarter', order_date)
 )
 SELECT report, count(amount) AS n_rows,

@@ -55,7 +55,8 @@ def frequent_basket_sets(
     lines = join_dimensions(star.lines, star, product=[attribute])
     contents, n_baskets = _basket_contents(lines, attribute)
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * n_baskets))
-    eligible = lookup(contents, _frequent_items(contents, attribute, needed), attribute, "left_semi")
+    frequent = _frequent_items(contents, attribute, needed)
+    eligible = lookup(contents, frequent, attribute, "left_semi")
     baskets = materialize(
         eligible.groupBy("order_id").agg(F.collect_list(attribute).alias("items")).select("items"),
         "item-sets",

@@ -5,9 +5,10 @@ Lines are summed per product before they meet the catalogue, so a best seller is
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import month_label, month_number
 from tillstar.functions.measures import (
     count_sum,
     has_status,
@@ -18,8 +19,10 @@ from tillstar.functions.measures import (
     profit,
     revenue,
 )
-from tillstar.operators.ranking import ordinal_rank, top_n
+from tillstar.operators.expand import fill_gaps
+from tillstar.operators.ranking import ordinal_rank, top_n, with_position
 from tillstar.rules import DELIVERED, RETURNED
+from tillstar.schemas import MONEY_TOTAL
 from tillstar.warehouse.slicing import filter_delivered, join_dimensions
 from tillstar.warehouse.star import Star
 
@@ -86,6 +89,25 @@ def category_profitability(star: Star, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def category_revenue_race(star: Star) -> DataFrame:
+    """The frames of a bar chart race: every month's categories ranked by their revenue so far.
+
+    A category enters in the month of its first sale and stays through the last month of any.
+    """
+    monthly = star.transform(lambda rows: rows.withColumn("month_no", month_number("order_date")))
+    so_far = F.sum("revenue").over(Window.partitionBy("category").orderBy("month_no"))
+    leader_first = [F.desc("cumulative_revenue"), F.asc_nulls_last("category")]
+    return (
+        _regroup(_sales_per_product(monthly, ["month_no"]), star, ["category"], ["month_no"])
+        .withColumn("last_month", F.max("month_no").over(Window.partitionBy()))
+        .transform(fill_gaps, "month_no", ["revenue"], ["category"], F.col("last_month"))
+        .withColumn("cumulative_revenue", so_far.cast(MONEY_TOTAL))
+        .transform(with_position, leader_first, ["month_no"])
+        .withColumn("month", month_label(F.col("month_no")))
+        .select("month", "position", "category", "revenue", "cumulative_revenue")
+    )
+
+
 def return_rate_by_category(star: Star) -> DataFrame:
     """The share of each category's lines, of any status, that were returned."""
     per_product = star.lines.groupBy("product_id").agg(
@@ -134,7 +156,7 @@ def discount_profitability(star: Star) -> DataFrame:
 def product_scorecard(star: Star) -> DataFrame:
     """Every catalogue product, sold or not, with its figures and its rank within its category."""
 
-    def delivered(column: str):
+    def delivered(column: str) -> Column:
         return F.sum(F.when(has_status(DELIVERED), F.col(column))).alias(column)
 
     sold = star.lines.groupBy("product_id").agg(

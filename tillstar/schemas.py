@@ -137,3 +137,11 @@ STAR_SCHEMAS = {
     "dim_channel": schema_of(channel_id=INT, channel_name=TEXT),
     "fact_sales": schema_of(StructField("fact_id", LONG), *ORDER_LINE),
 }
+
+# Each dimension, and the column of the fact that refers to it with the column that it must match.
+RELATIONSHIPS = {
+    "dim_customers": ("customer_id", "customer_id"),
+    "dim_products": ("product_id", "product_id"),
+    "dim_date": ("order_date", "date_id"),
+    "dim_channel": ("channel", "channel_name"),
+}

@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results never depend on these. They let Spark choose each join from measured sizes.
+# Results never depend on these. The first three let Spark choose each join from measured sizes.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 

@@ -79,22 +79,31 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def read_status(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """Return the content of a folder's status file, which is empty if there is none."""
+    return json.loads(read_text(spark, f"{folder}/{STATUS_FILE}") or "{}")
+
+
+def mark_complete(spark: SparkSession, folder: str, **details: Any) -> None:
+    """Tell readers that all of `folder` has been written."""
+    write_text(spark, f"{folder}/{STATUS_FILE}", json.dumps({"complete": True, **details}))
+
+
 @contextmanager
-def publishing(spark: SparkSession, folder: str, **details: Any) -> Iterator[None]:
+def publishing(spark: SparkSession, folder: str) -> Iterator[None]:
     """Mark `folder` as incomplete until the block has written all of its tables.
 
     Spark commits each table on its own, so a job that stops between two of them leaves old and
     new tables side by side. Readers call `require_complete` and refuse such a folder.
     """
-    status = f"{folder}/{STATUS_FILE}"
-    write_text(spark, status, json.dumps({"complete": False}))
+    write_text(spark, f"{folder}/{STATUS_FILE}", json.dumps({"complete": False}))
     yield
-    write_text(spark, status, json.dumps({"complete": True, **details}))
+    mark_complete(spark, folder)
 
 
 def require_complete(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """Return the details that `folder` was published with, or raise if it is not complete."""
-    status = json.loads(read_text(spark, f"{folder}/{STATUS_FILE}") or "{}")
+    """Return the details that `folder` was marked complete with, or raise if it was not."""
+    status = read_status(spark, folder)
     if not status.get("complete"):
         raise IncompleteOutputError(f"{folder} is not complete; run the job that writes it again")
     return status

@@ -62,15 +62,14 @@ class BuyerMetrics(StreamJob):
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         counts = has_status(DELIVERED) & F.col("sales_amount").isNotNull()
         headers = lookup(clean_headers(batch), self._order_sales, "order_id", "left")
-        arrived = self._orders.upsert(
-            version, headers.withColumn("order_date", F.when(counts, F.col("order_date"))), ["row_no"]
-        )
+        orders = headers.withColumn("order_date", F.when(counts, F.col("order_date")))
+        arrived = self._orders.upsert(version, orders, ["row_no"])
         parts = _contributions(arrived)
         parts = parts.unionByName(self._buyers.read_keys(parts, before=version))
 
         losers = _contributions(self._orders.read_keys(arrived, before=version))
         if not losers.isEmpty():
-            losers = materialize(losers.select("customer_id").distinct(), "recounted-buyers")
+            losers = self.stage(losers.select("customer_id").distinct(), "recounted_buyers")
             history = _contributions(self._orders.read(before=version + 1))
             parts = (
                 lookup(parts, losers, "customer_id", "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schemas import RAW_SCHEMAS
 from tillstar.sources.exports import raw_path
+from tillstar.sources.parquet_tables import replace_table
 
 # Bounds one micro-batch, so that a long backlog is worked off in steps that survive a stop.
 BYTES_PER_BATCH = 256 * 2**30
@@ -53,6 +54,10 @@ class StreamJob(ABC):
         # make the path a glob, which may match a single file as well as a folder.
         return reader.option("maxFileAge", "36500d").parquet(raw_path(self.landing, f"{{{table}}}"))
 
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store an intermediate table over that of the last batch, so a long run needs no room."""
+        return replace_table(rows, f"{self.folder}/staged/{name}")
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval like `1 minute`, or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -55,7 +55,7 @@ class DailyChannelRevenue(StreamJob):
         arrived = items.upsert(version, batch, ["row_no"])
         replaced = items.read_keys(arrived, before=version).withColumn("sign", F.lit(-1))
         signed = arrived.withColumn("sign", F.lit(1)).unionByName(replaced)
-        changes = materialize(self._order_changes(signed, version), "order-changes")
+        changes = self.stage(self._order_changes(signed, version), "order_changes")
         steps = [
             lambda: self._line_counts.commit(version, changes),
             lambda: self._days.commit(version, self._changed_days(changes, version)),

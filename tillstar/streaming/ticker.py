@@ -69,6 +69,6 @@ class RecentOrderFeed(StreamJob):
         return feed_entries(self._feed.read())
 
     def _lines(self, items: DataFrame) -> DataFrame:
-        listed = join_dimensions(repair_items(items), self._star, product=["cost_price", "category"])
-        lines = lookup(line_amounts(listed), self._eligible_orders, "order_id")
+        listed = join_dimensions(items, self._star, product=["cost_price", "category"])
+        lines = lookup(line_amounts(repair_items(listed)), self._eligible_orders, "order_id")
         return lines.select(*_FEED_LINE.names)

@@ -1,4 +1,8 @@
-"""The warehouse on disk: five Parquet tables in one folder."""
+"""The warehouse on disk: five Parquet tables that are replaced together or not at all.
+
+Loads write to two subfolders in turn, and a status file names the one that is current. Readers
+keep the earlier warehouse while a load runs, and go on keeping it if that load stops.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -19,6 +23,8 @@ from tillstar.warehouse.star import Star
 FACT = "fact_sales"
 FACT_PARTITION = "order_month"
 
+SLOTS = ("blue", "green")
+
 DateRange = tuple[date, date]
 
 # Sorting serves lookups by date; Bloom filters let those by customer or product skip row groups.
@@ -59,12 +65,12 @@ def within_dates(rows: DataFrame, dates: DateRange) -> DataFrame:
 
 
 class StoredStar(Star):
-    """The star that `write_star` stored in `folder`. A load that stopped half way is refused."""
+    """The star that the last finished `write_star` stored in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         status = files.require_complete(spark, folder)
         super().__init__(spark, date.fromisoformat(status["as_of"]), status["festive_months"])
-        self.folder = folder
+        self.folder = f"{folder}/{status['slot']}"
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -113,22 +119,26 @@ class StoredStar(Star):
 def write_star(star: Star, folder: str) -> StoredStar:
     """Replace the five tables in `folder` and return the stored star."""
     spark = star.spark
+    current = files.read_status(spark, folder).get("slot")
+    slot = next(name for name in SLOTS if name != current)
+    target = f"{folder}/{slot}"
 
     def write_fact_and_calendar() -> None:
-        _write_fact(star.fact_sales, folder)
+        _write_fact(star.fact_sales, target)
         # The calendar comes from the stored fact, so the joins behind it run only once.
-        calendar = build_dim_date(_read_table(spark, folder, FACT), star.festive_months)
-        replace_table(calendar, f"{folder}/dim_date")
+        calendar = build_dim_date(_read_table(spark, target, FACT), star.festive_months)
+        replace_table(calendar, f"{target}/dim_date")
 
     def write_dimension(name: str) -> None:
-        replace_table(getattr(star, name), f"{folder}/{name}")
+        replace_table(getattr(star, name), f"{target}/{name}")
 
     others = ("dim_customers", "dim_products", "dim_channel")
-    details = {"as_of": star.as_of.isoformat(), "festive_months": star.festive_months}
-    with files.publishing(spark, folder, **details):
-        run_together(
-            spark, [write_fact_and_calendar, *(partial(write_dimension, name) for name in others)]
-        )
+    run_together(
+        spark, [write_fact_and_calendar, *(partial(write_dimension, name) for name in others)]
+    )
+    files.mark_complete(
+        spark, folder, slot=slot, as_of=star.as_of.isoformat(), festive_months=star.festive_months
+    )
     return StoredStar(spark, folder)
 
 
