@@ -201,6 +201,11 @@ def test_the_command_line_carries_the_as_of_date_from_stage_to_stage(
     assert (customer.age, customer.recency_days) == (34, 10)
     cli.main(["sql", "SELECT sum(sales_amount) FROM fact_sales", "--output", folder])
     cli.main(["query", "top_products", "--input", worked_shop, "--output", folder])
+    cli.main(["query", "rejected_order_items", "--input", worked_shop, "--output", folder])
+    assert spark.read.parquet(f"{folder}/quarantine/order_items").count() == 2
+    march = ["--dates", "2024-03-01", "2024-03-31"]
+    cli.main(["report", "kpi_summary", "--output", folder, *march, "--regions", "West"])
+    assert spark.read.parquet(f"{folder}/sliced_reports/kpi_summary").first().revenue == 1000
     cli.main(["list"])
     printed = capsys.readouterr().out
     assert "3950.00" in printed and "Orbit Cable" in printed and "cohort_activity" in printed

@@ -13,6 +13,12 @@ from tillstar.operators.dedupe import dedupe_by_key
 from tillstar.operators.joins import lookup
 from tillstar.queries.catalog import QUERIES
 from tillstar.queries.inputs import open_star
+from tillstar.reports.channels import channel_kpis
+from tillstar.reports.orders import wide_lines
+from tillstar.reports.trends import monthly_revenue
+from tillstar.sources.exports import Exports, read_exports
+from tillstar.warehouse.slicing import known_customers
+from tillstar.warehouse.star import ExportStar
 from tillstar.warehouse.storage import write_star
 
 
@@ -24,6 +30,7 @@ def nothing_is_small(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         }
     )
@@ -40,6 +47,31 @@ def test_a_hot_key_is_split_although_the_dimension_was_just_deduplicated(
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.sum("id")))
 
 
+@pytest.mark.parametrize(
+    "report, hot_keys",
+    [
+        (monthly_revenue, {"product_id"}),
+        (lambda star: star.fact_sales, {"product_id", "order_id"}),
+        (lambda star: channel_kpis(known_customers(star)), {"product_id", "customer_id"}),
+        (wide_lines, {"product_id", "order_id", "customer_id"}),
+    ],
+)
+def test_every_join_that_meets_a_hot_key_is_split(
+    spark, data_root, nothing_is_small, report, hot_keys
+):
+    exports = read_exports(spark, str(data_root / "sf0.01"))
+
+    def with_hot_keys(export: str):
+        rows = exports.read(export)
+        for key in set(rows.columns[1:]) & {"product_id", "order_id", "customer_id"}:
+            is_hot = F.hash("row_no", F.lit(key)) % 3 == 0
+            rows = rows.withColumn(key, F.when(is_hot, rows.first()[key]).otherwise(F.col(key)))
+        return rows
+
+    plan = executed_plan(report(ExportStar(Exports(spark, with_hot_keys))))
+    assert set(re.findall(r"skew=true\) \[coalesce\((\w+)", plan)) == hot_keys
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, sample_shop):
     plan = executed_plan(QUERIES["dedupe_by_key"](spark, sample_shop))
     assert re.search(r"Exchange.*WindowGroupLimit [^\n]*Partial", plan, re.DOTALL)
@@ -59,6 +91,12 @@ def test_numbering_the_fact_reads_each_export_once(spark, sample_shop, nothing_i
     assert executed_plan(QUERIES["build_fact_sales"](spark, sample_shop)).count("FileScan") == 3
 
 
+def test_lines_are_summed_before_they_are_shuffled_by_product(spark, sample_shop, nothing_is_small):
+    plan = executed_plan(QUERIES["category_profitability"](spark, sample_shop))
+    below_the_sum = plan[plan.index("HashAggregate(keys=[product_id") :]
+    assert not re.search(r"Join \[coalesce\(product_id", below_the_sum)
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, sample_shop, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(QUERIES["cohort_activity"](spark, sample_shop))

@@ -1,6 +1,7 @@
 """Build a retail sales warehouse from raw order exports, and run its reports."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,6 +13,7 @@ from tillstar.plans.standard_reports import run_sql_reports
 from tillstar.quality.constraints import check_constraints
 from tillstar.queries.catalog import QUERIES
 from tillstar.queries.streams import STREAM_JOBS
+from tillstar.reports.catalog import REPORTS
 from tillstar.rules import AS_OF
 from tillstar.schemas import EXPORT_SCHEMAS
 from tillstar.session import build_session
@@ -19,6 +21,7 @@ from tillstar.sources.csv_exports import check_csv_records
 from tillstar.sources.csv_files import check_csv_files
 from tillstar.sources.exports import read_exports, read_raw
 from tillstar.sources.parquet_tables import replace_table
+from tillstar.warehouse.slicing import slice_star
 
 Options = argparse.Namespace
 
@@ -33,6 +36,10 @@ _ARGUMENTS = {
     "--template": {"help": "HTML page to embed the dashboard's document in"},
     "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "Spark setting; repeatable"},
     "--every": {"help": "keep running at this interval, like '1 minute', instead of catching up"},
+    "--dates": {"type": date.fromisoformat, "nargs": 2, "help": "first and last order date"},
+    "--regions": {"nargs": "+", "help": "only the customers of these regions"},
+    "--channels": {"nargs": "+", "help": "only these sales channels"},
+    "report": {"choices": REPORTS, "metavar": "report", "help": "one of %(choices)s"},
     "statement": {"help": "Spark SQL over the five tables"},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that `list` prints"},
@@ -62,6 +69,14 @@ def _reports(spark: SparkSession, options: Options) -> DataFrame:
     return run_sql_reports(spark, options.output)
 
 
+def _report(spark: SparkSession, options: Options) -> DataFrame:
+    """Run any one report on the warehouse or a slice of it, and store its result."""
+    star = load.open_warehouse(spark, options.output)
+    selection = slice_star(star, options.dates, options.regions, options.channels)
+    path = f"{options.output}/{layout.SLICED_REPORTS}/{options.report}"
+    return replace_table(REPORTS[options.report](selection), path)
+
+
 def _eda(spark: SparkSession, options: Options) -> DataFrame:
     """Write the exploratory report from the warehouse."""
     return eda.eda_report(spark, options.output)
@@ -111,7 +126,9 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one named query straight from the raw exports, and store its result."""
-    result = QUERIES[options.name](spark, options.input)
+    query = QUERIES[options.name]
+    stores_more = "output" in inspect.signature(query).parameters
+    result = query(spark, options.input, *([options.output] if stores_more else []))
     return replace_table(result, f"{options.output}/{layout.QUERY_RESULTS}/{options.name}")
 
 
@@ -119,6 +136,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None],
     "load": (_load, ["--input", "--output", "--as-of", "--format"]),
     "check": (_check, ["--output"]),
     "reports": (_reports, ["--output"]),
+    "report": (_report, ["report", "--output", "--dates", "--regions", "--channels"]),
     "eda": (_eda, ["--output"]),
     "bi-export": (_bi_export, ["--output"]),
     "dashboard": (_dashboard, ["--output", "--company", "--template"]),

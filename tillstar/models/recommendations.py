@@ -29,7 +29,7 @@ _SHELF = ["whole_shop", "shelf"]
 def purchase_history(star: Star) -> DataFrame:
     """Store each buyer's delivered products with their sub-category and the `first_bought` date."""
     firsts = (
-        filter_delivered(star.lines)
+        filter_delivered(star.sold_items)
         .groupBy("customer_id", "product_id")
         .agg(F.min("order_date").alias("first_bought"))
     )

@@ -55,7 +55,7 @@ def return_risk_model(star: Star, cut_off: date) -> DataFrame:
 
     Only earlier orders train the model. `returned` is what really happened.
     """
-    lines = star.lines.where(has_status(DELIVERED, RETURNED)).withColumns(
+    lines = star.sold_items.where(has_status(DELIVERED, RETURNED)).withColumns(
         {"returned": has_status(RETURNED), "trains": F.col("order_date") < cut_off}
     )
     baskets = materialize(

@@ -5,6 +5,7 @@ CSV_COPIES = "clean_csv"
 QUALITY = "quality"
 QUARANTINE = "quarantine"
 REPORTS = "reports"
+SLICED_REPORTS = "sliced_reports"
 EDA = "eda"
 BI_EXPORT = "bi_export"
 DASHBOARD_FILE = "dashboard/dashboard.json"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import dedupe, ranking
 from tillstar.queries.inputs import open_star
+from tillstar.reports.orders import wide_lines
 from tillstar.rules import AS_OF
 from tillstar.schemas import EXPORT_SCHEMAS, LANDING, ORDER_LINE
 from tillstar.sources.csv_exports import check_csv_records, good_records
@@ -158,22 +159,4 @@ def filter_channel(spark: SparkSession, data_dir: str, channel: str = "Website")
 
 def join_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of registered customers, widened with product, customer and calendar columns."""
-    star = open_star(spark, data_dir)
-    lines = star.lines.select(
-        "order_item_id",
-        "order_id",
-        "customer_id",
-        "product_id",
-        "order_date",
-        "order_status",
-        F.col("unit_price").alias("sale_price"),
-        "sales_amount",
-        "profit_amount",
-    )
-    return slicing.join_dimensions(
-        lines,
-        star,
-        product=["product_name", "category", "brand", F.col("unit_price").alias("catalogue_price")],
-        customer=["city", "region"],
-        calendar=["year", "quarter", "is_weekend", "is_festive_season"],
-    )
+    return wide_lines(open_star(spark, data_dir))

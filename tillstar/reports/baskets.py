@@ -52,7 +52,7 @@ def frequent_basket_sets(
     Rare values are dropped before a basket is gathered, and at most 1 / `min_support` times the
     mean basket size can remain, so even a giant order becomes a short row.
     """
-    lines = join_dimensions(star.lines, star, product=[attribute])
+    lines = join_dimensions(star.sold_items, star, product=[attribute])
     contents, n_baskets = _basket_contents(lines, attribute)
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * n_baskets))
     frequent = _frequent_items(contents, attribute, needed)

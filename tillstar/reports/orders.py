@@ -1,4 +1,4 @@
-"""Reports about whole orders, and the ticker of the latest lines."""
+"""Listings of whole orders and of their lines, and the ticker of the latest lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tillstar.functions.measures import has_status, money_or_zero, money_sum, pe
 from tillstar.operators.ranking import top_n
 from tillstar.rules import CANCELLED, DELIVERED, RETURNED
 from tillstar.schemas import MONEY
+from tillstar.warehouse.fact import line_profit
 from tillstar.warehouse.slicing import filter_delivered, join_dimensions
 from tillstar.warehouse.star import Star
 
@@ -51,6 +52,19 @@ def payment_method_outcomes(star: Star) -> DataFrame:
     )
 
 
+def wide_lines(star: Star) -> DataFrame:
+    """The lines of registered customers with the attributes that ad hoc analysis asks for most."""
+    product, customer = ["product_name", "category", "brand"], ["city", "region"]
+    calendar = ["year", "quarter", "is_weekend", "is_festive_season"]
+    prices = [F.col("unit_price").alias("catalogue_price"), "cost_price"]
+    lines = join_dimensions(star.sold_items, star, [*product, *prices], customer, calendar)
+    return line_profit(lines).select(
+        *("order_item_id", "order_id", "customer_id", "product_id", "order_date", "order_status"),
+        F.col("unit_price").alias("sale_price"),
+        *("sales_amount", "profit_amount", *product, "catalogue_price", *customer, *calendar),
+    )
+
+
 def latest_lines(lines: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
     """The `n` delivered lines with the latest dates, with their `position`."""
     return top_n(filter_delivered(lines), n, [F.desc("order_date"), "order_item_id"])

@@ -1,6 +1,7 @@
 """How products and categories sell.
 
-Lines are summed per product before they meet the catalogue, so a best seller is one row there.
+Lines are summed per product before they meet the catalogue. They are never shuffled by product,
+and a best seller is one row in the join.
 """
 
 from collections.abc import Sequence
@@ -27,32 +28,45 @@ from tillstar.warehouse.slicing import filter_delivered, join_dimensions
 from tillstar.warehouse.star import Star
 
 
-def _sales_per_product(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    return (
-        filter_delivered(star.lines)
-        .groupBy(*by, "product_id")
-        .agg(revenue(), profit(), count_sum("quantity").alias("units"))
-    )
+def _delivered_sums() -> list[Column]:
+    """The `revenue` and `units` of delivered items, and the `priced_units` behind that revenue."""
+    delivered = has_status(DELIVERED)
+    quantity = F.when(delivered, F.col("quantity"))
+    return [
+        money_sum(F.when(delivered, F.col("sales_amount"))).alias("revenue"),
+        count_sum(quantity).alias("units"),
+        count_sum(F.when(F.isnotnull("sales_amount"), quantity)).alias("priced_units"),
+    ]
 
 
-def _regroup(
-    per_product: DataFrame, star: Star, attributes: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add up per-product figures by catalogue attributes, keeping each figure's name and type."""
-    figures = [field for field in per_product.schema if field.name not in (*by, "product_id")]
+def _product_profit() -> Column:
+    """The sum of a product's line profits, which follows exactly because it has a single cost."""
+    return money_or_zero(F.expr("revenue - priced_units * cost_price"))
+
+
+def _sales_per_product(star: Star, attributes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    sums = filter_delivered(star.sold_items).groupBy(*by, "product_id").agg(*_delivered_sums())
+    return join_dimensions(sums, star, product=["cost_price", *attributes])
+
+
+def _sales_by(star: Star, attributes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Revenue, profit and units by catalogue attributes, and by any header columns in `by`."""
     return (
-        join_dimensions(per_product, star, product=attributes)
+        _sales_per_product(star, attributes, by)
         .groupBy(*by, *attributes)
-        .agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures))
+        .agg(
+            money_sum("revenue").alias("revenue"),
+            money_sum(_product_profit()).alias("profit"),
+            F.sum("units").alias("units"),
+        )
     )
 
 
 def top_products(star: Star, n: int = 10) -> DataFrame:
     """The `n` products with the most revenue. Products that share a name stay apart."""
-    best = top_n(_sales_per_product(star), n, [F.desc("revenue"), "product_id"])
     attributes = ["product_name", "category", "brand"]
     return (
-        join_dimensions(best, star, product=attributes)
+        top_n(_sales_per_product(star, attributes), n, [F.desc("revenue"), "product_id"])
         .withColumnRenamed("units", "units_sold")
         .select("position", "product_id", *attributes, "units_sold", "revenue")
         .orderBy("position")
@@ -61,7 +75,7 @@ def top_products(star: Star, n: int = 10) -> DataFrame:
 
 def top_product_names(star: Star, n: int = 10) -> DataFrame:
     """The `n` product names with the most revenue, the best last as a bar chart draws them."""
-    names = _regroup(_sales_per_product(star), star, ["product_name"])
+    names = _sales_by(star, ["product_name"])
     return (
         top_n(names, n, [F.desc("revenue"), F.asc_nulls_last("product_name")])
         .select("position", "product_name", "revenue")
@@ -71,7 +85,7 @@ def top_product_names(star: Star, n: int = 10) -> DataFrame:
 
 def top_products_in_slice(star: Star, by: Sequence[str] = (), n: int = 8) -> DataFrame:
     """The `n` best sellers, merging products that share both name and category."""
-    names = _regroup(_sales_per_product(star, by), star, ["product_name", "category"], by)
+    names = _sales_by(star, ["product_name", "category"], by)
     best_first = [F.desc("revenue"), F.asc_nulls_last("name"), F.asc_nulls_last("category")]
     return (
         top_n(names.withColumnRenamed("product_name", "name"), n, best_first, by)
@@ -83,7 +97,7 @@ def top_products_in_slice(star: Star, by: Sequence[str] = (), n: int = 8) -> Dat
 def category_profitability(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, profit and margin of each category, the largest first."""
     return (
-        _regroup(_sales_per_product(star, by), star, ["category"], by)
+        _sales_by(star, ["category"], by)
         .select(*by, "category", "revenue", "profit", margin_pct().alias("margin_pct"))
         .orderBy(*by, F.desc("revenue"), F.asc_nulls_last("category"))
     )
@@ -98,7 +112,7 @@ def category_revenue_race(star: Star) -> DataFrame:
     so_far = F.sum("revenue").over(Window.partitionBy("category").orderBy("month_no"))
     leader_first = [F.desc("cumulative_revenue"), F.asc_nulls_last("category")]
     return (
-        _regroup(_sales_per_product(monthly, ["month_no"]), star, ["category"], ["month_no"])
+        _sales_by(monthly, ["category"], by=["month_no"])
         .withColumn("last_month", F.max("month_no").over(Window.partitionBy()))
         .transform(fill_gaps, "month_no", ["revenue"], ["category"], F.col("last_month"))
         .withColumn("cumulative_revenue", so_far.cast(MONEY_TOTAL))
@@ -108,14 +122,24 @@ def category_revenue_race(star: Star) -> DataFrame:
     )
 
 
+def _per_category(per_product: DataFrame, star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """Add up per-product figures by category, keeping each figure's name and type."""
+    figures = [field for field in per_product.schema if field.name not in (*by, "product_id")]
+    return (
+        join_dimensions(per_product, star, product=["category"])
+        .groupBy(*by, "category")
+        .agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures))
+    )
+
+
 def return_rate_by_category(star: Star) -> DataFrame:
     """The share of each category's lines, of any status, that were returned."""
-    per_product = star.lines.groupBy("product_id").agg(
+    per_product = star.sold_items.groupBy("product_id").agg(
         F.count("*").alias("total_line_items"),
         F.count_if(has_status(RETURNED)).alias("returned_items"),
     )
     return (
-        _regroup(per_product, star, ["category"])
+        _per_category(per_product, star)
         .withColumn("return_rate_pct", percent(F.col("returned_items"), F.col("total_line_items")))
         .orderBy(F.desc("return_rate_pct"), F.asc_nulls_last("category"))
     )
@@ -137,7 +161,7 @@ def discount_profitability(star: Star) -> DataFrame:
         )
     )
     return (
-        _regroup(per_product, star, ["category"], by=["discount_pct"])
+        _per_category(per_product, star, by=["discount_pct"])
         .select(
             "category",
             "discount_pct",
@@ -155,21 +179,15 @@ def discount_profitability(star: Star) -> DataFrame:
 
 def product_scorecard(star: Star) -> DataFrame:
     """Every catalogue product, sold or not, with its figures and its rank within its category."""
-
-    def delivered(column: str) -> Column:
-        return F.sum(F.when(has_status(DELIVERED), F.col(column))).alias(column)
-
-    sold = star.lines.groupBy("product_id").agg(
-        *map(delivered, ["quantity", "sales_amount", "profit_amount"]),
-        percent(F.count_if(has_status(RETURNED)), F.count("*")).alias("return_rate_pct"),
-    )
+    returned = percent(F.count_if(has_status(RETURNED)), F.count("*")).alias("return_rate_pct")
+    sold = star.sold_items.groupBy("product_id").agg(*_delivered_sums(), returned)
     cards = star.dim_products.join(sold, "product_id", "left").select(
         "product_id",
         "category",
-        F.zeroifnull("quantity").alias("units_sold"),
-        money_or_zero("sales_amount").alias("revenue"),
-        money_or_zero("profit_amount").alias("profit"),
-        percent(money_or_zero("profit_amount"), F.col("sales_amount")).alias("margin_pct"),
+        F.zeroifnull("units").alias("units_sold"),
+        money_or_zero("revenue").alias("revenue"),
+        _product_profit().alias("profit"),
+        percent(_product_profit(), F.col("revenue")).alias("margin_pct"),
         "return_rate_pct",
     )
     ranked = ordinal_rank(cards, [F.desc("revenue"), "product_id"], ["category"])

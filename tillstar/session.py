@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results never depend on these. The first three let Spark choose each join from measured sizes.
+# Results never depend on these.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot key compress well, so they hold a task up long before the default 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join without sorting where every partition of one side has been measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -11,13 +11,10 @@ from tillstar.functions.measures import has_status, money_sum
 from tillstar.operators.joins import lookup
 from tillstar.rules import AS_OF, DELIVERED
 from tillstar.schemas import DATE, LONG, MONEY_TOTAL, TEXT, schema_of
-from tillstar.scratch import materialize
-from tillstar.sources.exports import read_exports
 from tillstar.sources.keyed_table import REMOVED, KeyedTable
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import StaticTable, StreamJob
 from tillstar.warehouse.cleaning import clean_headers
 from tillstar.warehouse.fact import order_measures
-from tillstar.warehouse.star import ExportStar
 
 # An order's `order_date` is null here unless the order counts for its buyer.
 _ORDER = schema_of(
@@ -43,10 +40,9 @@ class BuyerMetrics(StreamJob):
     """
 
     @cached_property
-    def _order_sales(self) -> DataFrame:
-        items = ExportStar(read_exports(self.spark, self.landing)).priced_items
-        totals = items.groupBy("order_id").agg(*order_measures())
-        return materialize(totals.select("order_id", "sales_amount"), "order-sales")
+    def _order_sales(self) -> StaticTable:
+        totals = self.star.priced_items.groupBy("order_id").agg(*order_measures())
+        return StaticTable(totals.select("order_id", "sales_amount"), "order_id")
 
     @cached_property
     def _orders(self) -> KeyedTable:
@@ -61,7 +57,8 @@ class BuyerMetrics(StreamJob):
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         counts = has_status(DELIVERED) & F.col("sales_amount").isNotNull()
-        headers = lookup(clean_headers(batch), self._order_sales, "order_id", "left")
+        sales = self._order_sales.for_batch(batch, version)
+        headers = lookup(clean_headers(batch), sales, "order_id", "left")
         orders = headers.withColumn("order_date", F.when(counts, F.col("order_date")))
         arrived = self._orders.upsert(version, orders, ["row_no"])
         parts = _contributions(arrived)

@@ -6,18 +6,41 @@ executors. Each micro-batch writes the version that bears its id, which makes a
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schemas import RAW_SCHEMAS
-from tillstar.sources.exports import raw_path
+from tillstar.scratch import materialize
+from tillstar.sources.exports import raw_path, read_exports
+from tillstar.sources.keyed_table import rows_matching
 from tillstar.sources.parquet_tables import replace_table
+from tillstar.warehouse.star import ExportStar
 
 # Bounds one micro-batch, so that a long backlog is worked off in steps that survive a stop.
 BYTES_PER_BATCH = 256 * 2**30
 
 
+class StaticTable:
+    """Rows that every micro-batch joins with, and that would be too costly to shuffle each time."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows = rows
+        self._key = key
+
+    def for_batch(self, batch: DataFrame, version: int) -> DataFrame:
+        """Return at least the rows whose key occurs in the batch.
+
+        The first batch is the backlog and gets all of them. Later ones search a sorted copy.
+        """
+        return self._rows if version == 0 else rows_matching(self._copy, batch, [self._key])
+
+    @cached_property
+    def _copy(self) -> DataFrame:
+        return materialize(self._rows.sortWithinPartitions(self._key), "static")
+
+
 class StreamJob(ABC):
     """Follows the raw tables in `landing`, keeping its tables and its progress in `folder`."""
 
@@ -31,6 +54,11 @@ class StreamJob(ABC):
         self.folder = folder
         self.files_per_batch = files_per_batch
 
+    @cached_property
+    def star(self) -> ExportStar:
+        """The exports in the landing folder, for the tables that the job treats as static."""
+        return ExportStar(read_exports(self.spark, self.landing))
+
     @abstractmethod
     def source(self) -> DataFrame:
         """Return the stream that feeds the job."""

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money_sum
 from tillstar.schemas import DATE, LONG, MONEY_TOTAL, TEXT, schema_of
-from tillstar.scratch import materialize
 from tillstar.session import run_together
-from tillstar.sources.exports import read_exports
 from tillstar.sources.keyed_table import REMOVED, KeyedTable
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import StaticTable, StreamJob
 from tillstar.warehouse.cleaning import repair_items
 from tillstar.warehouse.fact import dated_headers, price_items
 from tillstar.warehouse.incremental import item_table
 from tillstar.warehouse.slicing import filter_delivered
-from tillstar.warehouse.star import ExportStar
 
 
 class DailyChannelRevenue(StreamJob):
@@ -27,13 +24,13 @@ class DailyChannelRevenue(StreamJob):
     """
 
     @cached_property
-    def _star(self) -> ExportStar:
-        return ExportStar(read_exports(self.spark, self.landing))
+    def _costs(self) -> StaticTable:
+        return StaticTable(self.star.dim_products.select("product_id", "cost_price"), "product_id")
 
     @cached_property
-    def _counted_orders(self) -> DataFrame:
-        headers = filter_delivered(dated_headers(self._star.headers))
-        return materialize(headers.select("order_id", "order_date", "channel"), "headers")
+    def _counted_orders(self) -> StaticTable:
+        headers = filter_delivered(dated_headers(self.star.headers))
+        return StaticTable(headers.select("order_id", "order_date", "channel"), "order_id")
 
     @cached_property
     def _line_counts(self) -> KeyedTable:
@@ -71,14 +68,14 @@ class DailyChannelRevenue(StreamJob):
         had = F.zeroifnull("n_lines")
         has = had + F.col("added_lines")
         return (
-            price_items(repair_items(signed_items), self._star.dim_products)
+            price_items(repair_items(signed_items), self._costs.for_batch(signed_items, version))
             .groupBy("order_id")
             .agg(
                 F.sum(sign).alias("added_lines"),
                 money_sum(sign * F.col("sales_amount")).alias("revenue"),
                 money_sum(sign * F.col("profit_amount")).alias("profit"),
             )
-            .join(self._counted_orders, "order_id")
+            .join(self._counted_orders.for_batch(signed_items, version), "order_id")
             .join(self._line_counts.read_keys(signed_items, before=version), "order_id", "left")
             .withColumns({"n_lines": has, "orders": (has > 0).cast(LONG) - (had > 0).cast(LONG)})
         )

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame
 from tillstar.operators.joins import lookup
 from tillstar.reports.orders import feed_entries, latest_lines
 from tillstar.schemas import DATE, INT, MONEY, TEXT, schema_of
-from tillstar.scratch import materialize
-from tillstar.sources.exports import read_exports
 from tillstar.sources.keyed_table import KeyedTable
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import StaticTable, StreamJob
 from tillstar.warehouse.cleaning import repair_items
-from tillstar.warehouse.fact import dated_headers, line_amounts
+from tillstar.warehouse.fact import dated_headers, line_sales
 from tillstar.warehouse.incremental import item_table
 from tillstar.warehouse.slicing import filter_delivered, join_dimensions
-from tillstar.warehouse.star import ExportStar
 
 _FEED_LINE = schema_of(
     order_item_id=TEXT,
@@ -37,15 +34,15 @@ class RecentOrderFeed(StreamJob):
     """
 
     @cached_property
-    def _star(self) -> ExportStar:
-        return ExportStar(read_exports(self.spark, self.landing))
+    def _categories(self) -> StaticTable:
+        return StaticTable(self.star.dim_products.select("product_id", "category"), "product_id")
 
     @cached_property
-    def _eligible_orders(self) -> DataFrame:
-        headers = filter_delivered(dated_headers(self._star.headers))
-        located = join_dimensions(headers, self._star, customer=["city"])
+    def _eligible_orders(self) -> StaticTable:
+        headers = filter_delivered(dated_headers(self.star.headers))
+        located = join_dimensions(headers, self.star, customer=["city"])
         shown = [name for name in located.columns if name in _FEED_LINE.names]
-        return materialize(located.select(*shown), "headers")
+        return StaticTable(located.select(*shown), "order_id")
 
     @cached_property
     def _feed(self) -> KeyedTable:
@@ -60,15 +57,15 @@ class RecentOrderFeed(StreamJob):
         arrived = items.upsert(version, batch, ["row_no"])
         on_show = self._feed.read(before=version).drop("position")
         if arrived.join(on_show, "order_item_id", "left_semi").isEmpty():
-            contenders = self._lines(arrived).unionByName(on_show)
+            contenders = self._lines(arrived, version).unionByName(on_show)
         else:
-            contenders = self._lines(items.read(before=version + 1))
+            contenders = self._lines(items.read(before=version + 1), version)
         self._feed.replace(version, latest_lines(contenders))
 
     def read(self) -> DataFrame:
         return feed_entries(self._feed.read())
 
-    def _lines(self, items: DataFrame) -> DataFrame:
-        listed = join_dimensions(items, self._star, product=["cost_price", "category"])
-        lines = lookup(line_amounts(repair_items(listed)), self._eligible_orders, "order_id")
-        return lines.select(*_FEED_LINE.names)
+    def _lines(self, items: DataFrame, version: int) -> DataFrame:
+        listed = lookup(items, self._categories.for_batch(items, version), "product_id")
+        lines = lookup(listed, self._eligible_orders.for_batch(items, version), "order_id")
+        return line_sales(repair_items(lines)).select(*_FEED_LINE.names)

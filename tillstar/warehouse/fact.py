@@ -50,15 +50,22 @@ def lookup_cost(items: DataFrame, products: DataFrame, how: str = "inner") -> Da
     return lookup(items, products.select("product_id", "cost_price"), "product_id", how)
 
 
-def line_amounts(items: DataFrame) -> DataFrame:
-    """Add sales, cost and profit, exact and then rounded to cents on each line."""
+def line_sales(items: DataFrame) -> DataFrame:
+    """Add `unit_price` and `sales_amount`, exact and then rounded to cents on each line."""
     return items.withColumns(
-        {
-            "unit_price": F.col("unit_price_at_sale"),
-            "sales_amount": F.expr(_SALES).cast(MONEY),
-            "cost_amount": F.expr("quantity * cost_price").cast(MONEY),
-        }
-    ).withColumn("profit_amount", F.expr("sales_amount - cost_amount").cast(MONEY))
+        {"unit_price": F.col("unit_price_at_sale"), "sales_amount": F.expr(_SALES).cast(MONEY)}
+    )
+
+
+def line_profit(items: DataFrame) -> DataFrame:
+    """Add `cost_amount` and `profit_amount` to items that have sales and a `cost_price`."""
+    costed = items.withColumn("cost_amount", F.expr("quantity * cost_price").cast(MONEY))
+    return costed.withColumn("profit_amount", F.expr("sales_amount - cost_amount").cast(MONEY))
+
+
+def line_amounts(items: DataFrame) -> DataFrame:
+    """Add sales, cost and profit to cleaned items that have a `cost_price`."""
+    return line_profit(line_sales(items))
 
 
 def price_items(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -92,6 +99,11 @@ def order_measures() -> list[Column]:
     ]
 
 
+def roll_up_orders(lines: DataFrame, *also_by: str) -> DataFrame:
+    """The rows of `build_order_grain`, from lines that already carry their header."""
+    return lines.groupBy(*HEADER_COLUMNS, *also_by).agg(*order_measures())
+
+
 def build_order_grain(priced_items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per order that has lines, with its header and its `order_measures`.
 

@@ -29,8 +29,8 @@ CORE_ORDER_COLUMNS = (
 class Star(ABC):
     """One sales fact and four dimensions. A table is planned only when it is first used.
 
-    Reports read the fact as `lines` or as `orders`. Both carry the header columns, `quantity`,
-    `sales_amount` and `profit_amount`, and hold every status.
+    Reports read the fact as `lines`, `orders` or `sold_items`. Each carries the header columns,
+    `quantity` and `sales_amount`, and holds every status.
     """
 
     def __init__(self, spark: SparkSession, as_of: date, festive_months: Sequence[int]):
@@ -63,6 +63,14 @@ class Star(ABC):
     def dim_products(self) -> DataFrame:
         """One row per product, including every product in the fact."""
 
+    @property
+    def sold_items(self) -> DataFrame:
+        """The lines for a report that joins the catalogue itself, which spares a second join.
+
+        They may lack cost and profit, and may include products that are not in the catalogue.
+        """
+        return self.lines
+
     @cached_property
     def dim_date(self) -> DataFrame:
         """One row per day of the period that the fact spans."""
@@ -107,10 +115,19 @@ class ExportStar(Star):
         """One cleaned header per exported order, with or without lines or a valid date."""
         return fact.clean_orders(self.exports.orders)
 
+    @cached_property
+    def items(self) -> DataFrame:
+        """One cleaned row per exported item, with its sales."""
+        return fact.line_sales(fact.clean_items(self.exports.order_items))
+
+    @cached_property
+    def sold_items(self) -> DataFrame:
+        return fact.join_order_headers(self.items, self.headers)
+
     @cached_property
     def priced_items(self) -> DataFrame:
         """The cleaned items of known products, with their amounts but not yet their headers."""
-        return fact.price_items(fact.clean_items(self.exports.order_items), self.dim_products)
+        return fact.line_profit(fact.lookup_cost(self.items, self.dim_products))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -143,6 +160,10 @@ class _TransformedStar(Star):
     def lines(self) -> DataFrame:
         return self._step(self._source.lines)
 
+    @cached_property
+    def sold_items(self) -> DataFrame:
+        return self._step(self._source.sold_items)
+
     @cached_property
     def orders(self) -> DataFrame:
         return self._step(self._source.orders)

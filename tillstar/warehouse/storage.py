@@ -17,7 +17,7 @@ from tillstar.session import run_together
 from tillstar.sources import files
 from tillstar.sources.parquet_tables import replace_table
 from tillstar.warehouse.dimensions import build_dim_date
-from tillstar.warehouse.fact import HEADER_COLUMNS, order_measures
+from tillstar.warehouse.fact import roll_up_orders
 from tillstar.warehouse.star import Star
 
 FACT = "fact_sales"
@@ -78,7 +78,7 @@ class StoredStar(Star):
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.lines.groupBy(*HEADER_COLUMNS, FACT_PARTITION).agg(*order_measures())
+        return roll_up_orders(self.lines, FACT_PARTITION)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
