@@ -6,6 +6,9 @@ import pytest
 from tests import shops
 from tillstar.session import build_session
 
+# The suite compiles thousands of small queries in one JVM.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,9 +16,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The inputs are too small to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

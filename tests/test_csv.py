@@ -4,6 +4,8 @@ import csv
 import random
 from decimal import Decimal
 
+import pytest
+
 from tests import shops
 from tests.support import assert_same_rows, expected_rows, rows_of
 from tillstar.plans.load import load_star_from_csv, open_warehouse
@@ -68,7 +70,7 @@ def test_files_are_numbered_in_order_and_bad_records_do_not_stop_them(spark, tmp
 
 
 def file_outcomes(spark, path, text: str, **options) -> list[str]:
-    path.write_bytes(text.encode())
+    path.write_bytes(f"{','.join(ITEM_COLUMNS)}\n{text}".encode())
     checked = check_csv_files(spark, {"order_items": str(path)}, **options)
     return [row.reason or row.order_item_id for row in checked.orderBy("row_no").collect()]
 
@@ -86,6 +88,12 @@ def test_a_record_of_too_many_lines_is_quarantined_line_by_line(spark, tmp_path)
     assert found == ["malformed"] * 3 + ["I2"]
 
 
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text(",".join(reversed(ITEM_COLUMNS)) + "\n0,0,1,P,O,I\n")
+    with pytest.raises(ValueError, match="swapped.csv does not start with the header"):
+        check_csv_files(spark, {"order_items": str(tmp_path)})
+
+
 def test_one_file_is_read_by_many_tasks_whatever_its_fields_hold(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
     draw = random.Random(5)

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from tests.support import Stop, assert_same_rows, expected_rows, rows_of, star_rows, stop_once
 from tillstar import cli
 from tillstar.plans.bi_export import read_bi_table
-from tillstar.plans.dashboard import PLACEHOLDER, dashboard_page
+from tillstar.plans.dashboard import PLACEHOLDER, dashboard_page, dashboard_payload
 from tillstar.plans.load import load_star_schema, open_warehouse
-from tillstar.plans.refresh import reconcile_outputs, refresh_all_outputs
+from tillstar.plans.refresh import (
+    TotalsDisagreeError,
+    reconcile_outputs,
+    refresh_all_outputs,
+    require_agreement,
+)
 from tillstar.plans.standard_reports import STANDARD_REPORTS, run_sql_reports
 from tillstar.quality.constraints import check_constraints
 from tillstar.queries import jobs
@@ -41,6 +46,13 @@ def test_a_second_refresh_leaves_nothing_of_the_first(spark, odd_shop, output):
     assert_same_rows(reconcile_outputs(spark, output), wanted)
 
 
+def test_totals_that_disagree_fail_the_refresh(spark, output):
+    totals = spark.read.parquet(f"{output}/reconciliation")
+    require_agreement(totals)
+    with pytest.raises(TotalsDisagreeError):
+        require_agreement(totals.withColumn("orders", F.expr("orders + int(output_name = 'eda')")))
+
+
 @pytest.mark.parametrize("name", STAR_SCHEMAS)
 def test_every_table_is_stored_and_copied_to_csv_in_full(spark, odd_shop, output, name):
     wanted = star_rows(odd_shop, f"SELECT * FROM {name}")
@@ -166,6 +178,14 @@ def test_the_dashboard_file_is_one_document_with_every_figure(odd_shop, output):
     assert_same_rows(scalars(document), expected_rows(odd_shop, "dashboard_payload"))
 
 
+def test_an_overlong_section_fails_and_keeps_the_earlier_document(spark, output, monkeypatch):
+    earlier = Path(output, "dashboard/dashboard.json").read_bytes()
+    monkeypatch.setattr("tillstar.plans.dashboard.MAX_SECTION_ROWS", 10)
+    with pytest.raises(ValueError, match="too long"):
+        dashboard_payload(spark, output)
+    assert Path(output, "dashboard/dashboard.json").read_bytes() == earlier
+
+
 def test_an_empty_dashboard_keeps_its_shape(spark, empty_shop, tmp_path):
     jobs.dashboard_payload(spark, empty_shop, str(tmp_path))
     document = json.loads((tmp_path / "dashboard/dashboard.json").read_text(encoding="utf-8"))

@@ -14,12 +14,12 @@ from tillstar.quality.constraints import check_constraints
 from tillstar.queries.catalog import QUERIES
 from tillstar.queries.streams import STREAM_JOBS
 from tillstar.reports.catalog import REPORTS
-from tillstar.rules import AS_OF
+from tillstar.rules import AS_OF, COMPANY
 from tillstar.schemas import EXPORT_SCHEMAS
 from tillstar.session import build_session
 from tillstar.sources.csv_exports import check_csv_records
 from tillstar.sources.csv_files import check_csv_files
-from tillstar.sources.exports import read_exports, read_raw
+from tillstar.sources.exports import Exports, read_exports, read_raw
 from tillstar.sources.parquet_tables import replace_table
 from tillstar.warehouse.slicing import slice_star
 
@@ -32,7 +32,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder of the warehouse and everything made from it"},
     "--as-of": {"type": date.fromisoformat, "default": AS_OF, "help": "anchor of age and recency"},
     "--format": {"choices": ["parquet", "csv", "csv-records"], "default": "parquet"},
-    "--company": {"default": "Shop", "help": "name shown on the dashboard"},
+    "--company": {"default": COMPANY, "help": "name shown on the dashboard"},
     "--template": {"help": "HTML page to embed the dashboard's document in"},
     "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "Spark setting; repeatable"},
     "--every": {"help": "keep running at this interval, like '1 minute', instead of catching up"},
@@ -46,17 +46,20 @@ _ARGUMENTS = {
 }
 
 
-def _load(spark: SparkSession, options: Options) -> DataFrame:
-    """Rebuild the warehouse, its CSV copies and the quality report."""
+def _exports(spark: SparkSession, options: Options) -> Exports:
     if options.format == "parquet":
-        exports = read_exports(spark, options.input)
-        return load.load_star_schema(exports, options.output, options.as_of)
+        return read_exports(spark, options.input)
     if options.format == "csv":
         paths = {export: f"{options.input}/{export}_raw.csv" for export in EXPORT_SCHEMAS}
         checked = check_csv_files(spark, paths)
     else:
         checked = check_csv_records(read_raw(spark, options.input, "export_records"))
-    return load.load_star_from_csv(checked, options.output, options.as_of)
+    return load.admit_csv_records(checked, options.output)
+
+
+def _load(spark: SparkSession, options: Options) -> DataFrame:
+    """Rebuild the warehouse, its CSV copies and the quality report."""
+    return load.load_star_schema(_exports(spark, options), options.output, options.as_of)
 
 
 def _check(spark: SparkSession, options: Options) -> DataFrame:
@@ -98,8 +101,8 @@ def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     """Run load, eda, bi-export and dashboard, and reconcile their totals."""
-    exports = read_exports(spark, options.input)
-    return refresh.refresh_all_outputs(exports, options.output, options.as_of)
+    exports = _exports(spark, options)
+    return refresh.refresh_all_outputs(exports, options.output, options.as_of, options.company)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
@@ -140,7 +143,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None],
     "eda": (_eda, ["--output"]),
     "bi-export": (_bi_export, ["--output"]),
     "dashboard": (_dashboard, ["--output", "--company", "--template"]),
-    "refresh": (_refresh, ["--input", "--output", "--as-of"]),
+    "refresh": (_refresh, ["--input", "--output", "--as-of", "--format", "--company"]),
     "merge": (_merge, ["--input", "--output"]),
     "correct": (_correct, ["--input", "--output"]),
     "stream": (_stream, ["job", "--input", "--output", "--every"]),

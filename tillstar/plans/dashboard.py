@@ -5,7 +5,8 @@ category, region and channel, and lists of a fixed length. None of it grows with
 """
 
 import json
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.plans import layout
 from tillstar.plans.load import open_warehouse
 from tillstar.reports import channels, cohorts, kpis, orders, rfm
-from tillstar.rules import CURRENCY
+from tillstar.rules import COMPANY, CURRENCY
 from tillstar.session import run_together
 from tillstar.sources.files import IncompleteOutputError, read_text, write_text
 from tillstar.warehouse.slicing import known_customers
@@ -34,6 +35,10 @@ _SLICE_SECTIONS = {
 # Columns that place a record in the document, or identify a person or line, and are not shown.
 _HIDDEN = ("slice", "position", "customer_id", "order_item_id")
 
+# Free text in a category, region or channel column could make a section of any length. The job
+# then fails, and keeps the earlier document, rather than run out of memory or show only a part.
+MAX_SECTION_ROWS = 1_000_000
+
 # The longest path is channels / slice / section / position / column.
 _DEPTH = 5
 
@@ -42,8 +47,10 @@ PLACEHOLDER = "/*{{DASHBOARD_DATA}}*/"
 
 
 def _rows(report: DataFrame, *order_by: str) -> list[Json]:
-    rows = [row.asDict() for row in report.collect()]
-    return sorted(rows, key=lambda row: [row[name] for name in order_by])
+    rows = report.orderBy(*order_by).take(MAX_SECTION_ROWS + 1)
+    if len(rows) > MAX_SECTION_ROWS:
+        raise ValueError(f"the section with {report.columns} is too long for a dashboard")
+    return [row.asDict() for row in rows]
 
 
 def _shown(rows: list[Json]) -> list[Json]:
@@ -96,28 +103,29 @@ def _recent_orders(star: Star) -> Json:
     return {"recent_orders": _shown(_rows(orders.recent_order_feed(star), "position"))}
 
 
-def _meta(star: Star, company: str, generated_for: str) -> Json:
+def _meta(star: Star, company: str) -> Json:
     meta = {
         "company": company,
         "currency": CURRENCY,
         "date_range": kpis.dataset_date_range(star).first()["date_range"],
-        "generated_for": generated_for,
+        "generated_for": "Sales dashboard",
     }
     return {"meta": meta}
 
 
-def dashboard_payload(
-    spark: SparkSession, output: str, company: str = "Shop", generated_for: str = "Sales dashboard"
-) -> DataFrame:
-    """Replace the document, which covers registered customers only, and return its values."""
-    star = known_customers(open_warehouse(spark, output)).with_stored_orders()
-    meta = partial(_meta, company=company, generated_for=generated_for)
+def write_dashboard(star: Star, output: str, company: str = COMPANY) -> None:
+    """Replace the document with the figures of a star's registered customers."""
+    star = known_customers(star).with_stored_orders()
     parts = (_channel_sections, _channel_mix, _rfm_sections, _cohort_retention, _recent_orders)
-    document: Json = {}
-    for part in run_together(spark, (partial(build, star) for build in (*parts, meta))):
-        document.update(part)
+    steps = [*(partial(build, star) for build in parts), partial(_meta, star, company)]
+    document = reduce(or_, run_together(star.spark, steps))
     text = json.dumps(document, default=float, ensure_ascii=False, allow_nan=False)
-    write_text(spark, f"{output}/{layout.DASHBOARD_FILE}", text)
+    write_text(star.spark, f"{output}/{layout.DASHBOARD_FILE}", text)
+
+
+def dashboard_payload(spark: SparkSession, output: str, company: str = COMPANY) -> DataFrame:
+    """Write the document from the warehouse in `output`, and return its values."""
+    write_dashboard(open_warehouse(spark, output), output, company)
     return read_dashboard_values(spark, output)
 
 

@@ -10,6 +10,7 @@ EDA = "eda"
 BI_EXPORT = "bi_export"
 DASHBOARD_FILE = "dashboard/dashboard.json"
 DASHBOARD_PAGE = "dashboard/dashboard.html"
+RECONCILIATION = "reconciliation"
 INCREMENTAL = "incremental"
 SKETCHES = "sketches"
 STREAMS = "streams"

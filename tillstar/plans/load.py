@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.plans import layout
 from tillstar.quality.audit import cleaning_audit
@@ -62,12 +63,14 @@ def quarantine_csv_records(checked: DataFrame, output: str) -> DataFrame:
     return replace_table(bad_records(checked), f"{output}/{layout.QUARANTINE}/csv_records")
 
 
+def admit_csv_records(checked: DataFrame, output: str) -> Exports:
+    """Parse checked CSV records once, quarantine the bad ones and present the rest as exports."""
+    text_if_bad = F.when(F.isnotnull("reason"), F.col("csv_text"))
+    checked = materialize(checked.withColumn("csv_text", text_if_bad), "csv-records")
+    quarantine_csv_records(checked, output)
+    return csv_exports(checked)
+
+
 def load_star_from_csv(checked: DataFrame, output: str, as_of: date = AS_OF) -> DataFrame:
-    """Run the load on checked CSV records, which are parsed once. Bad ones go to quarantine."""
-    checked = materialize(checked, "csv-records")
-    steps = [
-        lambda: load_star_schema(csv_exports(checked), output, as_of),
-        lambda: quarantine_csv_records(checked, output),
-    ]
-    row_counts, _ = run_together(checked.sparkSession, steps)
-    return row_counts
+    """Run the load on checked CSV records, and return the row counts and totals of its tables."""
+    return load_star_schema(admit_csv_records(checked, output), output, as_of)

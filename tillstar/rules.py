@@ -17,6 +17,8 @@ ORDER_STATUSES = (DELIVERED, RETURNED, CANCELLED)
 # October and November.
 FESTIVE_MONTHS = (10, 11)
 
+# Shown on the dashboard.
+COMPANY = "Shop"
 CURRENCY = "₹"
 
 # Labels for a missing attribute and for a total over all values.

@@ -1,6 +1,7 @@
 """Small control files on whatever file system Spark writes to (HDFS, object store or local)."""
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 STATUS_FILE = "_status.json"
 
 
@@ -87,6 +90,7 @@ def read_status(spark: SparkSession, folder: str) -> dict[str, Any]:
 def mark_complete(spark: SparkSession, folder: str, **details: Any) -> None:
     """Tell readers that all of `folder` has been written."""
     write_text(spark, f"{folder}/{STATUS_FILE}", json.dumps({"complete": True, **details}))
+    log.info("finished %s", folder)
 
 
 @contextmanager

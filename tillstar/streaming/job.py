@@ -5,6 +5,7 @@ results. State that grows with orders is therefore kept in `KeyedTable`s on shar
 executors. Each micro-batch writes the version that bears its id, which makes a replay harmless.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from functools import cached_property
 
@@ -18,6 +19,8 @@ from tillstar.sources.keyed_table import rows_matching
 from tillstar.sources.parquet_tables import replace_table
 from tillstar.warehouse.star import ExportStar
 
+log = logging.getLogger(__name__)
+
 # Bounds one micro-batch, so that a long backlog is worked off in steps that survive a stop.
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -92,7 +95,7 @@ class StreamJob(ABC):
         return (
             self.source()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -102,3 +105,7 @@ class StreamJob(ABC):
         """Process every file that has landed so far, and return the table."""
         self.start().awaitTermination()
         return self.read()
+
+    def _run_batch(self, batch: DataFrame, version: int) -> None:
+        self.apply_batch(batch, version)
+        log.info("applied batch %d to %s", version, self.folder)

@@ -30,7 +30,7 @@ def _of_customers(star: Star, customers: DataFrame) -> Star:
 
 def known_customers(star: Star) -> Star:
     """Leave out the orders of customers who are not registered, as the dashboard does."""
-    return _of_customers(star, star.dim_customers)
+    return _of_customers(star, star.customer_ids)
 
 
 def slice_star(

@@ -71,6 +71,11 @@ class Star(ABC):
         """
         return self.lines
 
+    @property
+    def customer_ids(self) -> DataFrame:
+        """The `customer_id` of every registered customer, once."""
+        return self.dim_customers.select("customer_id")
+
     @cached_property
     def dim_date(self) -> DataFrame:
         """One row per day of the period that the fact spans."""
@@ -96,8 +101,9 @@ class Star(ABC):
 
     def with_stored_orders(self, columns: Sequence[str] = CORE_ORDER_COLUMNS) -> "Star":
         """Roll the lines up to orders once, for a job that runs many reports on those columns."""
+        orders = materialize(self.orders.select(*columns), "orders")
         star = copy.copy(self)
-        star.orders = materialize(self.orders.select(*columns), "orders")
+        star.orders = orders
         return star
 
 
@@ -141,6 +147,10 @@ class ExportStar(Star):
     def fact_sales(self) -> DataFrame:
         return fact.build_fact_sales(self.lines)
 
+    @property
+    def customer_ids(self) -> DataFrame:
+        return self.exports.customers.select("customer_id").distinct()
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return dimensions.build_dim_customers(self.exports.customers, self.as_of)

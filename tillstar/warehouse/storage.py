@@ -25,6 +25,10 @@ FACT_PARTITION = "order_month"
 
 SLOTS = ("blue", "green")
 
+# Runs of this many consecutive lines share one of this many salts.
+SALT_RUN = 65_536
+SALTS = 16
+
 DateRange = tuple[date, date]
 
 # Sorting serves lookups by date; Bloom filters let those by customer or product skip row groups.
@@ -43,12 +47,14 @@ def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _write_fact(fact_sales: DataFrame, folder: str) -> None:
-    # The layout ends in the unique key, so a busy day or customer is spread over many files.
-    layout = [FACT_PARTITION, "order_date", "customer_id", "fact_id"]
+    # The salt deals a large month out to several tasks and leaves a small one in few files.
+    # Rebalancing then splits and merges those parts to an even size.
+    salt = F.expr(f"(fact_id DIV {SALT_RUN}) % {SALTS}")
     (
-        fact_sales.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
-        .repartitionByRange(*layout)
-        .sortWithinPartitions(*layout)
+        fact_sales.withColumns({FACT_PARTITION: F.trunc("order_date", "month"), "salt": salt})
+        .hint("rebalance", FACT_PARTITION, "salt")
+        .drop("salt")
+        .sortWithinPartitions(FACT_PARTITION, "order_date", "customer_id")
         .write.mode("overwrite")
         .options(**_FACT_OPTIONS)
         .partitionBy(FACT_PARTITION)
