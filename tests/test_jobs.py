@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_same_rows, expected_rows, rows_of, star_rows, stop_once
+from tests.stops import Stop, stop_once
+from tests.support import assert_same_rows, expected_rows, rows_of, star_rows
 from tillstar import cli
 from tillstar.plans.bi_export import read_bi_table
 from tillstar.plans.dashboard import PLACEHOLDER, dashboard_page, dashboard_payload

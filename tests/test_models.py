@@ -49,6 +49,13 @@ def test_clusters_are_tight_and_ordered_by_spend(spark, large_shop):
     assert scatter(buyers.cluster) <= scatter(buyers.customer_id.map(rules))
 
 
+def test_odd_buyers_keep_their_measures_and_all_get_a_cluster(spark, odd_shop):
+    found = models.rfm_clusters(spark, odd_shop)
+    assert_same_rows(found.drop("cluster"), expected_rows(odd_shop, "rfm_metrics"))
+    spend = dict(rows_of(found.groupBy("cluster").avg("monetary")))
+    assert sorted(spend, key=spend.get) == [1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 3, 6])
 def test_there_are_five_clusters_unless_there_are_fewer_points(spark, tmp_path, n_points):
     spends = [float(1 + n % n_points) for n in range(2 * n_points)]

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shops
-from tests.support import assert_same_rows, expected_rows, rows_of, stop_once
+from tests.stops import stop_once
+from tests.support import assert_same_rows, expected_rows, rows_of
 from tillstar.queries.streams import STREAM_JOBS
 
 STREAMED_TABLES = {

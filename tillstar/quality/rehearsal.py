@@ -76,7 +76,7 @@ def inject_duplicates(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Give each row the chance `fraction` of one exact copy, told apart by `is_copy`.
 
     Rows that are already equal would all hash alike and be copied all or none. They share one
-    draw instead, which rounds their expected number of copies up or down.
+    draw instead, which takes their expected number of copies up or down to a whole one.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie between 0 and 1")

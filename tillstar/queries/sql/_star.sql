@@ -211,15 +211,20 @@ rfm_populations AS (
     FROM measured
     WINDOW peers AS (PARTITION BY population)
 ),
+-- The segments in order of precedence, with the scores that each takes.
+segment_rules (precedence, segment, r_scores, f_scores, m_scores) AS (
+    VALUES
+    (1, 'Champions', [3, 4], [3, 4], [3, 4]),
+    (2, 'Loyal Customers', [1, 2, 3, 4], [3, 4], [3, 4]),
+    (3, 'New / Promising', [3, 4], [1, 2], [1, 2, 3, 4]),
+    (4, 'At Risk', [1, 2], [3, 4], [1, 2, 3, 4]),
+    (5, 'Needs Attention', [1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4])
+),
 segment_names AS (
-    SELECT r::INT AS r_score, f::INT AS f_score, m::INT AS m_score, CASE
-        WHEN least(r, f, m) > 2 THEN 'Champions'
-        WHEN least(f, m) > 2 THEN 'Loyal Customers'
-        WHEN (r > 2) = (f > 2) THEN 'Needs Attention'
-        WHEN r > 2 THEN 'New / Promising'
-        ELSE 'At Risk'
-    END AS rfm_segment
-    FROM range(1, 5) rs (r), range(1, 5) fs (f), range(1, 5) ms (m)
+    SELECT r_score, f_score, m_score, arg_min(segment, precedence) AS rfm_segment
+    FROM segment_rules,
+        unnest(r_scores) r (r_score), unnest(f_scores) f (f_score), unnest(m_scores) m (m_score)
+    GROUP BY ALL
 ),
 rfm_segments AS (SELECT * FROM rfm_populations NATURAL JOIN segment_names),
 rfm AS (SELECT * EXCLUDE (population) FROM rfm_segments WHERE population = 'all')

@@ -61,7 +61,7 @@ def frequent_basket_sets(
         eligible.groupBy("order_id").agg(F.collect_list(attribute).alias("items")).select("items"),
         "item-sets",
     )
-    # FP-growth rounds its share up to a count; half a basket less keeps that clear of float error.
+    # FP-growth takes the ceiling of share times baskets; half a basket less avoids float error.
     share = (needed - 0.5) / max(baskets.count(), needed)
     return (
         FPGrowth(minSupport=share)

@@ -16,6 +16,7 @@ from tillstar.functions.measures import money_or_zero, money_sum, ratio
 from tillstar.operators.expand import fill_gaps
 from tillstar.operators.ranking import ordinal_rank
 from tillstar.operators.sampling import stratified_sample
+from tillstar.rules import NO_PURCHASES, RFM_SEGMENTS
 from tillstar.schemas import MONEY_TOTAL
 from tillstar.warehouse.slicing import filter_delivered
 from tillstar.warehouse.star import Star
@@ -24,8 +25,6 @@ from tillstar.warehouse.star import Star
 SCORES = {"recency_days": "r_score", "frequency": "f_score", "monetary": "m_score"}
 MEASURES = tuple(SCORES)
 
-NO_PURCHASES = "No Purchases Yet"
-
 MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "year": 12}
 
 
@@ -44,15 +43,14 @@ def rfm_metrics(star: Star) -> DataFrame:
 
 
 def label_rfm_segment(scored: DataFrame) -> DataFrame:
-    """Name each buyer's `rfm_segment` from which of their scores are in the upper half."""
-    recent, frequent, valuable = (F.col(score) >= 3 for score in SCORES.values())
-    segment = (
-        F.when(frequent & valuable, F.when(recent, "Champions").otherwise("Loyal Customers"))
-        .when(recent & ~frequent, "New / Promising")
-        .when(frequent & ~recent, "At Risk")
-        .otherwise("Needs Attention")
-    )
-    return scored.withColumn("rfm_segment", segment)
+    """Add the `rfm_segment` that each buyer's three scores put them in."""
+
+    def label_if_it_fits(segment: str) -> Column:
+        ranges = zip(SCORES.values(), RFM_SEGMENTS[segment])
+        fits = " AND ".join(f"{score} BETWEEN {low} AND {high}" for score, (low, high) in ranges)
+        return F.when(F.expr(fits), segment)
+
+    return scored.withColumn("rfm_segment", F.coalesce(*map(label_if_it_fits, RFM_SEGMENTS)))
 
 
 def _whole_quotient(dividend: Column, divisor: Column) -> Column:

@@ -14,6 +14,18 @@ RETURNED = "Returned"
 CANCELLED = "Cancelled"
 ORDER_STATUSES = (DELIVERED, RETURNED, CANCELLED)
 
+# The RFM segments, each with the range of recency, frequency and monetary scores that it takes.
+# Scores run from 1 (worst) to 4 (best), and a buyer belongs to the first segment that fits.
+LOW, HIGH, ANY = (1, 2), (3, 4), (1, 4)
+RFM_SEGMENTS = {
+    "Champions": (HIGH, HIGH, HIGH),
+    "Loyal Customers": (ANY, HIGH, HIGH),
+    "New / Promising": (HIGH, LOW, ANY),
+    "At Risk": (LOW, HIGH, ANY),
+    "Needs Attention": (ANY, ANY, ANY),
+}
+NO_PURCHASES = "No Purchases Yet"
+
 # October and November.
 FESTIVE_MONTHS = (10, 11)
 
