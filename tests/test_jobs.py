@@ -3,13 +3,15 @@
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shops
 from tests.stops import Stop, stop_once
-from tests.support import assert_same_rows, expected_rows, rows_of, star_rows
+from tests.support import EXPECTED_SQL, assert_same_rows, expected_rows, rows_of, star_rows
 from tillstar import cli
 from tillstar.plans.bi_export import read_bi_table
 from tillstar.plans.dashboard import PLACEHOLDER, dashboard_page, dashboard_payload
@@ -22,15 +24,17 @@ from tillstar.plans.refresh import (
 )
 from tillstar.plans.standard_reports import STANDARD_REPORTS, run_sql_reports
 from tillstar.quality.constraints import check_constraints
-from tillstar.queries import jobs
+from tillstar.queries import dashboard, jobs
+from tillstar.reports.catalog import REPORTS
 from tillstar.reports.channels import SLICES
 from tillstar.reports.kpis import kpi_summary
 from tillstar.schemas import STAR_SCHEMAS
+from tillstar.session import run_together
 from tillstar.sources.csv_tables import read_csv_table
 from tillstar.sources.exports import read_exports
 from tillstar.sources.files import IncompleteOutputError, require_complete, write_text
 from tillstar.warehouse import storage
-from tillstar.warehouse.slicing import slice_star
+from tillstar.warehouse.slicing import known_customers, slice_star
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +51,19 @@ def test_a_second_refresh_leaves_nothing_of_the_first(spark, odd_shop, output):
     assert_same_rows(reconcile_outputs(spark, output), wanted)
 
 
+def test_ids_that_are_empty_text_survive_every_output(spark, tmp_path):
+    emptied = ("C1", "P1", "O1")
+    tables = {
+        name: [{key: "" if x in emptied else x for key, x in row.items()} for row in rows]
+        for name, rows in shops.worked_tables().items()
+    }
+    shop, folder = shops.write_shop(tmp_path / "shop", tables), str(tmp_path / "out")
+    totals = refresh_all_outputs(read_exports(spark, shop), folder)
+    assert_same_rows(totals.drop("output_name"), [(3, 2450)] * 4)
+    for table, query in [("dim_customers", "export_bi_model"), ("dim_products", "write_csv")]:
+        assert_same_rows(read_bi_table(spark, folder, table), expected_rows(shop, query))
+
+
 def test_totals_that_disagree_fail_the_refresh(spark, output):
     totals = spark.read.parquet(f"{output}/reconciliation")
     require_agreement(totals)
@@ -105,6 +122,18 @@ def test_standard_reports_are_stored_whole_and_the_views_stay(spark, odd_shop, o
     assert_same_rows(spark.sql(statement), star_rows(odd_shop, statement))
 
 
+def test_every_report_gives_the_same_rows_on_the_stored_star(spark, odd_shop, output):
+    star = open_warehouse(spark, output)
+
+    def run(name: str) -> list[tuple]:
+        return rows_of(REPORTS[name](known_customers(star) if hasattr(dashboard, name) else star))
+
+    names = [name for name in REPORTS if name in EXPECTED_SQL]
+    for name, rows in zip(names, run_together(spark, (partial(run, name) for name in names))):
+        assert_same_rows(rows, expected_rows(odd_shop, name))
+    assert_same_rows(REPORTS["wide_lines"](star), expected_rows(odd_shop, "join_dimensions"))
+
+
 def test_the_summaries_for_people_show_the_stored_figures(spark, odd_shop, output):
     report = Path(output, "quality/report.md").read_text(encoding="utf-8")
     for table, metric, n_rows in expected_rows(odd_shop, "cleaning_audit"):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan, expected_rows
 from tillstar import scratch
 from tillstar.operators.dedupe import dedupe_by_key
 from tillstar.operators.joins import lookup
@@ -118,6 +118,17 @@ def test_a_scan_prunes_months_and_pushes_its_filter_down(spark, worked_shop, tmp
     assert "EqualTo(customer_id,C2)" in plan
 
 
+@pytest.mark.parametrize("name", ["build_fact_sales", "customer_revenue_concentration"])
+def test_numbers_and_ranks_come_out_the_same_after_every_shuffle_file_is_lost(
+    spark, odd_shop, many_partitions, name
+):
+    result = QUERIES[name](spark, odd_shop)
+    result.collect()
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, expected_rows(odd_shop, name))
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     (file,) = scratch.materialize(spark.range(3, numPartitions=1), "probe").inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in file

@@ -8,6 +8,10 @@ import pytest
 from tests import shops
 from tests.support import assert_same_rows, rows_of
 from tillstar.queries.catalog import QUERIES
+from tillstar.queries.inputs import open_star
+from tillstar.reports import customers, rfm, trends
+from tillstar.sources.exports import read_exports
+from tillstar.warehouse.star import ExportStar
 
 IN_ORDER = {
     "monthly_revenue": [
@@ -83,6 +87,27 @@ def test_report_has_the_worked_rows(spark, worked_shop, name):
     assert_same_rows(QUERIES[name](spark, worked_shop), IN_ANY_ORDER[name])
 
 
+def test_rfm_snapshots_can_be_monthly_and_end_on_the_as_of_date(spark, worked_shop):
+    star = ExportStar(read_exports(spark, worked_shop), as_of=date(2024, 3, 10))
+    wanted = [
+        ("C1", date(2024, 1, 31), 0, 1, 1300),
+        ("C1", date(2024, 2, 29), 29, 1, 1300),
+        ("C1", date(2024, 3, 10), 9, 2, 2300),
+        ("C2", date(2024, 3, 10), 8, 1, 150),
+    ]
+    assert_same_rows(rfm.rfm_over_time(star, grain="month"), wanted)
+
+
+def test_offsets_age_bands_and_windows_are_parameters(spark, worked_shop):
+    star = open_star(spark, worked_shop)
+    *_, march = rows_of(trends.revenue_period_shift(star, months=2))
+    assert march == ("2024-03", 1150, 1300, -150, -11.54)
+    bands = [("Under 41", "Female", 1, 2, 2300), ("41+", "Male", 1, 1, 150)]
+    assert_same_rows(customers.age_gender_breakdown(star, edges=[41]), bands)
+    active = dict(rows_of(customers.rolling_active_buyers(star, windows=[7])))
+    assert [active[date(2024, *day)] for day in [(2, 6), (2, 7), (3, 2)]] == [1, 0, 2]
+
+
 def test_half_a_cent_goes_away_from_zero(spark, tmp_path):
     tables = shops.worked_tables()
     tables["order_items_raw"] = shops.raw_rows(

@@ -17,6 +17,12 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_padded(text: Column | str) -> Column:
+    """Tell whether `strip` would change the text, at a fraction of its cost."""
+    first, last = (F.contains(F.lit(WHITE_SPACE), F.substring(text, at, 1)) for at in (1, -1))
+    return (F.octet_length(text) > 0) & (first | last)
+
+
 def title_case(text: Column | str) -> Column:
     """Capitalise each run of cased letters, so `d'ora-LIN` becomes `D'Ora-Lin`.
 

@@ -37,7 +37,7 @@ def _tamed(sales: Column) -> Column:
 
 def _daily_sales(star: Star, first_forecast: date, last_forecast: date) -> DataFrame:
     """`actual` sales of every standard channel on every day from its first sale to the horizon."""
-    sales = filter_delivered(star.lines).where(
+    sales = filter_delivered(star.sales).where(
         F.col("channel").isin(*CHANNELS) & (F.col("order_date") <= last_forecast)
     )
     every_channel = star.dim_channel.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillstar.functions.text import strip
+from tillstar.functions.text import is_padded
 from tillstar.schemas import EXPORT_SCHEMAS, TEXT
 from tillstar.sources.exports import Exports
 
@@ -19,7 +19,7 @@ def _describe(field: StructField) -> Column:
         F.count("*").alias("n_rows"),
         F.count_if(value.isNull()).alias("n_null"),
         F.count_if(text == "").alias("n_empty"),
-        F.count_if(text != strip(text)).alias("n_padded"),
+        F.count_if(is_padded(text)).alias("n_padded"),
         F.max(F.length(text)).alias("max_length"),
         F.min(value).cast(TEXT).alias("lowest"),
         F.max(value).cast(TEXT).alias("highest"),

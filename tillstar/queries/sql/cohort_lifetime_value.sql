@@ -11,7 +11,8 @@ SELECT
     cohort_month, month_index, cohort_size, coalesce(sum(sales), 0)::DECIMAL(22, 2) AS revenue,
     (sum(sum(sales)) OVER life)::DECIMAL(22, 2) AS cumulative_revenue,
     (sum(sum(gain)) OVER life)::DECIMAL(22, 2) AS cumulative_profit,
-    round((cumulative_revenue / cohort_size)::DECIMAL(30, 9), 2)::DOUBLE AS revenue_per_buyer
+    round(((cumulative_revenue * 1000)::BIGINT // cohort_size) * 0.001, 2)::DOUBLE
+        AS revenue_per_buyer
 FROM grid LEFT JOIN cohort_lines USING (cohort_month, month_index)
 GROUP BY cohort_month, month_index, cohort_size
 WINDOW life AS (PARTITION BY cohort_month ORDER BY month_index)

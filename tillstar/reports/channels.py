@@ -77,7 +77,7 @@ def channel_performance(star: Star) -> DataFrame:
 
 def channel_mix(star: Star) -> DataFrame:
     """Each channel's share of revenue."""
-    channels = filter_delivered(star.lines).groupBy("channel").agg(revenue())
+    channels = filter_delivered(star.sales).groupBy("channel").agg(revenue())
     share = percent(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
     return with_position(channels, [F.desc("revenue"), F.asc_nulls_last("channel")]).select(
         "position", "channel", "revenue", share.alias("share_pct")

@@ -63,7 +63,7 @@ def quarterly_aov(star: Star) -> DataFrame:
 def yoy_revenue_growth(star: Star) -> DataFrame:
     """Yearly revenue against the previous year that had sales. Partial years are not scaled."""
     return (
-        filter_delivered(star.lines)
+        filter_delivered(star.sales)
         .groupBy(F.year("order_date").alias("year"))
         .agg(revenue())
         .select(year_label(F.col("year")).alias("yr"), "revenue")
@@ -76,7 +76,7 @@ def yoy_revenue_growth(star: Star) -> DataFrame:
 def _revenue_series(star: Star) -> DataFrame:
     """`month_no`, `month` and `revenue` for every month from the first sale to the last."""
     return (
-        filter_delivered(star.lines)
+        filter_delivered(star.sales)
         .groupBy(month_number("order_date").alias("month_no"))
         .agg(revenue())
         .transform(fill_gaps, "month_no", zeros=["revenue"])

@@ -1,6 +1,5 @@
 """The star schema as reports see it, wherever its rows come from."""
 
-import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -29,8 +28,8 @@ CORE_ORDER_COLUMNS = (
 class Star(ABC):
     """One sales fact and four dimensions. A table is planned only when it is first used.
 
-    Reports read the fact as `lines`, `orders` or `sold_items`. Each carries the header columns,
-    `quantity` and `sales_amount`, and holds every status.
+    Reports read the fact in the form that is cheapest for them: `lines`, `orders`, `sales` or
+    `sold_items`. Each carries the header columns and `sales_amount`, and holds every status.
     """
 
     def __init__(self, spark: SparkSession, as_of: date, festive_months: Sequence[int]):
@@ -63,6 +62,11 @@ class Star(ABC):
     def dim_products(self) -> DataFrame:
         """One row per product, including every product in the fact."""
 
+    @property
+    def sales(self) -> DataFrame:
+        """Lines or orders, whichever are at hand, for a report that does not count them."""
+        return self.lines
+
     @property
     def sold_items(self) -> DataFrame:
         """The lines for a report that joins the catalogue itself, which spares a second join.
@@ -101,10 +105,7 @@ class Star(ABC):
 
     def with_stored_orders(self, columns: Sequence[str] = CORE_ORDER_COLUMNS) -> "Star":
         """Roll the lines up to orders once, for a job that runs many reports on those columns."""
-        orders = materialize(self.orders.select(*columns), "orders")
-        star = copy.copy(self)
-        star.orders = orders
-        return star
+        return _RolledUpStar(self, materialize(self.orders.select(*columns), "orders"))
 
 
 class ExportStar(Star):
@@ -193,3 +194,17 @@ class _TransformedStar(Star):
     @property
     def dim_date(self) -> DataFrame:
         return self._source.dim_date
+
+    @property
+    def dim_channel(self) -> DataFrame:
+        return self._source.dim_channel
+
+
+class _RolledUpStar(_TransformedStar):
+    def __init__(self, source: Star, orders: DataFrame):
+        super().__init__(source, lambda rows: rows)
+        self.orders = orders
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.orders
