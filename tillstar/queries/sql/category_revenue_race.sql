@@ -12,8 +12,8 @@ frames AS (
     GROUP BY ALL
 )
 SELECT month,
-    row_number() OVER (PARTITION BY month ORDER BY cumulative_revenue DESC,
-        category NULLS LAST)::INT
-        AS position,
+    row_number() OVER (
+        PARTITION BY month ORDER BY cumulative_revenue DESC, category NULLS LAST
+    )::INT AS position,
     category, revenue, cumulative_revenue
 FROM frames

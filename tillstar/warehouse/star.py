@@ -162,6 +162,8 @@ class ExportStar(Star):
 
 
 class _TransformedStar(Star):
+    """Another star's dimensions, and its fact after a step."""
+
     def __init__(self, source: Star, step: Callable[[DataFrame], DataFrame]):
         super().__init__(source.spark, source.as_of, source.festive_months)
         self._source = source
@@ -201,6 +203,8 @@ class _TransformedStar(Star):
 
 
 class _RolledUpStar(_TransformedStar):
+    """Another star, with its orders read from a stored table."""
+
     def __init__(self, source: Star, orders: DataFrame):
         super().__init__(source, lambda rows: rows)
         self.orders = orders
