@@ -33,7 +33,9 @@ from tillstar.session import run_together
 from tillstar.sources.csv_tables import read_csv_table
 from tillstar.sources.exports import read_exports
 from tillstar.sources.files import IncompleteOutputError, require_complete, write_text
+from tillstar.streaming.monitor import QualityCounters
 from tillstar.warehouse import storage
+from tillstar.warehouse.incremental import IncrementalFact
 from tillstar.warehouse.slicing import known_customers, slice_star
 
 
@@ -259,3 +261,23 @@ def test_the_command_line_carries_the_as_of_date_from_stage_to_stage(
     cli.main(["list"])
     printed = capsys.readouterr().out
     assert "3950.00" in printed and "Orbit Cable" in printed and "cohort_activity" in printed
+
+
+def test_each_stage_runs_alone_from_the_command_line(spark, odd_shop, tmp_path, capsys):
+    folders = ["--input", odd_shop, "--output", str(tmp_path)]
+    for command in (["load", "--format", "csv-records"], ["merge"], ["correct"]):
+        cli.main([*command, *folders])
+    loaded = open_warehouse(spark, str(tmp_path)).fact_sales
+    assert_same_rows(loaded, expected_rows(odd_shop, "load_star_from_csv"))
+    merged = IncrementalFact(spark, f"{tmp_path}/incremental").read()
+    assert_same_rows(merged, expected_rows(odd_shop, "merge_order_updates"))
+
+    cli.main(["stream", "quality_counters", *folders])
+    counters = QualityCounters(spark, odd_shop, f"{tmp_path}/streams/quality_counters").read()
+    assert_same_rows(counters, expected_rows(odd_shop, "stream_quality_counters"))
+
+    for stage in ("eda", "reports"):
+        cli.main([stage, "--output", str(tmp_path)])
+        require_complete(spark, f"{tmp_path}/{stage}")
+    cli.main(["check", "--output", str(tmp_path)])
+    assert "foreign_key" in capsys.readouterr().out
