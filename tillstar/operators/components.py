@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, release
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -52,5 +52,6 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        release(earlier)
     return edges.withColumnRenamed("parent", "root")

@@ -1,14 +1,24 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts lineage, and gives Spark its true size for choosing
-joins. Each one has a folder of its own, which is removed when the application ends.
+joins. Each one has a folder of its own, which is removed when the table is released or the
+application ends.
 """
 
+import functools
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources.files import make_temporary_folder
+from tillstar.sources.files import make_temporary_folder, remove_temporary_folder
+
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillstar-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,10 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -31,6 +40,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now, once, and return them as a scan of the stored result."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDER_OF[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        remove_temporary_folder(table.sparkSession, _FOLDER_OF.pop(table))

@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 
 STATUS_FILE = "_status.json"
 
+_TEMPORARY_FOLDERS: set[str] = set()
+
 
 class IncompleteOutputError(RuntimeError):
     """A folder was never written, or the job that wrote it last did not finish."""
@@ -79,9 +81,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _TEMPORARY_FOLDERS.add(folder)
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `make_temporary_folder` made in this run. Any other is refused."""
+    if folder not in _TEMPORARY_FOLDERS:
+        raise ValueError(f"{folder} is not a temporary folder of this run")
+    _TEMPORARY_FOLDERS.remove(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def read_status(spark: SparkSession, folder: str) -> dict[str, Any]:
     """Return the content of a folder's status file, which is empty if there is none."""
     return json.loads(read_text(spark, f"{folder}/{STATUS_FILE}") or "{}")
