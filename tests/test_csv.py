@@ -2,17 +2,21 @@
 
 import csv
 import random
+import re
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
 from tests import shops
 from tests.support import assert_same_rows, expected_rows, rows_of
 from tillstar.plans.load import load_star_from_csv, open_warehouse
-from tillstar.schemas import EXPORT_SCHEMAS
+from tillstar.queries.building import read_csv_files
+from tillstar.schemas import EXPORT_SCHEMAS, TEXT
 from tillstar.sources.csv_exports import check_csv_records
 from tillstar.sources.csv_files import check_csv_files
 from tillstar.sources.csv_tables import read_csv_table, write_csv_table
+from tillstar.sources.exports import read_raw
 
 ITEM_COLUMNS = EXPORT_SCHEMAS["order_items"].names
 
@@ -69,9 +73,9 @@ def test_files_are_numbered_in_order_and_bad_records_do_not_stop_them(spark, tmp
     assert [row.csv_text for row in checked if row.reason] == ["I2,O", "I4,O,P,x,0,0"]
 
 
-def file_outcomes(spark, path, text: str, **options) -> list[str]:
+def file_outcomes(spark, path, text: str) -> list[str]:
     path.write_bytes(f"{','.join(ITEM_COLUMNS)}\n{text}".encode())
-    checked = check_csv_files(spark, {"order_items": str(path)}, **options)
+    checked = check_csv_files(spark, {"order_items": str(path)})
     return [row.reason or row.order_item_id for row in checked.orderBy("row_no").collect()]
 
 
@@ -82,10 +86,47 @@ def test_a_quote_left_open_costs_only_its_own_line(spark, tmp_path):
     assert file_outcomes(spark, tmp_path / "items.csv", text) == wanted
 
 
-def test_a_record_of_too_many_lines_is_quarantined_line_by_line(spark, tmp_path):
-    text = 'I1,"O\nO\nO",P,1,0,0\nI2,"O\nO",P,1,0,0\n'
-    found = file_outcomes(spark, tmp_path / "items.csv", text, max_record_lines=2)
-    assert found == ["malformed"] * 3 + ["I2"]
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path):
+    lines = ['I1,O,P,"1,0,0', "I2,O,P,1,0,0", 'I3,O,P,1",0,0']
+    lines += ['I4,"O,P,1,0,0', 'I5,"O",P,1,0,0', 'I6,O",P,1,0,0']
+    wanted = ["malformed", "I2", "malformed", "malformed", "I5", "malformed"]
+    assert file_outcomes(spark, tmp_path / "items.csv", "\n".join(lines)) == wanted
+
+
+def test_a_record_of_any_number_of_lines_is_one_row(spark, tmp_path):
+    note = "\n".join(["note", *["inner,O,P,1,0,0"] * 20_000, "end"])
+    header = ",".join(ITEM_COLUMNS)
+    (tmp_path / "a.csv").write_text(f'\n{header}\nI1,"{note}",P,1,0,0\nI2,O,P,1,0,0\n')
+    (tmp_path / "b.csv").write_text(f"I3,O,P,1,0,0\n\n{header}\n")
+    checked = check_csv_files(spark, {"order_items": str(tmp_path)}).orderBy("row_no")
+    wanted = [(None, "I1", note), (None, "I2", "O"), (None, "I3", "O")]
+    assert rows_of(checked.select("reason", "order_item_id", "order_id")) == wanted
+
+
+def cut_one_by_one(export: str, text: str):
+    """Cut a file into records by reading it from the top."""
+    field, schema = r'(?:"(?:[^"]++|"")*+"|[^",]*+)', EXPORT_SCHEMAS[export]
+    fields = (field if x.dataType == TEXT else r'(?:"[^"\n]*"|[^",]*)' for x in schema)
+    record = re.compile(",".join(fields))
+    lines = text.removeprefix("\ufeff").split("\n")
+    unpaired = [at for at, line in enumerate(lines) if line.count('"') % 2]
+    closing, at = dict(pairwise(unpaired)), 0
+    while at < len(lines):
+        end = closing.get(at, at)
+        if not record.fullmatch("\n".join(lines[at : end + 1]).removesuffix("\r")):
+            end = at
+        found, at = "\n".join(lines[at : end + 1]).removesuffix("\r"), end + 1
+        if found and found.replace('"', "") != ",".join(schema.names):
+            yield export, found
+
+
+def test_whole_files_are_cut_as_one_reader_would_cut_them(spark, sample_shop):
+    files = read_raw(spark, sample_shop, "export_files").dropDuplicates().dropna()
+    texts = rows_of(files.orderBy("export_name", "row_no").select("export_name", "file_text"))
+    found = read_csv_files(spark, sample_shop).orderBy("row_no").select("export_name", "csv_text")
+    wanted = [record for export, text in texts for record in cut_one_by_one(export, text)]
+    assert rows_of(found) == wanted
+    assert max(text.count("\n") for _, text in wanted) > 20_000
 
 
 def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):

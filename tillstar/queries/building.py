@@ -9,6 +9,7 @@ from tillstar.reports.orders import wide_lines
 from tillstar.rules import AS_OF
 from tillstar.schemas import EXPORT_SCHEMAS, LANDING, ORDER_LINE
 from tillstar.sources.csv_exports import check_csv_records, good_records
+from tillstar.sources.csv_files import check_csv_texts
 from tillstar.sources.exports import read_raw
 from tillstar.warehouse import cleaning, fact, slicing
 
@@ -23,6 +24,11 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_records(check_csv_records(read_raw(spark, data_dir, "export_records")))
 
 
+def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record cut out of the partner's whole CSV files, typed or with the reason it is bad."""
+    return check_csv_texts(read_raw(spark, data_dir, "export_files"))
+
+
 def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct customer rows, each with its first row number and its number of copies."""
     return dedupe.dedupe_exact(read_raw(spark, data_dir, "customers_raw"))

@@ -22,6 +22,8 @@ INSTANT = TimestampNTZType()
 PERCENT = DecimalType(5, 2)
 MONEY = DecimalType(12, 2)
 MONEY_TOTAL = DecimalType(22, 2)
+# Holds the amount of any item that the exports can describe.
+WIDE_MONEY = DecimalType(24, 2)
 
 
 def schema_of(*fields: StructField, **columns: DataType) -> StructType:
@@ -75,10 +77,13 @@ EXPORT_SCHEMAS = {
 # Every landed row also carries its position in the export and the time it arrived (UTC).
 LANDING = schema_of(row_no=LONG, loaded_at=INSTANT)
 
+EXPORT_TABLES = tuple(f"{name}_raw" for name in EXPORT_SCHEMAS)
+
 RAW_SCHEMAS = {
     **{f"{name}_raw": schema_of(*fields, *LANDING) for name, fields in EXPORT_SCHEMAS.items()},
     "order_updates": schema_of(*EXPORT_SCHEMAS["orders"], *LANDING, changed_at=INSTANT),
     "export_records": schema_of(*LANDING, file_name=TEXT, export_name=TEXT, csv_text=TEXT),
+    "export_files": schema_of(*LANDING, file_name=TEXT, export_name=TEXT, file_text=TEXT),
 }
 
 ORDER_LINE = schema_of(
@@ -99,6 +104,9 @@ ORDER_LINE = schema_of(
     shipping_cost=MONEY,
 )
 
+# The stored fact has a folder for each month, named by its first day in this column.
+FACT_PARTITION = "order_month"
+
 # The five tables of the star. The first column of each is its primary key.
 STAR_SCHEMAS = {
     "dim_customers": schema_of(
