@@ -4,6 +4,7 @@ After the first aggregation there is one row per standard channel and day, which
 window here. Weekday and season are shared by the channels; each has its own trend.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,24 +16,26 @@ from tillstar.rules import CHANNELS
 from tillstar.warehouse.slicing import filter_delivered
 from tillstar.warehouse.star import Star
 
-# The trend is a straight line through this many days before the cut-off.
-TREND_DAYS = 182
 
-# With less history than this, a slope is mostly noise and the trend is flat.
-MIN_SLOPE_DAYS = 56
+@dataclass(frozen=True)
+class ForecastSettings:
+    """How much history each part of the model needs. Zeros and infinity turn the guards off."""
 
-# A season is measured only against a year of steady trading, not across a launch or a pause.
-MIN_TRADING_DAYS = 330
+    # The trend is a straight line through this many days before the cut-off.
+    trend_days: int = 182
+    # With less history than this, a slope is mostly noise and the trend is flat.
+    min_slope_days: int = 56
+    # A season is measured only against a year of steady trading, not across a launch or a pause.
+    min_trading_days: int = 330
+    # In training, no day counts for more than this multiple of the upper quartile around it.
+    freak_multiple: float = 1.5
 
-# In training, no day counts for more than this multiple of the upper quartile of its neighbours.
-FREAK_MULTIPLE = 1.5
 
-
-def _tamed(sales: Column) -> Column:
+def _tamed(sales: Column, multiple: float) -> Column:
     """Limit a freak day, such as that of one giant order, to a multiple of a good day near it."""
     around = Window.partitionBy("channel").orderBy("day_no").rowsBetween(-14, 14)
     good_day = F.percentile(F.nullif(sales, F.lit(0.0)), 0.75).over(around)
-    return F.when(sales > FREAK_MULTIPLE * good_day, FREAK_MULTIPLE * good_day).otherwise(sales)
+    return F.when(sales > multiple * good_day, multiple * good_day).otherwise(sales)
 
 
 def _daily_sales(star: Star, first_forecast: date, last_forecast: date) -> DataFrame:
@@ -67,7 +70,12 @@ def _factor(level: str, period: Column) -> Column:
     return F.coalesce(F.try_divide(compared, F.sum(level).over(alike)), F.lit(1.0))
 
 
-def daily_revenue_forecast(star: Star, cut_off: date, horizon_days: int = 28) -> DataFrame:
+def daily_revenue_forecast(
+    star: Star,
+    cut_off: date,
+    horizon_days: int = 28,
+    settings: ForecastSettings = ForecastSettings(),
+) -> DataFrame:
     """The `forecast` and the `actual` sales of each standard channel for the days after `cut_off`.
 
     Only orders up to the cut-off shape the forecast. A channel without any gets 0.
@@ -79,16 +87,17 @@ def daily_revenue_forecast(star: Star, cut_off: date, horizon_days: int = 28) ->
         F.regr_intercept("adjusted", ahead).over(channel)
         + F.regr_slope("adjusted", ahead).over(channel) * ahead
     )
-    has_slope = F.count("adjusted").over(channel) >= MIN_SLOPE_DAYS
+    has_slope = F.count("adjusted").over(channel) >= settings.min_slope_days
     trend = F.when(has_slope, sloped).otherwise(F.avg("adjusted").over(channel))
+    past = F.when(ahead <= 0, F.col("actual").cast("double"))
+    is_recent = ahead > -settings.trend_days
     return (
         _daily_sales(star, first, last)
-        .withColumn("known", _tamed(F.when(ahead <= 0, F.col("actual").cast("double"))))
-        .withColumns(
-            {"week": _surrounding_mean(3), "year": _surrounding_mean(182, MIN_TRADING_DAYS)}
-        )
+        .withColumn("known", _tamed(past, settings.freak_multiple))
+        .withColumn("week", _surrounding_mean(3))
+        .withColumn("year", _surrounding_mean(182, settings.min_trading_days))
         .withColumn("pattern", _factor("week", F.weekday("day")) * _factor("year", F.month("day")))
-        .withColumn("adjusted", F.when(ahead > -TREND_DAYS, F.try_divide("known", "pattern")))
+        .withColumn("adjusted", F.when(is_recent, F.try_divide("known", "pattern")))
         .withColumn("forecast", F.greatest(trend * F.col("pattern"), F.lit(0.0)))
         .where(ahead > 0)
         .select("channel", "day", "forecast", "actual")
