@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.chance import uniform
 from tillstar.operators.expand import repeat_rows
+from tillstar.operators.joins import lookup
+from tillstar.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -72,19 +74,27 @@ def inject_defects(rows: DataFrame, key: str, defects: Sequence[Defect], seed: i
     return rows
 
 
-def inject_duplicates(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+def inject_duplicates(
+    rows: DataFrame, fraction: float, seed: int, identity: Sequence[str] | None = None
+) -> DataFrame:
     """Give each row the chance `fraction` of one exact copy, told apart by `is_copy`.
 
     Rows that are already equal would all hash alike and be copied all or none. They share one
     draw instead, which takes their expected number of copies up or down to a whole one.
+    `identity` names columns that agree only in equal rows. Just those are shuffled to count them.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie between 0 and 1")
-    n_copies = F.floor(F.col("_alike") * fraction + uniform(seed, "copy", *rows.columns))
+    identity = list(identity or rows.columns)
+    alike = F.coalesce("_alike", F.lit(1))
+    n_copies = F.floor(alike * fraction + uniform(seed, "copy", *identity))
+    counts = rows.groupBy(*identity).agg(F.count("*").alias("_alike"))
+    repeated = materialize(counts.where((alike > 1) & (n_copies > 0)), "repeated-rows")
     picked = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_alike"))
+        lookup(rows, repeated, identity, "left")
         .select(*rows.columns, n_copies.alias("_copies"))
+        .where("_copies > 0")
+        .distinct()
     )
     copies = repeat_rows(picked, "_copies").select(*rows.columns, F.lit(True).alias("is_copy"))
     return rows.withColumn("is_copy", F.lit(False)).unionByName(copies)

@@ -62,7 +62,7 @@ def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order items with exact copies of 0.4% of them appended."""
     items = read_raw(spark, data_dir, "order_items_raw").drop("loaded_at")
-    return rehearsal.inject_duplicates(items, fraction=0.004, seed=SEED)
+    return rehearsal.inject_duplicates(items, fraction=0.004, seed=SEED, identity=["row_no"])
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
