@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample exports at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,3 +83,17 @@ def many_partitions(settings):
             "spark.sql.shuffle.partitions": "7",
         }
     )
+
+
+@pytest.fixture
+def nothing_is_small(settings):
+    """Plan as if no table fitted a broadcast and a few kilobytes made a partition large."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )

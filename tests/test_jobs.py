@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests import shops
@@ -14,10 +15,11 @@ from tests.stops import Stop, stop_once
 from tests.support import EXPECTED_SQL, assert_same_rows, expected_rows, rows_of, star_rows
 from tillstar import cli
 from tillstar.plans.bi_export import read_bi_table
-from tillstar.plans.dashboard import PLACEHOLDER, dashboard_page, dashboard_payload
+from tillstar.plans.dashboard import PLACEHOLDER, dashboard_page
 from tillstar.plans.load import load_star_schema, open_warehouse
 from tillstar.plans.refresh import (
     TotalsDisagreeError,
+    monthly_revenue_of_outputs,
     reconcile_outputs,
     refresh_all_outputs,
     require_agreement,
@@ -35,7 +37,6 @@ from tillstar.sources.exports import read_exports
 from tillstar.sources.files import IncompleteOutputError, require_complete, write_text
 from tillstar.streaming.monitor import QualityCounters
 from tillstar.warehouse import storage
-from tillstar.warehouse.incremental import IncrementalFact
 from tillstar.warehouse.slicing import known_customers, slice_star
 
 
@@ -210,12 +211,28 @@ def test_the_dashboard_file_is_one_document_with_every_figure(odd_shop, output):
     assert_same_rows(scalars(document), expected_rows(odd_shop, "dashboard_payload"))
 
 
-def test_an_overlong_section_fails_and_keeps_the_earlier_document(spark, output, monkeypatch):
-    earlier = Path(output, "dashboard/dashboard.json").read_bytes()
-    monkeypatch.setattr("tillstar.plans.dashboard.MAX_SECTION_ROWS", 10)
-    with pytest.raises(ValueError, match="too long"):
-        dashboard_payload(spark, output)
-    assert Path(output, "dashboard/dashboard.json").read_bytes() == earlier
+def test_a_vast_revenue_keeps_its_cents_in_every_output(spark, tmp_path):
+    tables = shops.worked_tables()
+    items = [(f"I{n}", "O1", "P1", 1, 0.0, 5e9) for n in range(20_000)]
+    items.append(("cent", "O1", "P1", 1, 0.0, 0.01))
+    tables["order_items_raw"] = shops.raw_rows("order_items", items)
+    shop = shops.write_shop(tmp_path / "shop", tables)
+    totals = refresh_all_outputs(read_exports(spark, shop), str(tmp_path / "out"))
+    assert_same_rows(totals.select("revenue"), [(Decimal("100000000000000.01"),)] * 4)
+
+
+def test_all_five_tables_are_written_as_csv(spark, worked_shop, tmp_path):
+    jobs.write_csv(spark, worked_shop, str(tmp_path))
+    assert {folder.name for folder in (tmp_path / "clean_csv").iterdir()} == set(STAR_SCHEMAS)
+
+
+def test_a_sql_result_is_stored_whole_and_outlives_a_failing_query(spark, odd_shop, output):
+    statement = "SELECT fact_id, full_name FROM fact_sales JOIN dim_customers USING (customer_id)"
+    cli.main(["sql", statement, "--output", output])
+    with pytest.raises(ArithmeticException):
+        cli.main(["sql", "SELECT 1 / (fact_id - 5) FROM fact_sales", "--output", output])
+    stored = spark.read.parquet(f"{output}/sql_results/result")
+    assert_same_rows(stored, star_rows(odd_shop, statement))
 
 
 def test_an_empty_dashboard_keeps_its_shape(spark, empty_shop, tmp_path):
@@ -265,19 +282,19 @@ def test_the_command_line_carries_the_as_of_date_from_stage_to_stage(
 
 def test_each_stage_runs_alone_from_the_command_line(spark, odd_shop, tmp_path, capsys):
     folders = ["--input", odd_shop, "--output", str(tmp_path)]
-    for command in (["load", "--format", "csv-records"], ["merge"], ["correct"]):
-        cli.main([*command, *folders])
+    cli.main(["load", "--format", "csv-records", *folders])
     loaded = open_warehouse(spark, str(tmp_path)).fact_sales
     assert_same_rows(loaded, expected_rows(odd_shop, "load_star_from_csv"))
-    merged = IncrementalFact(spark, f"{tmp_path}/incremental").read()
-    assert_same_rows(merged, expected_rows(odd_shop, "merge_order_updates"))
+    for command in ("load", "correct", "merge"):
+        cli.main([command, *folders])
 
     cli.main(["stream", "quality_counters", *folders])
     counters = QualityCounters(spark, odd_shop, f"{tmp_path}/streams/quality_counters").read()
     assert_same_rows(counters, expected_rows(odd_shop, "stream_quality_counters"))
 
-    for stage in ("eda", "reports"):
+    for stage in ("eda", "reports", "outputs"):
         cli.main([stage, "--output", str(tmp_path)])
-        require_complete(spark, f"{tmp_path}/{stage}")
+    shown = monthly_revenue_of_outputs(spark, str(tmp_path))
+    assert_same_rows(shown, expected_rows(odd_shop, "update_warehouse"))
     cli.main(["check", "--output", str(tmp_path)])
     assert "foreign_key" in capsys.readouterr().out

@@ -22,20 +22,6 @@ from tillstar.warehouse.star import ExportStar
 from tillstar.warehouse.storage import write_star
 
 
-@pytest.fixture
-def nothing_is_small(settings):
-    """Plan as if no table fitted a broadcast and a few kilobytes made a partition large."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        }
-    )
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_although_the_dimension_was_just_deduplicated(
     spark, nothing_is_small, how
@@ -118,6 +104,28 @@ def test_a_scan_prunes_months_and_pushes_its_filter_down(spark, worked_shop, tmp
     assert "EqualTo(customer_id,C2)" in plan
 
 
+def test_the_stored_star_is_read_by_column_and_by_month(spark, worked_shop, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    star = write_star(open_star(spark, worked_shop), str(tmp_path))
+    (read,) = re.findall(r"ReadSchema: struct(<.*>)", executed_plan(monthly_revenue(star)))
+    wanted = ["order_id", "order_date", "order_status", "sales_amount", "profit_amount"]
+    assert re.findall(r"(\w+):", read) == wanted
+    star.register_views()
+    plan = executed_plan(spark.sql("SELECT * FROM fact_sales WHERE order_month = '2024-03-01'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*order_month#\d+ = 2024-03-01", plan)
+
+
+def test_the_kpi_cards_shuffle_only_sums_by_customer(spark, sample_shop, nothing_is_small):
+    plan = executed_plan(QUERIES["channel_kpis"](spark, sample_shop))
+    assert re.search(r"LeftSemi.*Aggregate\(keys=\[slice#\d+, customer_id", plan, re.DOTALL)
+
+
+def test_only_row_numbers_are_shuffled_to_count_equal_rows(spark, sample_shop):
+    plan = executed_plan(QUERIES["inject_duplicates"](spark, sample_shop))
+    below_the_shuffle = plan[plan.rindex("Exchange hashpartitioning(order_item_id") :]
+    assert "Filter" in below_the_shuffle and "partial_count" not in below_the_shuffle
+
+
 @pytest.mark.parametrize("name", ["build_fact_sales", "customer_revenue_concentration"])
 def test_numbers_and_ranks_come_out_the_same_after_every_shuffle_file_is_lost(
     spark, odd_shop, many_partitions, name

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests import shops
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of
 from tillstar.queries.catalog import QUERIES
 from tillstar.queries.inputs import open_star
 from tillstar.reports import customers, rfm, trends
@@ -115,3 +115,14 @@ def test_half_a_cent_goes_away_from_zero(spark, tmp_path):
     )
     amounts = QUERIES["line_amounts"](spark, shops.write_shop(tmp_path, tables))
     assert_same_rows(amounts.select("sales_amount"), [(Decimal("1.01"),), (Decimal("-1.01"),)])
+
+
+@pytest.mark.parametrize(
+    "name", ["build_fact_sales", "monthly_revenue", "top_products", "incremental_fact_load"]
+)
+def test_an_oversize_orphan_item_changes_nothing(spark, worked_shop, tmp_path, name):
+    tables = shops.worked_tables()
+    orphans = [("big", "O9", "P1", 2, 0.0, 9999999999.99), ("huge", "O1", "P9", 10**9, 0.0, 1e9)]
+    tables["order_items_raw"] += shops.raw_rows("order_items", orphans, 50)
+    found = QUERIES[name](spark, shops.write_shop(tmp_path, tables))
+    assert_same_rows(found, expected_rows(worked_shop, name))

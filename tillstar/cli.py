@@ -10,28 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans import bi_export, dashboard, eda, incremental, layout, load, refresh
 from tillstar.plans.standard_reports import run_sql_reports
+from tillstar.plans.user_sql import run_user_sql
 from tillstar.quality.constraints import check_constraints
 from tillstar.queries.catalog import QUERIES
 from tillstar.queries.streams import STREAM_JOBS
-from tillstar.reports.catalog import REPORTS
+from tillstar.reports.catalog import REPORTS, run_report
 from tillstar.rules import AS_OF, COMPANY
 from tillstar.schemas import EXPORT_SCHEMAS
 from tillstar.session import build_session
 from tillstar.sources.csv_exports import check_csv_records
-from tillstar.sources.csv_files import check_csv_files
+from tillstar.sources.csv_files import check_csv_files, check_csv_texts
 from tillstar.sources.exports import Exports, read_exports, read_raw
 from tillstar.sources.parquet_tables import replace_table
-from tillstar.warehouse.slicing import slice_star
 
 Options = argparse.Namespace
 
-SHOWN_ROWS = 60
+# Commands store their whole results. This many rows are also printed.
+PREVIEW_ROWS = 60
+
+_SLICERS = ("dates", "regions", "channels", "categories", "brands")
 
 _ARGUMENTS = {
     "--input": {"required": True, "help": "folder of the raw exports"},
     "--output": {"required": True, "help": "folder of the warehouse and everything made from it"},
     "--as-of": {"type": date.fromisoformat, "default": AS_OF, "help": "anchor of age and recency"},
-    "--format": {"choices": ["parquet", "csv", "csv-records"], "default": "parquet"},
+    "--format": {"choices": ["parquet", "csv", "csv-records", "csv-texts"], "default": "parquet"},
     "--company": {"default": COMPANY, "help": "name shown on the dashboard"},
     "--template": {"help": "HTML page to embed the dashboard's document in"},
     "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "Spark setting; repeatable"},
@@ -39,6 +42,9 @@ _ARGUMENTS = {
     "--dates": {"type": date.fromisoformat, "nargs": 2, "help": "first and last order date"},
     "--regions": {"nargs": "+", "help": "only the customers of these regions"},
     "--channels": {"nargs": "+", "help": "only these sales channels"},
+    "--categories": {"nargs": "+", "help": "only the products of these categories"},
+    "--brands": {"nargs": "+", "help": "only the products of these brands"},
+    "--result": {"help": "folder for the result; by default under the output folder"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of %(choices)s"},
     "statement": {"help": "Spark SQL over the five tables"},
     "job": {"choices": STREAM_JOBS},
@@ -52,6 +58,8 @@ def _exports(spark: SparkSession, options: Options) -> Exports:
     if options.format == "csv":
         paths = {export: f"{options.input}/{export}_raw.csv" for export in EXPORT_SCHEMAS}
         checked = check_csv_files(spark, paths)
+    elif options.format == "csv-texts":
+        checked = check_csv_texts(read_raw(spark, options.input, "export_files"))
     else:
         checked = check_csv_records(read_raw(spark, options.input, "export_records"))
     return load.admit_csv_records(checked, options.output)
@@ -75,9 +83,9 @@ def _reports(spark: SparkSession, options: Options) -> DataFrame:
 def _report(spark: SparkSession, options: Options) -> DataFrame:
     """Run any one report on the warehouse or a slice of it, and store its result."""
     star = load.open_warehouse(spark, options.output)
-    selection = slice_star(star, options.dates, options.regions, options.channels)
+    slicers = {name: getattr(options, name) for name in _SLICERS}
     path = f"{options.output}/{layout.SLICED_REPORTS}/{options.report}"
-    return replace_table(REPORTS[options.report](selection), path)
+    return replace_table(run_report(options.report, star, **slicers), path)
 
 
 def _eda(spark: SparkSession, options: Options) -> DataFrame:
@@ -105,14 +113,19 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     return refresh.refresh_all_outputs(exports, options.output, options.as_of, options.company)
 
 
+def _outputs(spark: SparkSession, options: Options) -> DataFrame:
+    """Run eda, bi-export and dashboard on the warehouse as it stands, and reconcile them."""
+    return refresh.refresh_outputs(spark, options.output, options.company)
+
+
 def _merge(spark: SparkSession, options: Options) -> None:
-    """Merge newly landed export rows into the incremental fact."""
-    incremental.incremental_fact_load(read_exports(spark, options.input), options.output)
+    """Merge newly landed export files into the warehouse."""
+    incremental.incremental_fact_load(spark, options.input, options.output)
 
 
 def _correct(spark: SparkSession, options: Options) -> None:
-    """Merge newly landed header corrections into the incremental fact."""
-    incremental.merge_order_updates(read_raw(spark, options.input, "order_updates"), options.output)
+    """Merge newly landed header corrections into the warehouse."""
+    incremental.merge_order_updates(spark, options.input, options.output)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -122,9 +135,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a SQL statement on the warehouse."""
-    load.open_warehouse(spark, options.output).register_views()
-    return spark.sql(options.statement)
+    """Run a SQL query on the warehouse, and store its whole result."""
+    folder = options.result or f"{options.output}/{layout.SQL_RESULTS}"
+    return run_user_sql(spark, f"{options.output}/{layout.WAREHOUSE}", options.statement, folder)
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
@@ -139,15 +152,16 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None],
     "load": (_load, ["--input", "--output", "--as-of", "--format"]),
     "check": (_check, ["--output"]),
     "reports": (_reports, ["--output"]),
-    "report": (_report, ["report", "--output", "--dates", "--regions", "--channels"]),
+    "report": (_report, ["report", "--output", *(f"--{name}" for name in _SLICERS)]),
     "eda": (_eda, ["--output"]),
     "bi-export": (_bi_export, ["--output"]),
     "dashboard": (_dashboard, ["--output", "--company", "--template"]),
     "refresh": (_refresh, ["--input", "--output", "--as-of", "--format", "--company"]),
+    "outputs": (_outputs, ["--output", "--company"]),
     "merge": (_merge, ["--input", "--output"]),
     "correct": (_correct, ["--input", "--output"]),
     "stream": (_stream, ["job", "--input", "--output", "--every"]),
-    "sql": (_sql, ["statement", "--output"]),
+    "sql": (_sql, ["statement", "--output", "--result"]),
     "query": (_query, ["name", "--input", "--output"]),
 }
 
@@ -176,4 +190,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = dict(setting.split("=", 1) for setting in options.conf or ())
     result = run(build_session(settings=settings), options)
     if result is not None:
-        result.show(SHOWN_ROWS, truncate=50)
+        result.show(PREVIEW_ROWS, truncate=50)

@@ -18,7 +18,7 @@ def _buyer_snapshots(star: Star, snapshots: list[date], horizon_days: int) -> Da
     age = F.datediff("snapshot", "order_date")
     past_age = F.when(age >= 0, age)
     return (
-        filter_delivered(star.orders)
+        filter_delivered(star.orders_with("customer_id"))
         .withColumn("snapshot", F.explode(F.lit(snapshots)))
         .groupBy("snapshot", "customer_id")
         .agg(

@@ -1,28 +1,25 @@
 """Every figure that the dashboard shows, as one JSON document.
 
-Spark computes each section. What is collected is only what a browser will load: rows per month,
-category, region and channel, and lists of a fixed length. None of it grows with orders or buyers.
+Spark computes each section as one nested row, puts the rows together and writes the JSON. Nothing
+is collected, and amounts keep every digit.
 """
 
-import json
+from collections.abc import Sequence
 from functools import partial, reduce
-from operator import or_
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import layout
 from tillstar.plans.load import open_warehouse
 from tillstar.reports import channels, cohorts, kpis, orders, rfm
 from tillstar.rules import COMPANY, CURRENCY
+from tillstar.scratch import materialize, release, scratch_folder
 from tillstar.session import run_together
-from tillstar.sources.files import IncompleteOutputError, read_text, write_text
+from tillstar.sources.files import IncompleteOutputError, join_parts, read_text, write_text
 from tillstar.warehouse.slicing import known_customers
 from tillstar.warehouse.star import Star
 
-Json = dict[str, Any]
-
 # The sections that the whole shop and each channel have, and the column that orders each.
 _SLICE_SECTIONS = {
     "kpis": (channels.channel_kpis, "slice"),
@@ -35,10 +32,6 @@ _SLICE_SECTIONS = {
 # Columns that place a record in the document, or identify a person or line, and are not shown.
 _HIDDEN = ("slice", "position", "customer_id", "order_item_id")
 
-# Free text in a category, region or channel column could make a section of any length. The job
-# then fails, and keeps the earlier document, rather than run out of memory or show only a part.
-MAX_SECTION_ROWS = 1_000_000
-
 # The longest path is channels / slice / section / position / column.
 _DEPTH = 5
 
@@ -46,81 +39,104 @@ _DEPTH = 5
 PLACEHOLDER = "/*{{DASHBOARD_DATA}}*/"
 
 
-def _rows(report: DataFrame, *order_by: str) -> list[Json]:
-    rows = report.orderBy(*order_by).take(MAX_SECTION_ROWS + 1)
-    if len(rows) > MAX_SECTION_ROWS:
-        raise ValueError(f"the section with {report.columns} is too long for a dashboard")
-    return [row.asDict() for row in rows]
+def _in_order(value: Column, *order_by: str) -> Column:
+    """Aggregate values into a list in the order of some columns."""
+    return F.sort_array(F.collect_list(F.struct(*order_by, value.alias("entry"))))["entry"]
+
 
+def _records(report: DataFrame, *order_by: str) -> Column:
+    return _in_order(F.struct(*(x for x in report.columns if x not in _HIDDEN)), *order_by)
 
-def _shown(rows: list[Json]) -> list[Json]:
-    return [{name: value for name, value in row.items() if name not in _HIDDEN} for row in rows]
 
+def _listed(name: str, report: DataFrame, *order_by: str) -> DataFrame:
+    return report.agg(_records(report, *order_by).alias(name))
 
-def _channel_sections(star: Star) -> Json:
-    def compute(section: str) -> list[Json]:
-        report, order_by = _SLICE_SECTIONS[section]
-        return _rows(report(star), order_by)
 
-    results = run_together(star.spark, (partial(compute, name) for name in _SLICE_SECTIONS))
-    slices: Json = {label: {} for label in channels.SLICES}
-    for section, rows in zip(_SLICE_SECTIONS, results):
-        for label, sections in slices.items():
-            records = _shown([row for row in rows if row["slice"] == label])
-            sections[section] = records[0] if section == "kpis" else records
-    return {"channels": slices}
+def _side_by_side(parts: Sequence[DataFrame], *key: str) -> DataFrame:
+    """Put the columns of tables that have one row per key into one row."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    values = (F.first(x, ignorenulls=True).alias(x) for x in rows.columns if x not in key)
+    return rows.groupBy(*key).agg(*values)
 
 
-def _channel_mix(star: Star) -> Json:
-    return {"channel_mix": _shown(_rows(channels.channel_mix(star), "position"))}
+def _channel_sections(star: Star) -> DataFrame:
+    def compute(section: str) -> DataFrame:
+        build, order_by = _SLICE_SECTIONS[section]
+        report = build(star)
+        lists = report.groupBy("slice").agg(_records(report, order_by).alias(section))
+        return materialize(lists, "section")
 
+    parts = run_together(star.spark, (partial(compute, name) for name in _SLICE_SECTIONS))
+    sections = (
+        (F.col(name)[0] if name == "kpis" else F.coalesce(name, F.array())).alias(name)
+        for name in _SLICE_SECTIONS
+    )
+    slices = _side_by_side(parts, "slice").select("slice", F.struct(*sections).alias("sections"))
+    by_label = (
+        F.first(F.when(F.col("slice") == label, F.col("sections")), ignorenulls=True).alias(label)
+        for label in channels.SLICES
+    )
+    return slices.agg(F.struct(*by_label).alias("channels"))
 
-def _rfm_sections(star: Star) -> Json:
+
+def _channel_mix(star: Star) -> DataFrame:
+    return _listed("channel_mix", channels.channel_mix(star), "position")
+
+
+def _rfm_sections(star: Star) -> DataFrame:
     scored = rfm.rfm_segments_quantile(star)
-    steps = [
-        lambda: _rows(rfm.rfm_segment_summary(scored), "segment"),
-        lambda: _shown(_rows(rfm.rfm_stratified_sample(scored), "segment", "position")),
-    ]
-    return dict(zip(("rfm_segments", "rfm_scatter"), run_together(star.spark, steps)))
-
-
-def _cohort_retention(star: Star) -> Json:
-    cells = _rows(cohorts.cohort_retention_matrix(star), "cohort_month", "month_index")
-    sizes = {cell["cohort_month"]: cell["cohort_size"] for cell in cells}
-    grid = {
-        "cohorts": list(sizes),
-        "months": sorted({cell["month_index"] for cell in cells}),
-        "matrix": [
-            [cell["retention_pct"] for cell in cells if cell["cohort_month"] == cohort]
-            for cohort in sizes
-        ],
-        "cohort_sizes": list(sizes.values()),
-    }
-    return {"cohort_retention": grid}
-
-
-def _recent_orders(star: Star) -> Json:
-    return {"recent_orders": _shown(_rows(orders.recent_order_feed(star), "position"))}
-
-
-def _meta(star: Star, company: str) -> Json:
-    meta = {
-        "company": company,
-        "currency": CURRENCY,
-        "date_range": kpis.dataset_date_range(star).first()["date_range"],
-        "generated_for": "Sales dashboard",
-    }
-    return {"meta": meta}
+    segments = _listed("rfm_segments", rfm.rfm_segment_summary(scored), "segment")
+    scatter = _listed("rfm_scatter", rfm.rfm_stratified_sample(scored), "segment", "position")
+    return _side_by_side([segments, scatter])
+
+
+def _cohort_retention(star: Star) -> DataFrame:
+    grid = F.struct(
+        _in_order(F.col("cohort_month"), "cohort_month").alias("cohorts"),
+        F.coalesce(F.first("months"), F.array()).alias("months"),
+        _in_order(F.col("shares"), "cohort_month").alias("matrix"),
+        _in_order(F.col("cohort_size"), "cohort_month").alias("cohort_sizes"),
+    )
+    return (
+        cohorts.cohort_retention_matrix(star)
+        .groupBy("cohort_month", "cohort_size")
+        .agg(
+            _in_order(F.col("month_index"), "month_index").alias("months"),
+            _in_order(F.col("retention_pct"), "month_index").alias("shares"),
+        )
+        .agg(grid.alias("cohort_retention"))
+    )
+
+
+def _recent_orders(star: Star) -> DataFrame:
+    return _listed("recent_orders", orders.recent_order_feed(star), "position")
+
+
+def _meta(star: Star, company: str) -> DataFrame:
+    meta = F.struct(
+        F.lit(company).alias("company"),
+        F.lit(CURRENCY).alias("currency"),
+        "date_range",
+        F.lit("Sales dashboard").alias("generated_for"),
+    )
+    return kpis.dataset_date_range(star).select(meta.alias("meta"))
 
 
 def write_dashboard(star: Star, output: str, company: str = COMPANY) -> None:
     """Replace the document with the figures of a star's registered customers."""
-    star = known_customers(star).with_stored_orders()
-    parts = (_channel_sections, _channel_mix, _rfm_sections, _cohort_retention, _recent_orders)
-    steps = [*(partial(build, star) for build in parts), partial(_meta, star, company)]
-    document = reduce(or_, run_together(star.spark, steps))
-    text = json.dumps(document, default=float, ensure_ascii=False, allow_nan=False)
-    write_text(star.spark, f"{output}/{layout.DASHBOARD_FILE}", text)
+    spark, star = star.spark, known_customers(star).with_stored_orders()
+
+    def compute(build) -> DataFrame:
+        return materialize(build(star), "section")
+
+    builders = [_channel_sections, _channel_mix, _rfm_sections, _cohort_retention, _recent_orders]
+    builders.append(partial(_meta, company=company))
+    parts = run_together(spark, (partial(compute, build) for build in builders))
+    document = _side_by_side(parts).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    draft = f"{scratch_folder(spark, 'dashboard')}/document"
+    document.write.text(draft)
+    join_parts(spark, draft, f"{output}/{layout.DASHBOARD_FILE}")
+    release(*parts)
 
 
 def dashboard_payload(spark: SparkSession, output: str, company: str = COMPANY) -> DataFrame:

@@ -11,7 +11,7 @@ BI_EXPORT = "bi_export"
 DASHBOARD_FILE = "dashboard/dashboard.json"
 DASHBOARD_PAGE = "dashboard/dashboard.html"
 RECONCILIATION = "reconciliation"
-INCREMENTAL = "incremental"
+SQL_RESULTS = "sql_results"
 SKETCHES = "sketches"
 STREAMS = "streams"
 MODELS = "models"

@@ -22,7 +22,7 @@ from tillstar.warehouse.storage import StoredStar, model_manifest, write_star
 
 
 def open_warehouse(spark: SparkSession, output: str) -> StoredStar:
-    """Open the star that a load left in the output folder."""
+    """Open the star in the output folder, with all that has been merged into it."""
     return StoredStar(spark, f"{output}/{layout.WAREHOUSE}")
 
 
@@ -44,12 +44,13 @@ def _write_quality_report(exports: Exports, star: StoredStar, folder: str) -> Da
 def load_star_schema(exports: Exports, output: str, as_of: date = AS_OF) -> DataFrame:
     """Rebuild the warehouse in `output`, and return the row counts and totals of its tables.
 
-    The CSV copies and the row counts are made from the stored tables, not from the exports.
+    The CSV copies and the row counts are made from the stored tables, not from the exports. What
+    was merged before is replaced too, so corrections are merged again after a load.
     """
     spark = exports.spark
     copies, quality = f"{output}/{layout.CSV_COPIES}", f"{output}/{layout.QUALITY}"
     with publishing(spark, copies), publishing(spark, quality):
-        star = write_star(ExportStar(exports, as_of), f"{output}/{layout.WAREHOUSE}")
+        star = write_star(ExportStar(exports, as_of), f"{output}/{layout.WAREHOUSE}", exports)
         steps = [
             partial(_write_quality_report, exports, star, quality),
             partial(write_csv, spark, star.tables(), copies),

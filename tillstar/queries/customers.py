@@ -83,6 +83,11 @@ def rfm_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_over_time(open_star(spark, data_dir))
 
 
+def rfm_over_time_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's cumulative recency, frequency and spend at every month end."""
+    return rfm.rfm_over_time_monthly(open_star(spark, data_dir))
+
+
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers moved between segments over the last year."""
     return rfm.rfm_segment_migration(open_star(spark, data_dir))

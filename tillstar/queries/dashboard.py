@@ -8,7 +8,8 @@ from tillstar.reports import channels, cohorts, customers, orders, rfm
 
 def channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cards of the whole shop and of each channel."""
-    return channels.channel_kpis(open_dashboard_star(spark, data_dir))
+    star = open_star(spark, data_dir)
+    return channels.channel_kpis(star, among=star.customer_ids)
 
 
 def channel_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

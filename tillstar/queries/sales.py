@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.queries.inputs import open_star
-from tillstar.reports import baskets, channels, kpis, orders, products, trends
+from tillstar.reports import baskets, channels, cohorts, kpis, orders, prices, products, trends
 from tillstar.sources.exports import read_raw
 from tillstar.warehouse import slicing
 
@@ -87,6 +87,16 @@ def slice_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_summary(selection)
 
 
+def product_slice_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve months of KPIs for four brands in three categories."""
+    selection = slicing.slice_star(
+        open_star(spark, data_dir),
+        categories=["Computing", "Sound & Vision", "Wardrobe"],
+        brands=["Yaebre Works", "Draedrorix", "Tujerix", "Bebrerix"],
+    )
+    return cohorts.monthly_kpis(selection, (date(2025, 6, 1), date(2026, 5, 31)))
+
+
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, orders and buyers for every setting of year, region and channel."""
     return channels.slicer_cube(open_star(spark, data_dir))
@@ -137,6 +147,12 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_scorecard(open_star(spark, data_dir))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price period of every product, with its sales at the cost then in force."""
+    star = open_star(spark, data_dir)
+    return prices.product_price_history(star, star.exports.products)
+
+
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with shipping counted once."""
     return orders.order_totals(open_star(spark, data_dir))

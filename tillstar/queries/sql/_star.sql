@@ -122,16 +122,16 @@ priced_items AS (
         unit_price_at_sale AS unit_price,
         coalesce(i.discount_pct, 0)::DECIMAL(5, 2) AS discount_pct,
         round(abs(i.quantity)::DECIMAL(19, 0) * unit_price_at_sale
-            * (100 - coalesce(i.discount_pct, 0)) * 0.01, 2)::DECIMAL(12, 2) AS sales_amount,
-        (abs(i.quantity) * cost_price)::DECIMAL(12, 2) AS cost_amount,
-        (sales_amount - cost_amount)::DECIMAL(12, 2) AS profit_amount
+            * (100 - coalesce(i.discount_pct, 0)) * 0.01, 2)::DECIMAL(24, 2) AS sales_amount,
+        (abs(i.quantity) * cost_price)::DECIMAL(24, 2) AS cost_amount,
+        (sales_amount - cost_amount)::DECIMAL(24, 2) AS profit_amount
     FROM kept_items i JOIN kept_products USING (product_id)
 ),
 fact_sales AS (
     SELECT
         row_number() OVER (ORDER BY row_no) AS fact_id, order_item_id, order_id, customer_id,
         product_id, order_date, channel, payment_method, order_status, quantity, unit_price,
-        discount_pct, sales_amount, cost_amount, profit_amount, shipping_cost
+        discount_pct, COLUMNS('_amount$')::DECIMAL(12, 2), shipping_cost
     FROM priced_items JOIN headers USING (order_id)
     WHERE order_date IS NOT NULL
 ),

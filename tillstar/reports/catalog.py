@@ -1,8 +1,9 @@
 """The reports that need nothing but a star, by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.reports import (
     baskets,
@@ -16,7 +17,9 @@ from tillstar.reports import (
     rfm,
     trends,
 )
+from tillstar.warehouse.slicing import slice_star
 from tillstar.warehouse.star import Star
+from tillstar.warehouse.storage import DateRange
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     report.__name__: report
@@ -62,6 +65,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         rfm.rfm_segments_quantile,
         rfm.enrich_customers_rfm,
         rfm.rfm_over_time,
+        rfm.rfm_over_time_monthly,
         rfm.rfm_segment_migration,
         cohorts.cohort_activity,
         cohorts.cohort_retention_pct,
@@ -74,3 +78,39 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         estimates.approx_rfm_scores,
     )
 }
+
+_MONTH = ("date(month)", "month")
+_ACTIVE_MONTH = ("add_months(date(cohort_month), month_index)", "month")
+
+# The reports whose rows depend on earlier orders: the day that a row is for, or the first day of
+# its month or year.
+_NEED_HISTORY = {
+    "monthly_revenue_vs_last_year": _MONTH,
+    "revenue_period_shift": _MONTH,
+    "revenue_ytd": _MONTH,
+    "new_vs_returning": _MONTH,
+    "category_revenue_race": _MONTH,
+    "cohort_activity": _ACTIVE_MONTH,
+    "cohort_retention_pct": _ACTIVE_MONTH,
+    "cohort_retention_matrix": _ACTIVE_MONTH,
+    "cohort_lifetime_value": _ACTIVE_MONTH,
+    "signup_cohort_retention": ("date(signup_month)", "month"),
+    "yoy_revenue_growth": ("date(yr)", "year"),
+    "rolling_active_buyers": ("day", None),
+    "rfm_over_time": ("period_end", None),
+    "rfm_over_time_monthly": ("period_end", None),
+}
+
+
+def run_report(
+    name: str, star: Star, dates: DateRange | None = None, **slicers: Sequence[str] | None
+) -> DataFrame:
+    """Run a report under the slicers of `slice_star`.
+
+    A report that needs history sees all dates, and keeps the rows whose period meets `dates`.
+    """
+    if dates is None or name not in _NEED_HISTORY:
+        return REPORTS[name](slice_star(star, dates, **slicers))
+    (first, last), (period, unit) = map(F.lit, dates), _NEED_HISTORY[name]
+    in_range = F.expr(period).between(F.trunc(first, unit) if unit else first, last)
+    return REPORTS[name](slice_star(star, **slicers)).where(in_range)

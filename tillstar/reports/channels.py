@@ -1,6 +1,7 @@
 """Sales channels compared with each other, and any report repeated for each of them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,15 +28,16 @@ def with_slices(rows: DataFrame) -> DataFrame:
 
 def channel_rollup(star: Star, report: Callable[..., DataFrame]) -> DataFrame:
     """Run a report that accepts `by` for the whole shop and for each channel, in one pass."""
-    return report(star.transform(with_slices), by=["slice"])
+    return report(star.transform(with_slices, "channel"), by=["slice"])
 
 
-def channel_kpis(star: Star) -> DataFrame:
-    """The KPI cards of every slice. A channel without orders shows zeros."""
+def channel_kpis(star: Star, among: DataFrame | None = None) -> DataFrame:
+    """The cards of `kpi_summary` for every slice. A channel without orders shows zeros."""
     labels = star.spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(SLICES))).alias("slice")
     )
-    return labels.join(channel_rollup(star, kpi_summary), "slice", "left").fillna(0)
+    cards = channel_rollup(star, partial(kpi_summary, among=among))
+    return labels.join(cards, "slice", "left").fillna(0)
 
 
 def channel_monthly_trend(star: Star) -> DataFrame:
@@ -67,7 +69,7 @@ def channel_region_performance(star: Star) -> DataFrame:
 def channel_performance(star: Star) -> DataFrame:
     """Orders, revenue and average order value of each channel, standard or not."""
     return (
-        filter_delivered(star.orders)
+        filter_delivered(star.orders_with("channel"))
         .groupBy("channel")
         .agg(F.count("*").alias("orders"), revenue())
         .withColumn("avg_order_value", ratio(F.col("revenue"), F.col("orders")))
@@ -92,7 +94,7 @@ def slicer_cube(star: Star) -> DataFrame:
     """
     amounts = [money_sum(name).alias(name) for name in ("sales_amount", "profit_amount")]
     per_buyer = (
-        filter_delivered(star.orders)
+        filter_delivered(star.orders_with("customer_id", "channel"))
         .groupBy("customer_id", F.year("order_date").alias("year"), "channel")
         .agg(*amounts, F.count("*").alias("orders"))
     )

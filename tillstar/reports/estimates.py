@@ -58,7 +58,8 @@ def approx_order_value_quantiles(star: Star) -> DataFrame:
 
     Each estimate is the value of a real order.
     """
-    orders = join_dimensions(filter_delivered(star.orders), star, calendar=["year", "quarter"])
+    orders = filter_delivered(star.orders_with("channel"))
+    orders = join_dimensions(orders, star, calendar=["year", "quarter"])
     quantiles = list(ORDER_VALUE_QUANTILES.values())
     return (
         with_slices(orders)

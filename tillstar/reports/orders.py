@@ -7,7 +7,7 @@ from tillstar.functions.measures import has_status, money_or_zero, money_sum, pe
 from tillstar.operators.ranking import top_n
 from tillstar.rules import CANCELLED, DELIVERED, RETURNED
 from tillstar.schemas import MONEY
-from tillstar.warehouse.fact import line_profit
+from tillstar.warehouse.fact import line_profit, narrow_amounts
 from tillstar.warehouse.slicing import filter_delivered, join_dimensions
 from tillstar.warehouse.star import Star
 
@@ -58,7 +58,7 @@ def wide_lines(star: Star) -> DataFrame:
     calendar = ["year", "quarter", "is_weekend", "is_festive_season"]
     prices = [F.col("unit_price").alias("catalogue_price"), "cost_price"]
     lines = join_dimensions(star.sold_items, star, [*product, *prices], customer, calendar)
-    return line_profit(lines).select(
+    return narrow_amounts(line_profit(lines)).select(
         *("order_item_id", "order_id", "customer_id", "product_id", "order_date", "order_status"),
         F.col("unit_price").alias("sale_price"),
         *("sales_amount", "profit_amount", *product, "catalogue_price", *customer, *calendar),

@@ -28,7 +28,7 @@ from tillstar.warehouse.slicing import filter_delivered, join_dimensions
 from tillstar.warehouse.star import Star
 
 
-def _delivered_sums() -> list[Column]:
+def delivered_sums() -> list[Column]:
     """The `revenue` and `units` of delivered items, and the `priced_units` behind that revenue."""
     delivered = has_status(DELIVERED)
     quantity = F.when(delivered, F.col("quantity"))
@@ -45,7 +45,7 @@ def _product_profit() -> Column:
 
 
 def _sales_per_product(star: Star, attributes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    sums = filter_delivered(star.sold_items).groupBy(*by, "product_id").agg(*_delivered_sums())
+    sums = filter_delivered(star.sold_items).groupBy(*by, "product_id").agg(*delivered_sums())
     return join_dimensions(sums, star, product=["cost_price", *attributes])
 
 
@@ -180,7 +180,7 @@ def discount_profitability(star: Star) -> DataFrame:
 def product_scorecard(star: Star) -> DataFrame:
     """Every catalogue product, sold or not, with its figures and its rank within its category."""
     returned = percent(F.count_if(has_status(RETURNED)), F.count("*")).alias("return_rate_pct")
-    sold = star.sold_items.groupBy("product_id").agg(*_delivered_sums(), returned)
+    sold = star.sold_items.groupBy("product_id").agg(*delivered_sums(), returned)
     cards = star.dim_products.join(sold, "product_id", "left").select(
         "product_id",
         "category",

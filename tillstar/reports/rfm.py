@@ -39,7 +39,8 @@ def rfm_measures(as_of: date | Column) -> list[Column]:
 
 def rfm_metrics(star: Star) -> DataFrame:
     """One row per buyer, registered or not, with the three measures."""
-    return filter_delivered(star.orders).groupBy("customer_id").agg(*rfm_measures(star.as_of))
+    orders = filter_delivered(star.orders_with("customer_id"))
+    return orders.groupBy("customer_id").agg(*rfm_measures(star.as_of))
 
 
 def label_rfm_segment(scored: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def rfm_over_time(star: Star, grain: str = "year") -> DataFrame:
     history = Window.partitionBy("customer_id").orderBy("period")
     period_end = F.least(F.last_day(month_start((F.col("period") + 1) * months - 1)), as_of)
     return (
-        filter_delivered(star.orders)
+        filter_delivered(star.orders_with("customer_id"))
         .where(F.col("order_date") <= as_of)
         .groupBy("customer_id", period_of("order_date").alias("period"))
         .agg(
@@ -186,12 +187,17 @@ def rfm_over_time(star: Star, grain: str = "year") -> DataFrame:
     )
 
 
+def rfm_over_time_monthly(star: Star) -> DataFrame:
+    """The frames of the animated scatter chart: `rfm_over_time` at every month end."""
+    return rfm_over_time(star, "month")
+
+
 def rfm_segment_migration(star: Star, months: int = 12) -> DataFrame:
     """How buyers moved between segments in the last `months`, and what they spent meanwhile."""
     now = F.lit(star.as_of)
     is_now = F.col("snapshot") == now
     metrics = (
-        filter_delivered(star.orders)
+        filter_delivered(star.orders_with("customer_id"))
         .withColumn("snapshot", F.explode(F.array(F.add_months(now, -months), now)))
         .where("order_date <= snapshot")
         .groupBy("snapshot", "customer_id")

@@ -23,7 +23,7 @@ from tillstar.operators.expand import fill_gaps
 from tillstar.rules import DELIVERED
 from tillstar.schemas import MONEY_TOTAL
 from tillstar.warehouse.corrections import latest_corrections
-from tillstar.warehouse.fact import dated_headers, order_measures
+from tillstar.warehouse.fact import dated_headers, roll_up_orders
 from tillstar.warehouse.slicing import filter_delivered, join_dimensions
 from tillstar.warehouse.star import ExportStar, Star
 
@@ -31,7 +31,7 @@ from tillstar.warehouse.star import ExportStar, Star
 def monthly_trend(star: Star, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, profit and orders of each month that has sales, in time order."""
     return (
-        filter_delivered(star.orders)
+        filter_delivered(star.orders_with(*by))
         .groupBy(*by, month_number("order_date").alias("month"))
         .agg(revenue(), profit(), F.count("*").alias("orders"))
         .withColumn("month", month_label(F.col("month")))
@@ -53,7 +53,7 @@ def monthly_revenue(star: Star) -> DataFrame:
 def quarterly_aov(star: Star) -> DataFrame:
     """The average order value of each calendar quarter that has sales."""
     return (
-        join_dimensions(filter_delivered(star.orders), star, calendar=["year", "quarter"])
+        join_dimensions(filter_delivered(star.orders_with()), star, calendar=["year", "quarter"])
         .groupBy("year", "quarter")
         .agg(ratio(money_sum("sales_amount"), F.count("*")).alias("avg_order_value"))
         .orderBy("year", "quarter")
@@ -122,7 +122,8 @@ def calendar_seasonality(star: Star) -> DataFrame:
     kinds = ["year", "is_festive_season", "is_weekend"]
     delivered = has_status(DELIVERED)
     days = (
-        star.orders.groupBy(F.unix_date("order_date").alias("day_no"))
+        star.orders_with()
+        .groupBy(F.unix_date("order_date").alias("day_no"))
         .agg(
             F.count_if(delivered).alias("orders"),
             money_sum(F.when(delivered, F.col("sales_amount"))).alias("sales_amount"),
@@ -152,8 +153,7 @@ def restated_monthly_revenue(star: ExportStar, updates: DataFrame) -> DataFrame:
     )
     after = F.when(F.col("updated"), F.col("after")).otherwise(F.col("before"))
     moves = (
-        star.priced_items.groupBy("order_id")
-        .agg(*order_measures())
+        roll_up_orders(star.priced_items, ())
         .join(reported, "order_id", "left")
         .join(corrected, "order_id", "left")
         .groupBy("before", after.alias("after"))

@@ -35,18 +35,6 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """Return the bytes stored under a folder."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, True).close()
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Return the content of a small UTF-8 file, or None if there is none."""
     file_system, location = _locate(spark, path)
@@ -59,14 +47,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file by way of a rename, so readers never see half of it."""
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[Any]:
+    """Open a stream whose content replaces a file by a rename, so readers never see half of it."""
     hadoop = _hadoop(spark)
     file_system, target = _locate(spark, path)
     draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        yield stream
     finally:
         stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -75,6 +64,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, options)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small UTF-8 file."""
+    with _replacing(spark, path) as stream:
+        stream.write(bytearray(text.encode("utf-8")))
+
+
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Replace a file with the part files that Spark wrote to `folder`, streamed one by one."""
+    with _replacing(spark, path) as stream:
+        for part in find(spark, f"{folder}/part-*"):
+            file_system, location = _locate(spark, part)
+            source = file_system.open(location)
+            try:
+                source.transferTo(stream)
+            finally:
+                source.close()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a new name under `parent` that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

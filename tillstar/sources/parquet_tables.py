@@ -4,10 +4,17 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar.session import run_together
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return an empty table, which Spark plans away."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def replace_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the folder `path` with the table and return the stored rows."""
     table.write.mode("overwrite").parquet(path)

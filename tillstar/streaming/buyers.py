@@ -14,7 +14,7 @@ from tillstar.schemas import DATE, LONG, MONEY_TOTAL, TEXT, schema_of
 from tillstar.sources.keyed_table import REMOVED, KeyedTable
 from tillstar.streaming.job import StaticTable, StreamJob
 from tillstar.warehouse.cleaning import clean_headers
-from tillstar.warehouse.fact import order_measures
+from tillstar.warehouse.fact import roll_up_orders
 
 # An order's `order_date` is null here unless the order counts for its buyer.
 _ORDER = schema_of(
@@ -35,19 +35,24 @@ def _contributions(orders: DataFrame) -> DataFrame:
 class BuyerMetrics(StreamJob):
     """Adds each new order to its buyer's totals. Items and products are static.
 
-    A first or last date cannot be taken back, so the rare buyer whose counted order is replaced by
-    a late header is added up again from their stored orders.
+    A first or last date cannot be taken back, so a buyer whose counted order is replaced by a late
+    header is added up again. Counted orders are kept by buyer, so that reads only their own.
     """
 
     @cached_property
     def _order_sales(self) -> StaticTable:
-        totals = self.star.priced_items.groupBy("order_id").agg(*order_measures())
+        totals = roll_up_orders(self.star.priced_items, ())
         return StaticTable(totals.select("order_id", "sales_amount"), "order_id")
 
     @cached_property
     def _orders(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/orders", _ORDER, ["order_id"])
 
+    @cached_property
+    def _histories(self) -> KeyedTable:
+        key = ["customer_id", "order_id"]
+        return KeyedTable(self.spark, f"{self.folder}/orders_by_buyer", _ORDER, key)
+
     @cached_property
     def _buyers(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/buyers", _BUYER, ["customer_id"])
@@ -64,13 +69,14 @@ class BuyerMetrics(StreamJob):
         parts = _contributions(arrived)
         parts = parts.unionByName(self._buyers.read_keys(parts, before=version))
 
-        losers = _contributions(self._orders.read_keys(arrived, before=version))
+        losers = self._orders.read_keys(arrived, before=version).dropna(subset=["order_date"])
+        self._histories.exchange(version, losers, arrived.dropna(subset=["order_date"]))
         if not losers.isEmpty():
             losers = self.stage(losers.select("customer_id").distinct(), "recounted_buyers")
-            history = _contributions(self._orders.read(before=version + 1))
+            history = _contributions(self._histories.read_keys(losers, before=version + 1))
             parts = (
                 lookup(parts, losers, "customer_id", "left_anti")
-                .unionByName(lookup(history, losers, "customer_id", "left_semi"))
+                .unionByName(history)
                 .unionByName(losers, allowMissingColumns=True)
             )
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schemas import RAW_SCHEMAS
-from tillstar.scratch import materialize
+from tillstar.scratch import scratch_folder
 from tillstar.sources.exports import raw_path, read_exports
-from tillstar.sources.keyed_table import rows_matching
+from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.parquet_tables import replace_table
 from tillstar.warehouse.star import ExportStar
 
@@ -37,11 +37,14 @@ class StaticTable:
 
         The first batch is the backlog and gets all of them. Later ones search a sorted copy.
         """
-        return self._rows if version == 0 else rows_matching(self._copy, batch, [self._key])
+        return self._rows if version == 0 else self._copy.read_keys(batch, before=1)
 
     @cached_property
-    def _copy(self) -> DataFrame:
-        return materialize(self._rows.sortWithinPartitions(self._key), "static")
+    def _copy(self) -> KeyedTable:
+        spark = self._rows.sparkSession
+        copy = KeyedTable(spark, scratch_folder(spark, "static"), self._rows.schema, [self._key])
+        copy.replace(0, self._rows)
+        return copy
 
 
 class StreamJob(ABC):

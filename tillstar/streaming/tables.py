@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.schemas import ORDER_LINE
 from tillstar.sources.exports import read_raw
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.streaming.job import StreamJob
 from tillstar.warehouse.cleaning import repair_items
 from tillstar.warehouse.corrections import header_precedence, header_versions, present_headers
-from tillstar.warehouse.incremental import IncrementalFact, header_table, item_table
+from tillstar.warehouse.incremental import Merger, header_table, item_table
+from tillstar.warehouse.storage import open_or_begin
 
 
 class CleanItems(StreamJob):
@@ -63,18 +65,16 @@ class FactSales(StreamJob):
     The catalogue is taken as it stands when the first batch runs.
     """
 
-    @cached_property
-    def _fact(self) -> IncrementalFact:
-        return IncrementalFact(self.spark, self.folder)
-
     def source(self) -> DataFrame:
         items, orders = self.landed("order_items_raw"), self.landed("orders_raw")
         return items.unionByName(orders, allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         is_item = F.col("order_item_id").isNotNull()
-        catalogue = read_raw(self.spark, self.landing, "products_raw") if version == 0 else None
-        self._fact.merge(version, batch.where(is_item), batch.where(~is_item), catalogue)
+        rows = {"order_items_raw": batch.where(is_item), "orders_raw": batch.where(~is_item)}
+        if version == 0:
+            rows["products_raw"] = read_raw(self.spark, self.landing, "products_raw")
+        Merger(self.spark, self.folder).merge(rows)
 
     def read(self) -> DataFrame:
-        return self._fact.read().drop("updated")
+        return open_or_begin(self.spark, self.folder).lines.select(*ORDER_LINE.names)

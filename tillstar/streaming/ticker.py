@@ -3,9 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.reports.orders import feed_entries, latest_lines
+from tillstar.reports.orders import FEED_LENGTH, feed_entries, latest_lines
 from tillstar.schemas import DATE, INT, MONEY, TEXT, schema_of
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.streaming.job import StaticTable, StreamJob
@@ -29,8 +30,8 @@ _FEED_LINE = schema_of(
 class RecentOrderFeed(StreamJob):
     """The latest delivered lines of registered customers. The other three exports are static.
 
-    A batch normally competes only with the lines on show. If it replaces one of them, a line that
-    dropped out earlier may be due back, and the feed is picked from all stored items instead.
+    When a line on show is replaced, one that dropped out earlier may be due back. So all eligible
+    lines are kept in the order of the feed, which is picked from the first of their files.
     """
 
     @cached_property
@@ -44,6 +45,11 @@ class RecentOrderFeed(StreamJob):
         shown = [name for name in located.columns if name in _FEED_LINE.names]
         return StaticTable(located.select(*shown), "order_id")
 
+    @cached_property
+    def _eligible_lines(self) -> KeyedTable:
+        schema, key = schema_of(*_FEED_LINE, age=INT), ["age", "order_item_id"]
+        return KeyedTable(self.spark, f"{self.folder}/eligible_lines", schema, key)
+
     @cached_property
     def _feed(self) -> KeyedTable:
         schema = schema_of(*_FEED_LINE, position=INT)
@@ -55,12 +61,11 @@ class RecentOrderFeed(StreamJob):
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         items = item_table(self.spark, self.folder)
         arrived = items.upsert(version, batch, ["row_no"])
-        on_show = self._feed.read(before=version).drop("position")
-        if arrived.join(on_show, "order_item_id", "left_semi").isEmpty():
-            contenders = self._lines(arrived, version).unionByName(on_show)
-        else:
-            contenders = self._lines(items.read(before=version + 1), version)
-        self._feed.replace(version, latest_lines(contenders))
+        replaced = items.read_keys(arrived, before=version)
+        eligible = self._eligible_lines
+        eligible.exchange(version, self._lines(replaced, version), self._lines(arrived, version))
+        newest = eligible.read_first(FEED_LENGTH, before=version + 1)
+        self._feed.replace(version, latest_lines(newest))
 
     def read(self) -> DataFrame:
         return feed_entries(self._feed.read())
@@ -68,4 +73,5 @@ class RecentOrderFeed(StreamJob):
     def _lines(self, items: DataFrame, version: int) -> DataFrame:
         listed = lookup(items, self._categories.for_batch(items, version), "product_id")
         lines = lookup(listed, self._eligible_orders.for_batch(items, version), "order_id")
-        return line_sales(repair_items(lines)).select(*_FEED_LINE.names)
+        age = (-F.unix_date("order_date")).alias("age")
+        return line_sales(repair_items(lines)).select(*_FEED_LINE.names, age)

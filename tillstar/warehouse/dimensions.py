@@ -13,30 +13,38 @@ from tillstar.schemas import STAR_SCHEMAS
 from tillstar.warehouse import cleaning
 
 
-def build_dim_customers(customers: DataFrame, as_of: date) -> DataFrame:
-    """One clean row per customer, from the first exported row with that id."""
+def clean_customers(customers: DataFrame, as_of: date) -> DataFrame:
+    """Give exported customer rows the columns of the dimension, beside their `row_no`."""
     return (
-        dedupe_by_key(customers, "customer_id")
-        .transform(cleaning.normalize_text, ["first_name", "last_name", "gender"])
+        customers.transform(cleaning.normalize_text, ["first_name", "last_name", "gender"])
         .transform(cleaning.derive_full_name)
         .transform(cleaning.blank_to_null, ["email"])
         .transform(cleaning.impute_geography)
         .transform(cleaning.parse_dates, ["signup_date"])
         .transform(cleaning.customer_age_tenure, as_of)
-        .select(*STAR_SCHEMAS["dim_customers"].names)
+        .select(*STAR_SCHEMAS["dim_customers"].names, "row_no")
     )
 
 
-def build_dim_products(products: DataFrame) -> DataFrame:
-    """One row per product, from its first exported row even if a later one has newer prices."""
+def clean_products(products: DataFrame) -> DataFrame:
+    """Give exported product rows the columns of the dimension, beside their `row_no`."""
     return (
-        dedupe_by_key(products, "product_id")
-        .transform(cleaning.normalize_text, ["product_name"], title=False)
+        products.transform(cleaning.normalize_text, ["product_name"], title=False)
         .transform(cleaning.parse_dates, ["launch_date"])
-        .select(*STAR_SCHEMAS["dim_products"].names)
+        .select(*STAR_SCHEMAS["dim_products"].names, "row_no")
     )
 
 
+def build_dim_customers(customers: DataFrame, as_of: date) -> DataFrame:
+    """One clean row per customer, from the first exported row with that id."""
+    return clean_customers(dedupe_by_key(customers, "customer_id"), as_of).drop("row_no")
+
+
+def build_dim_products(products: DataFrame) -> DataFrame:
+    """One row per product, from its first exported row even if a later one has newer prices."""
+    return clean_products(dedupe_by_key(products, "product_id")).drop("row_no")
+
+
 def build_dim_date(lines: DataFrame, festive_months: Sequence[int] = FESTIVE_MONTHS) -> DataFrame:
     """One row for every day from the first to the last order date, whatever the status."""
     day_number = F.unix_date("order_date")

@@ -1,12 +1,14 @@
 """The sales fact at its two grains: one row per order line, and one row per order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import dedupe_by_key
 from tillstar.operators.joins import lookup
 from tillstar.operators.numbering import number_by_position
-from tillstar.schemas import EXPORT_SCHEMAS, MONEY, ORDER_LINE
+from tillstar.schemas import EXPORT_SCHEMAS, MONEY, ORDER_LINE, WIDE_MONEY
 from tillstar.warehouse.cleaning import clean_headers, repair_items
 
 HEADER_COLUMNS = tuple(EXPORT_SCHEMAS["orders"].names)
@@ -52,15 +54,20 @@ def lookup_cost(items: DataFrame, products: DataFrame, how: str = "inner") -> Da
 
 def line_sales(items: DataFrame) -> DataFrame:
     """Add `unit_price` and `sales_amount`, exact and then rounded to cents on each line."""
-    return items.withColumns(
-        {"unit_price": F.col("unit_price_at_sale"), "sales_amount": F.expr(_SALES).cast(MONEY)}
-    )
+    sales = F.expr(_SALES).cast(WIDE_MONEY)
+    return items.withColumns({"unit_price": F.col("unit_price_at_sale"), "sales_amount": sales})
 
 
 def line_profit(items: DataFrame) -> DataFrame:
     """Add `cost_amount` and `profit_amount` to items that have sales and a `cost_price`."""
-    costed = items.withColumn("cost_amount", F.expr("quantity * cost_price").cast(MONEY))
-    return costed.withColumn("profit_amount", F.expr("sales_amount - cost_amount").cast(MONEY))
+    costed = items.withColumn("cost_amount", F.expr("quantity * cost_price").cast(WIDE_MONEY))
+    return costed.withColumn("profit_amount", F.expr("sales_amount - cost_amount").cast(WIDE_MONEY))
+
+
+def narrow_amounts(lines: DataFrame) -> DataFrame:
+    """Give amounts their type in the fact. Do this last: an orphan item may be of any size."""
+    amounts = [name for name in lines.columns if name.endswith("_amount")]
+    return lines.withColumns({name: F.col(name).cast(MONEY) for name in amounts})
 
 
 def line_amounts(items: DataFrame) -> DataFrame:
@@ -75,7 +82,8 @@ def price_items(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def build_order_lines(priced_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows of the fact, of any status, with the item's `row_no` in place of a key."""
-    return join_order_headers(priced_items, orders).select(*ORDER_LINE.names, "row_no")
+    lines = join_order_headers(priced_items, orders)
+    return narrow_amounts(lines.select(*ORDER_LINE.names, "row_no"))
 
 
 def build_fact_sales(order_lines: DataFrame) -> DataFrame:
@@ -83,32 +91,29 @@ def build_fact_sales(order_lines: DataFrame) -> DataFrame:
     return number_by_position(order_lines, "row_no", "fact_id").drop("row_no")
 
 
-def order_measures() -> list[Column]:
-    """The aggregates that roll lines up to orders, with null amounts counting as 0."""
+def roll_up_orders(lines: DataFrame, header: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
+    """Add lines up to orders, keeping the `header` columns. Null amounts count as 0."""
 
-    # There are nearly as many orders as lines, and whole cents add up much faster than decimals.
-    def in_cents(amount: str) -> str:
-        return f"CAST(coalesce(sum(bigint({amount} * 100)), 0) * 0.01 AS DECIMAL(18, 2))"
+    def total(amount: str) -> Column:
+        if lines.schema[amount].dataType != MONEY:
+            return F.zeroifnull(F.sum(amount)).alias(amount)
+        # There are nearly as many orders as lines, and whole cents add up faster than decimals.
+        cents = f"coalesce(sum(bigint({amount} * 100)), 0)"
+        return F.expr(f"CAST({cents} * 0.01 AS DECIMAL(18, 2)) AS {amount}")
 
-    return [
+    return lines.groupBy(*dict.fromkeys(["order_id", *header])).agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count(DISTINCT product_id) AS n_products"),
         F.expr("coalesce(sum(quantity), 0) AS quantity"),
-        F.expr(f"{in_cents('sales_amount')} AS sales_amount"),
-        F.expr(f"{in_cents('profit_amount')} AS profit_amount"),
-    ]
-
-
-def roll_up_orders(lines: DataFrame, *also_by: str) -> DataFrame:
-    """The rows of `build_order_grain`, from lines that already carry their header."""
-    return lines.groupBy(*HEADER_COLUMNS, *also_by).agg(*order_measures())
+        total("sales_amount"),
+        total("profit_amount"),
+    )
 
 
 def build_order_grain(priced_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order that has lines, with its header and its `order_measures`.
+    """One row per order that has lines, with its header and the sums of `roll_up_orders`.
 
     The items are summed before they meet their header. The join is then one to one, however
     large an order is, and reuses the shuffle that deduplicated the headers.
     """
-    totals = priced_items.groupBy("order_id").agg(*order_measures())
-    return dated_headers(orders).join(totals, "order_id")
+    return dated_headers(orders).join(roll_up_orders(priced_items, ()), "order_id")

@@ -25,7 +25,7 @@ def filter_channel(rows: DataFrame, channel: str) -> DataFrame:
 
 def _of_customers(star: Star, customers: DataFrame) -> Star:
     ids = customers.select("customer_id")
-    return star.transform(lambda rows: lookup(rows, ids, "customer_id", "left_semi"))
+    return star.transform(lambda rows: lookup(rows, ids, "customer_id", "left_semi"), "customer_id")
 
 
 def known_customers(star: Star) -> Star:
@@ -38,12 +38,22 @@ def slice_star(
     dates: DateRange | None = None,
     regions: Sequence[str] | None = None,
     channels: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    brands: Sequence[str] | None = None,
 ) -> Star:
     """Apply a BI page's slicers and return a star that any report accepts.
 
-    None leaves a slicer open, and both ends of `dates` are included. Cohorts and comparisons with
-    earlier periods see only the slice, so apply dates to their result instead.
+    None leaves a slicer open, and both ends of `dates` are included. Slicing by product leaves an
+    order just its matching lines. Cohorts and comparisons with earlier periods see only the slice,
+    so apply dates to their result instead, as `reports.catalog.run_report` does.
     """
+    if categories is not None or brands is not None:
+        products = star.dim_products
+        for attribute, values in (("category", categories), ("brand", brands)):
+            if values is not None:
+                products = products.where(F.col(attribute).isin(*values))
+        ids = products.select("product_id")
+        star = star.transform_lines(lambda lines: lookup(lines, ids, "product_id", "left_semi"))
     if dates is not None:
         star = star.transform(lambda rows: within_dates(rows, dates))
     if channels is not None:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.rules import AS_OF, FESTIVE_MONTHS
-from tillstar.schemas import STAR_SCHEMAS
+from tillstar.schemas import FACT_PARTITION, STAR_SCHEMAS
 from tillstar.scratch import materialize
 from tillstar.sources.exports import Exports
 from tillstar.warehouse import dimensions, fact
@@ -24,6 +24,8 @@ CORE_ORDER_COLUMNS = (
     "profit_amount",
 )
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Star(ABC):
     """One sales fact and four dimensions. A table is planned only when it is first used.
@@ -42,11 +44,6 @@ class Star(ABC):
     def lines(self) -> DataFrame:
         """One row per order line."""
 
-    @property
-    @abstractmethod
-    def orders(self) -> DataFrame:
-        """One row per order that has lines, so orders are counted without a distinct."""
-
     @property
     @abstractmethod
     def fact_sales(self) -> DataFrame:
@@ -62,6 +59,16 @@ class Star(ABC):
     def dim_products(self) -> DataFrame:
         """One row per product, including every product in the fact."""
 
+    @property
+    def orders(self) -> DataFrame:
+        """One row per order that has lines, so orders are counted without a distinct."""
+        return self.orders_with(*fact.HEADER_COLUMNS)
+
+    def orders_with(self, *columns: str) -> DataFrame:
+        """The orders, for a report that needs only these columns beside date, status and sums."""
+        needed = {"order_date", FACT_PARTITION, "order_status", *columns}
+        return fact.roll_up_orders(self.lines, [x for x in self.lines.columns if x in needed])
+
     @property
     def sales(self) -> DataFrame:
         """Lines or orders, whichever are at hand, for a report that does not count them."""
@@ -99,13 +106,21 @@ class Star(ABC):
         for name, table in self.tables().items():
             table.createOrReplaceTempView(name)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Star":
-        """Return a star whose fact has passed through `step`, which may use header columns only."""
-        return _TransformedStar(self, step)
+    def transform(self, step: Step, *uses: str) -> "Star":
+        """Return a star whose fact has passed through `step`.
+
+        The step may read an order's date and status, and the header columns that it `uses`.
+        """
+        return _TransformedStar(self, step, uses)
+
+    def transform_lines(self, step: Step) -> "Star":
+        """Return a star whose orders are added up from just the lines that `step` leaves."""
+        return _LineSliceStar(self, step)
 
     def with_stored_orders(self, columns: Sequence[str] = CORE_ORDER_COLUMNS) -> "Star":
         """Roll the lines up to orders once, for a job that runs many reports on those columns."""
-        return _RolledUpStar(self, materialize(self.orders.select(*columns), "orders"))
+        orders = self.orders_with(*(x for x in columns if x in fact.HEADER_COLUMNS))
+        return _RolledUpStar(self, materialize(orders.select(*columns), "orders"))
 
 
 class ExportStar(Star):
@@ -144,6 +159,9 @@ class ExportStar(Star):
     def orders(self) -> DataFrame:
         return fact.build_order_grain(self.priced_items, self.headers)
 
+    def orders_with(self, *columns: str) -> DataFrame:
+        return self.orders
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return fact.build_fact_sales(self.lines)
@@ -164,10 +182,11 @@ class ExportStar(Star):
 class _TransformedStar(Star):
     """Another star's dimensions, and its fact after a step."""
 
-    def __init__(self, source: Star, step: Callable[[DataFrame], DataFrame]):
+    def __init__(self, source: Star, step: Step, uses: Sequence[str] = ()):
         super().__init__(source.spark, source.as_of, source.festive_months)
         self._source = source
         self._step = step
+        self._uses = uses
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -177,9 +196,8 @@ class _TransformedStar(Star):
     def sold_items(self) -> DataFrame:
         return self._step(self._source.sold_items)
 
-    @cached_property
-    def orders(self) -> DataFrame:
-        return self._step(self._source.orders)
+    def orders_with(self, *columns: str) -> DataFrame:
+        return self._step(self._source.orders_with(*columns, *self._uses))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -202,13 +220,23 @@ class _TransformedStar(Star):
         return self._source.dim_channel
 
 
+class _LineSliceStar(_TransformedStar):
+    """Another star's dimensions, and some of its lines."""
+
+    def orders_with(self, *columns: str) -> DataFrame:
+        return Star.orders_with(self, *columns)
+
+
 class _RolledUpStar(_TransformedStar):
     """Another star, with its orders read from a stored table."""
 
     def __init__(self, source: Star, orders: DataFrame):
         super().__init__(source, lambda rows: rows)
-        self.orders = orders
+        self._orders = orders
+
+    def orders_with(self, *columns: str) -> DataFrame:
+        return self._orders
 
     @property
     def sales(self) -> DataFrame:
-        return self.orders
+        return self._orders

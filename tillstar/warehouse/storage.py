@@ -1,27 +1,38 @@
-"""The warehouse on disk: five Parquet tables that are replaced together or not at all.
+"""The warehouse on disk: five Parquet tables that change together or not at all.
 
-Loads write to two subfolders in turn, and a status file names the one that is current. Readers
-keep the earlier warehouse while a load runs, and go on keeping it if that load stops.
+A status file lists the folders that make up each table. A load or a merge writes new folders and
+then replaces that file, so readers keep the earlier warehouse while it runs, and go on keeping it
+if it stops. Full loads use two subfolders in turn.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property, partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import money_sum
-from tillstar.schemas import DATE, STAR_SCHEMAS, schema_of
+from tillstar.rules import AS_OF, FESTIVE_MONTHS
+from tillstar.schemas import (
+    DATE,
+    EXPORT_SCHEMAS,
+    FACT_PARTITION,
+    FLAG,
+    LONG,
+    STAR_SCHEMAS,
+    schema_of,
+)
 from tillstar.session import run_together
 from tillstar.sources import files
-from tillstar.sources.parquet_tables import replace_table
-from tillstar.warehouse.dimensions import build_dim_date
-from tillstar.warehouse.fact import roll_up_orders
+from tillstar.sources.exports import Exports
+from tillstar.sources.parquet_tables import no_rows, replace_table
+from tillstar.warehouse.dimensions import build_dim_channel, build_dim_date
 from tillstar.warehouse.star import Star
 
 FACT = "fact_sales"
-FACT_PARTITION = "order_month"
 
 SLOTS = ("blue", "green")
 
@@ -40,26 +51,49 @@ _FACT_OPTIONS = {
 }
 
 
-def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    partition = {FACT_PARTITION: DATE} if name == FACT else {}
-    schema = schema_of(*STAR_SCHEMAS[name], **partition)
-    return spark.read.schema(schema).parquet(f"{folder}/{name}")
+def _read_table(spark: SparkSession, folder: str, name: str, paths: Sequence[str]) -> DataFrame:
+    extra = {"updated": FLAG, FACT_PARTITION: DATE} if name == FACT else {}
+    schema = schema_of(*STAR_SCHEMAS[name], **extra)
+    if not paths:
+        return no_rows(spark, schema)
+    options = {"basePath": f"{folder}/{FACT}"} if name == FACT else {}
+    reader = spark.read.schema(schema).options(**options)
+    return reader.parquet(*(f"{folder}/{path}" for path in paths)).select(*schema.names)
 
 
-def _write_fact(fact_sales: DataFrame, folder: str) -> None:
+def month_of_path(path: str) -> date:
+    """Return the month that a folder of the fact holds."""
+    return date.fromisoformat(path.rpartition("=")[2])
+
+
+def write_fact(lines: DataFrame, folder: str, version: int) -> list[str]:
+    """Store lines that have a `fact_id`, and return the folder of each of their months."""
+    batch = f"{FACT}/batch={version}"
     # The salt deals a large month out to several tasks and leaves a small one in few files.
     # Rebalancing then splits and merges those parts to an even size.
     salt = F.expr(f"(fact_id DIV {SALT_RUN}) % {SALTS}")
     (
-        fact_sales.withColumns({FACT_PARTITION: F.trunc("order_date", "month"), "salt": salt})
+        lines.withColumns({FACT_PARTITION: F.trunc("order_date", "month"), "salt": salt})
         .hint("rebalance", FACT_PARTITION, "salt")
         .drop("salt")
         .sortWithinPartitions(FACT_PARTITION, "order_date", "customer_id")
         .write.mode("overwrite")
         .options(**_FACT_OPTIONS)
         .partitionBy(FACT_PARTITION)
-        .parquet(f"{folder}/{FACT}")
+        .parquet(f"{folder}/{batch}")
     )
+    months = files.find(lines.sparkSession, f"{folder}/{batch}/{FACT_PARTITION}=*")
+    return [f"{batch}/{path.rpartition('/')[2]}" for path in months]
+
+
+def _write_calendar(star: Star, folder: str, version: int, fact_paths: Sequence[str]) -> list[str]:
+    """Store the calendar that spans a stored fact, reading only its first and last month."""
+    months = sorted(map(month_of_path, fact_paths))
+    ends = [path for path in fact_paths if month_of_path(path) in (months[0], months[-1])]
+    calendar = build_dim_date(_read_table(star.spark, folder, FACT, ends), star.festive_months)
+    path = f"dim_date/batch={version}"
+    replace_table(calendar, f"{folder}/{path}")
+    return [path]
 
 
 def within_dates(rows: DataFrame, dates: DateRange) -> DataFrame:
@@ -71,20 +105,34 @@ def within_dates(rows: DataFrame, dates: DateRange) -> DataFrame:
 
 
 class StoredStar(Star):
-    """The star that the last finished `write_star` stored in `folder`."""
+    """The star in `folder`, as the last finished load or merge left it.
+
+    `version` counts the batches that have been merged since the load.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        status = files.require_complete(spark, folder)
+        self._root = folder
+        self._status = status = files.require_complete(spark, folder)
         super().__init__(spark, date.fromisoformat(status["as_of"]), status["festive_months"])
         self.folder = f"{folder}/{status['slot']}"
+        self.version: int = status["version"]
+        self.paths: dict[str, list[str]] = status["paths"]
+        # Merges keep their tables here. A new name for each load hides those of earlier ones.
+        self.merge_path: str = status["merge_path"]
+
+    def _read(self, name: str) -> DataFrame:
+        # Until a merge, one folder holds all months, which is listed faster than each of them.
+        paths = [f"{FACT}/batch=0"] if name == FACT and not self.version else self.paths[name]
+        return _read_table(self.spark, self.folder, name, self.paths[name] and paths)
 
     @cached_property
-    def lines(self) -> DataFrame:
-        return _read_table(self.spark, self.folder, FACT)
+    def corrected_lines(self) -> DataFrame:
+        """The lines, with whether a correction has `updated` their header."""
+        return self._read(FACT).fillna({"updated": False})
 
     @cached_property
-    def orders(self) -> DataFrame:
-        return roll_up_orders(self.lines, FACT_PARTITION)
+    def lines(self) -> DataFrame:
+        return self._read(FACT).drop("updated")
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -114,38 +162,90 @@ class StoredStar(Star):
         dates: DateRange | None = None,
     ) -> DataFrame:
         """Read a table by name. Columns and filter reach Parquet; `dates` prunes the fact."""
-        rows = _read_table(self.spark, self.folder, name)
+        rows = self._read(name)
         if dates is not None:
             rows = within_dates(rows, dates)
         if where is not None:
             rows = rows.where(where)
         return rows.select(*(columns or STAR_SCHEMAS[name].names))
 
+    def register_views(self) -> None:
+        """Make the tables queryable by name. A filter on the fact's `order_month` skips months."""
+        super().register_views()
+        self.lines.createOrReplaceTempView(FACT)
+
+    @cached_property
+    def last_fact_id(self) -> int:
+        """The highest key that has been given out. A load numbers its lines without gaps."""
+        return self._status["last_fact_id"] if self.version else self.lines.count()
+
+    def loaded_rows(self) -> dict[str, DataFrame]:
+        """Return the raw rows that the load was made from, by the name of their table."""
+        if self._status["loaded"] is None:
+            raise ValueError(f"{self._root} was stored without its exports, so it takes no merges")
+        schemas = {x: schema_of(*EXPORT_SCHEMAS[x], row_no=LONG) for x in self._status["loaded"]}
+        return {
+            f"{export}_raw": self.spark.read.schema(kind).parquet(f"{self.folder}/loaded/{export}")
+            for export, kind in schemas.items()
+        }
+
+    def publish(self, paths: Mapping[str, list[str]], last_fact_id: int) -> "StoredStar":
+        """Switch readers to the next version, with these tables and a calendar for its fact."""
+        version = self.version + 1
+        calendar = _write_calendar(self, self.folder, version, paths[FACT])
+        paths = {**self.paths, **paths, "dim_date": calendar}
+        changed = {"version": version, "paths": paths, "last_fact_id": last_fact_id}
+        files.mark_complete(self.spark, self._root, **self._status | changed)
+        return StoredStar(self.spark, self._root)
+
+
+def _publish_load(spark: SparkSession, folder: str, as_of: date, **details: Any) -> StoredStar:
+    merge_path = f"merges/{uuid.uuid4().hex}"
+    files.mark_complete(
+        spark, folder, as_of=as_of.isoformat(), version=0, merge_path=merge_path, **details
+    )
+    return StoredStar(spark, folder)
+
+
+def write_star(star: Star, folder: str, exports: Exports | None = None) -> StoredStar:
+    """Replace the five tables in `folder` and return the stored star.
 
-def write_star(star: Star, folder: str) -> StoredStar:
-    """Replace the five tables in `folder` and return the stored star."""
+    Given the `exports` of the star, their rows are kept too. Later deliveries and corrections can
+    then be merged in, whatever has become of the files that were loaded.
+    """
     spark = star.spark
     current = files.read_status(spark, folder).get("slot")
     slot = next(name for name in SLOTS if name != current)
     target = f"{folder}/{slot}"
 
-    def write_fact_and_calendar() -> None:
-        _write_fact(star.fact_sales, target)
-        # The calendar comes from the stored fact, so the joins behind it run only once.
-        calendar = build_dim_date(_read_table(spark, target, FACT), star.festive_months)
-        replace_table(calendar, f"{target}/dim_date")
+    def write_fact_and_calendar() -> dict[str, list[str]]:
+        months = write_fact(star.fact_sales, target, 0)
+        return {FACT: months, "dim_date": _write_calendar(star, target, 0, months)}
 
     def write_dimension(name: str) -> None:
-        replace_table(getattr(star, name), f"{target}/{name}")
+        getattr(star, name).write.mode("overwrite").parquet(f"{target}/{name}")
+
+    def keep_rows(export: str) -> None:
+        rows = exports.read(export).select(*EXPORT_SCHEMAS[export].names, "row_no")
+        rows.write.mode("overwrite").parquet(f"{target}/loaded/{export}")
 
     others = ("dim_customers", "dim_products", "dim_channel")
-    run_together(
-        spark, [write_fact_and_calendar, *(partial(write_dimension, name) for name in others)]
-    )
-    files.mark_complete(
-        spark, folder, slot=slot, as_of=star.as_of.isoformat(), festive_months=star.festive_months
-    )
-    return StoredStar(spark, folder)
+    loaded = list(EXPORT_SCHEMAS) if exports else None
+    steps = [write_fact_and_calendar, *(partial(write_dimension, name) for name in others)]
+    paths, *_ = run_together(spark, [*steps, *(partial(keep_rows, x) for x in loaded or ())])
+    paths |= {name: [name] for name in others}
+    details = {"slot": slot, "festive_months": star.festive_months, "loaded": loaded}
+    return _publish_load(spark, folder, star.as_of, paths=paths, **details)
+
+
+def open_or_begin(spark: SparkSession, folder: str) -> StoredStar:
+    """Open the warehouse in `folder`, or begin an empty one that merges can fill."""
+    if files.read_status(spark, folder):
+        return StoredStar(spark, folder)
+    replace_table(build_dim_channel(spark), f"{folder}/{SLOTS[0]}/dim_channel")
+    paths = dict.fromkeys(STAR_SCHEMAS, []) | {"dim_channel": ["dim_channel"]}
+    details = {"slot": SLOTS[0], "festive_months": FESTIVE_MONTHS, "loaded": []}
+    return _publish_load(spark, folder, AS_OF, paths=paths, **details)
 
 
 def model_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
