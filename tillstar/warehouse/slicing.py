@@ -57,7 +57,7 @@ def slice_star(
     if dates is not None:
         star = star.transform(lambda rows: within_dates(rows, dates))
     if channels is not None:
-        star = star.transform(lambda rows: rows.where(F.col("channel").isin(*channels)))
+        star = star.transform(lambda rows: rows.where(F.col("channel").isin(*channels)), "channel")
     if regions is not None:
         star = _of_customers(star, star.dim_customers.where(F.col("region").isin(*regions)))
     return star

@@ -121,9 +121,11 @@ class StoredStar(Star):
         self.merge_path: str = status["merge_path"]
 
     def _read(self, name: str) -> DataFrame:
-        # Until a merge, one folder holds all months, which is listed faster than each of them.
-        paths = [f"{FACT}/batch=0"] if name == FACT and not self.version else self.paths[name]
-        return _read_table(self.spark, self.folder, name, self.paths[name] and paths)
+        paths = self.paths[name]
+        if name == FACT and paths and not self.version:
+            # Until a merge, one folder holds all months, and is listed faster than each of them.
+            paths = [f"{FACT}/batch=0"]
+        return _read_table(self.spark, self.folder, name, paths)
 
     @cached_property
     def corrected_lines(self) -> DataFrame:
