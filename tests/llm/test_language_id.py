@@ -44,6 +44,12 @@ def test_a_small_model_still_scores_every_word(spark, corpus):
     assert [lang for lang, _ in found] == list(SYLLABLES)
 
 
+def test_a_text_without_spaces_is_learned_and_scored_by_its_n_grams(spark):
+    rows = [(1, "ab" * 150_000, "aa"), (2, "cd" * 150_000, "bb")]
+    model = LanguageModel.fit(documents(spark, rows, "lang string"))
+    assert [lang for lang, _ in _identify(spark, model, ["dcdcd", "ab" * 150_000])] == ["bb", "aa"]
+
+
 def test_a_model_of_nothing_determines_nothing(spark, corpus):
     model = LanguageModel.fit(corpus.limit(0))
     assert _identify(spark, model, ["word"]) == [("und", 0.0)]

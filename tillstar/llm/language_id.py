@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 
 # The `order` of a whole word; that of an n-gram is n.
 _WORD = 0
+# A longer word is scored by its n-grams alone, which bounds the bytes of the model.
+LONGEST_WORD = 64
 
 
 def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -60,7 +62,8 @@ def _feature_counts(words: DataFrame, max_order: int) -> DataFrame:
         .agg(F.sum("uses").alias("uses"))
         .where("feature != ' '")
     )
-    return words.withColumn("order", F.lit(_WORD)).unionByName(grams)
+    whole = words.where(F.length("feature") <= LONGEST_WORD)
+    return whole.withColumn("order", F.lit(_WORD)).unionByName(grams)
 
 
 @dataclass(frozen=True)
