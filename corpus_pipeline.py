@@ -4,8 +4,12 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the i
 works on all that the stage before it kept. All but the last return the columns that they were
 given, whatever those are named. A null text counts as empty, texts are read whole, and an empty
 table stays empty.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tillstar.llm.jaccard_join import drop_near_duplicates
 from tillstar.llm.mixing import mix_sources
 from tillstar.llm.tables import store
 from tillstar.scratch import release
+from tillstar.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into the token ids of a mix.")
+    parser.add_argument("input", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
