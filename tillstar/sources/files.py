@@ -29,6 +29,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the absolute path, with its scheme, that Spark takes `path` to mean."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -64,10 +70,15 @@ def _replacing(spark: SparkSession, path: str) -> Iterator[Any]:
     context.rename(draft, target, options)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file."""
+    with _replacing(spark, path) as stream:
+        stream.write(bytearray(content))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small UTF-8 file."""
-    with _replacing(spark, path) as stream:
-        stream.write(bytearray(text.encode("utf-8")))
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def join_parts(spark: SparkSession, folder: str, path: str) -> None:
