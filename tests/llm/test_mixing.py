@@ -101,6 +101,11 @@ def test_a_very_long_text_is_counted_whole(spark):
     assert (row.size, row.taken) == (200_000, 200_000)
 
 
+def test_empty_texts_are_not_repeated_beyond_the_limit(spark):
+    docs = documents(spark, [(n, "" if n else "word", "a") for n in range(50)], "source string")
+    assert {x.copies for x in mix_sources(docs, {"a": 1}, volume=9).allocation().collect()} == {3}
+
+
 def test_an_empty_table_gives_an_empty_mix(corpus):
     assert mix_sources(corpus.limit(0), {"a": 1}).allocation().isEmpty()
 

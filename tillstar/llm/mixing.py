@@ -136,7 +136,7 @@ def _with_cuts(routes: DataFrame, sized: DataFrame) -> DataFrame:
     cuts = (
         tape.join(F.broadcast(routes.join(origins, "pattern")), "pattern")
         .withColumn("into", F.expr("origin + rest - (running_total - size)"))
-        .where("`into` >= 0 AND `into` < size")
+        .where("rest > 0 AND `into` >= 0 AND `into` < size")
         .selectExpr("pattern", "place", "draw + if(`into` > size div 2, 1, 0) AS cut")
     )
     start_of_tape = F.expr("named_struct('passes', 0, 'cut', 0L)")
