@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
+from tillstar.llm.shipping import ship_library
 from tillstar.llm.tables import store
 from tillstar.llm.words import as_strings, cut_words, letter_runs
 from tillstar.operators.joins import lookup
@@ -137,12 +138,14 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Count the words and n-grams of every whole `text` by its `lang`.
 
-        The model keeps the `max_entries` highest relative frequencies; a rarer word is scored by
-        its n-grams. With `max_languages`, beyond which fitting is refused, that bounds the
-        broadcast. A feature that a language lacks counts as a third as frequent as the rarest kept.
+        The model keeps the `max_entries` highest relative frequencies, down to one in as many; a
+        rarer word is scored by its n-grams. With `max_languages`, beyond which fitting is refused,
+        that bounds the broadcast. A feature that a language lacks counts as a third as frequent as
+        the rarest kept.
 
         Rows with a null language or without letters teach nothing, and repeated rows count again.
         """
+        ship_library(docs.sparkSession)
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
         words = labelled.mapInArrow(_count_words, "lang string, feature string, uses long")
         words = store(words.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")), "words")
@@ -155,7 +158,6 @@ class LanguageModel:
         entries = (
             lookup(counts, F.broadcast(totals), ["lang", "order"])
             .selectExpr("lang", "`order`", "feature", "uses / total AS frequency")
-            # No more than `max_entries` features of one language and order are this frequent.
             .where(F.col("frequency") >= 1 / max_entries)
             .orderBy(F.desc("frequency"), "lang", "order", "feature")
             .limit(max_entries)

@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstar.llm import ragged
+from tillstar.llm.shipping import ship_library
 from tillstar.llm.tables import shuffle_partitions
 from tillstar.llm.words import WordCache, as_strings
+from tillstar.sources.files import qualified
 
 _BATCH_TOKENS = 1 << 20
 _WORDS_PER_CALL = 2000
@@ -139,6 +141,9 @@ def _batches_of_file(parts: Iterator[_Encoded], layout: Layout) -> Iterator[pa.R
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Translate a path as Spark writes it into Arrow's file system and a place in that."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
     return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
@@ -172,10 +177,10 @@ def write_token_files(
 ) -> DataFrame:
     """Encode whole texts, append `layout.end_id` to each and write them in ascending id order.
 
-    `folder` is an absolute path or a URI that both Spark and Arrow can write to, and holds no
-    manifest yet. `by_word` gives the tokenizer each distinct word once, which is several times
-    faster. It suits tokenizers that never join across spaces, commas and full stops, and is
-    refused if a probe shows otherwise. Returns the manifest.
+    `folder` is on shared storage that both Spark and Arrow can write to, and holds no manifest
+    yet. `by_word` gives the tokenizer each distinct word once, which is several times faster. It
+    suits tokenizers that never join across spaces, commas and full stops, and is refused if a
+    probe shows otherwise. Returns the manifest.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id are all
     written, ordered by a hash of the text. An empty table gives an empty manifest and no files.
@@ -183,6 +188,8 @@ def write_token_files(
     spark, description = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word and not _Encoder(description, by_word, layout).splits_at_words():
         raise ValueError("this tokenizer cannot encode word by word")
+    ship_library(spark)
+    folder = qualified(spark, folder)
     encoder = spark.sparkContext.broadcast(_Encoder(description, by_word, layout))
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,6 +270,8 @@ def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False
 
     The ids are a list, or with `as_bytes` little-endian unsigned 32-bit integers.
     """
+    ship_library(spark)
+    folder = qualified(spark, folder)
 
     def read_file(name: str, start: int) -> Iterator[pa.RecordBatch]:
         with TokenFile(f"{folder}/{name}") as file:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
 from tillstar.llm.factorization_machine import FactorizationMachine, Training
+from tillstar.llm.shipping import ship_library
 from tillstar.llm.tables import store
 from tillstar.llm.words import WordCache, as_strings, letter_runs
 from tillstar.scratch import release
@@ -92,6 +93,7 @@ class ToxicityModel:
     """A fitted machine on the executors. `Training` bounds its size, whatever the corpus."""
 
     def __init__(self, spark: SparkSession, machine: FactorizationMachine):
+        ship_library(spark)
         self.machine = machine
         self._scorer = spark.sparkContext.broadcast(_Scorer(machine))
 
@@ -113,6 +115,7 @@ class ToxicityModel:
         Rows without an id or a label teach nothing. An id that repeats counts once, and as toxic
         if any of its labels says so. With no labelled rows at all, every text scores 0.25.
         """
+        ship_library(docs.sparkSession)
         sample = _training_sample(docs, labels, max_rows, max_terms, training.seed)
         sets, toxic = sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
         return cls(docs.sparkSession, FactorizationMachine.fit(sets, toxic, training))
