@@ -191,6 +191,11 @@ class StoredStar(Star):
             for export, kind in schemas.items()
         }
 
+    def obsolete_folders(self) -> list[str]:
+        """List the months of the fact that merges have replaced, for a retention policy."""
+        written = files.find(self.spark, f"{self.folder}/{FACT}/batch=*/{FACT_PARTITION}=*")
+        return [path for path in written if not path.endswith(tuple(self.paths[FACT]))]
+
     def publish(self, paths: Mapping[str, list[str]], last_fact_id: int) -> "StoredStar":
         """Switch readers to the next version, with these tables and a calendar for its fact."""
         version = self.version + 1
