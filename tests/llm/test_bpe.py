@@ -36,7 +36,7 @@ def vocabulary(file):
 @settings(deadline=None, max_examples=400)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_text_is_encoded_as_the_library_does_and_decodes_to_itself(vocabulary, library, texts):
-    ids = vocabulary.cache.ids_of(pa.array(texts, pa.large_string()))
+    ids = vocabulary.encode(pa.array(texts, pa.large_string()))
     assert ids.to_pylist() == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
     assert vocabulary.decode(ids).to_pylist() == texts
 
@@ -57,6 +57,8 @@ def test_odd_rows_make_the_round_trip(spark, file, library):
     ids = codec.encode("text")
     wanted = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in rows]
     assert_same_rows(docs.select("doc_id", ids, codec.decode(ids)), wanted)
+    trips = docs.select("doc_id", codec.round_trip("text").alias("trip"))
+    assert_same_rows(trips.select("doc_id", "trip.*"), wanted)
     assert docs.limit(0).select(codec.decode(ids)).collect() == []
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillstar.llm import ragged
-from tillstar.llm.words import WordCache, as_strings, cut_words
+from tillstar.llm.shipping import prepare_executors
+from tillstar.llm.words import as_strings, cut_words, worker_cache
 
 _GONE = -1
 
@@ -91,9 +92,8 @@ class Vocabulary:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    @cached_property
-    def cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return worker_cache(self._encode_words).ids_of(texts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, bounds = ragged.bytes_of(words)
@@ -190,6 +190,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | Path):
+        prepare_executors(spark)
         description = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._vocabulary = spark.sparkContext.broadcast(Vocabulary(description))
 
@@ -202,7 +203,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(vocabulary.value.cache.ids_of, ragged.text_slices(batches))
+            yield from map(vocabulary.value.encode, ragged.text_slices(batches))
 
         return bpe_encode(text)
 
@@ -222,3 +223,18 @@ class BytePairCodec:
                 yield from map(vocabulary.value.decode, parts)
 
         return bpe_decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """Return a struct of the `ids` of a text and the text `decoded` from them.
+
+        This equals `encode` followed by `decode`, but a task needs one Python worker, not two.
+        """
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(vocabulary.value.encode, ragged.text_slices(batches)):
+                decoded = vocabulary.value.decode(ids)
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return bpe_round_trip(text)

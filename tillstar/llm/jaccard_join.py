@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.shingles import shingle_count, shingles
-from tillstar.llm.shipping import ship_library
+from tillstar.llm.shipping import prepare_executors
 from tillstar.llm.size_aware_join import SizeAwareJoin
 from tillstar.llm.tables import broadcast_if_few, store
 from tillstar.operators.components import connected_components
@@ -41,7 +41,7 @@ class Similarity:
 
 
 def _sizes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     counted = docs.select("doc_id", shingle_count("text", similarity.words).alias("n_shingles"))
     return store(counted, "set-sizes")
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
-from tillstar.llm.shipping import ship_library
+from tillstar.llm.shipping import prepare_executors
 from tillstar.llm.tables import store
 from tillstar.llm.words import as_strings, cut_words, letter_runs
 from tillstar.operators.joins import lookup
@@ -145,7 +145,7 @@ class LanguageModel:
 
         Rows with a null language or without letters teach nothing, and repeated rows count again.
         """
-        ship_library(docs.sparkSession)
+        prepare_executors(docs.sparkSession)
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
         words = labelled.mapInArrow(_count_words, "lang string, feature string, uses long")
         words = store(words.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")), "words")

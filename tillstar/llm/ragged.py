@@ -23,6 +23,8 @@ def slices(rows: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff(bounds_from(sizes)[:-1] // limit, prepend=-1))
     for start, end in pairwise([*starts.tolist(), len(rows)]):
         yield rows[start:end]
+        # Arrow's allocator would otherwise keep the peak of every worker for as long as it lives.
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:

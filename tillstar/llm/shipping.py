@@ -1,4 +1,4 @@
-"""Making the library importable inside tasks, on executors that do not have it installed."""
+"""What the Python side of a task is sent: the library's code, and rows in small batches."""
 
 import functools
 import io
@@ -9,12 +9,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 import tillstar
+from tillstar.llm.ragged import SLICE_BYTES
 from tillstar.scratch import scratch_folder
 from tillstar.sources.files import write_bytes
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @functools.lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send the package's code to the executors, unless it already runs from an archive."""
     package = Path(tillstar.__file__).parent
     if not package.is_dir():
@@ -26,3 +29,13 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{scratch_folder(spark, 'code')}/tillstar-{uuid.uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
+
+
+def prepare_executors(spark: SparkSession) -> None:
+    """Make the library importable in tasks, and limit Arrow batches unless the session does.
+
+    By default a batch of texts takes up to 64 MB, several times over in the JVM and in Python.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)

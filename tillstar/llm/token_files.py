@@ -29,13 +29,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstar.llm import ragged
-from tillstar.llm.shipping import ship_library
+from tillstar.llm.shipping import prepare_executors
 from tillstar.llm.tables import shuffle_partitions
-from tillstar.llm.words import WordCache, as_strings
+from tillstar.llm.words import WordCache, as_strings, worker_cache
 from tillstar.sources.files import qualified
 
 _BATCH_TOKENS = 1 << 20
 _WORDS_PER_CALL = 2000
+# The tokenizer takes most of the time here, so a miss costs more than in other operators.
+_CACHED_WORDS = 1 << 19
 _FILE_SCHEMA = "file string, n_sequences long, n_tokens long"
 _PROBE = " It's 10.5,  or so.\n\nÉté, \t中文 <end> "
 
@@ -56,7 +58,7 @@ class _Encoded(NamedTuple):
     starts: np.ndarray
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class _Encoder:
     description: str
     by_word: bool
@@ -76,9 +78,9 @@ class _Encoder:
         largest = max(self.layout.end_id, self.layout.pad_id, *self._tokenizer.get_vocab().values())
         return np.uint16 if largest < 1 << 16 else np.uint32
 
-    @cached_property
+    @property
     def _cache(self) -> WordCache:
-        return WordCache(self._library_ids)
+        return worker_cache(self._library_ids, _CACHED_WORDS)
 
     def _library_ids(self, texts: pa.Array) -> pa.ListArray:
         strings, parts = as_strings(texts), [ragged.int_lists([])]
@@ -188,7 +190,7 @@ def write_token_files(
     spark, description = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word and not _Encoder(description, by_word, layout).splits_at_words():
         raise ValueError("this tokenizer cannot encode word by word")
-    ship_library(spark)
+    prepare_executors(spark)
     folder = qualified(spark, folder)
     encoder = spark.sparkContext.broadcast(_Encoder(description, by_word, layout))
 
@@ -270,7 +272,7 @@ def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False
 
     The ids are a list, or with `as_bytes` little-endian unsigned 32-bit integers.
     """
-    ship_library(spark)
+    prepare_executors(spark)
     folder = qualified(spark, folder)
 
     def read_file(name: str, start: int) -> Iterator[pa.RecordBatch]:

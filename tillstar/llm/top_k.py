@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import bit_slices
 from tillstar.llm.ragged import bounds_of
-from tillstar.llm.shipping import ship_library
+from tillstar.llm.shipping import prepare_executors
 from tillstar.llm.tables import shuffle_partitions, store
 from tillstar.operators.ranking import top_n
 from tillstar.scratch import release
@@ -102,7 +102,7 @@ class BitSlicedIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, scale: int = 64, block_rows: int = 8192) -> "BitSlicedIndex":
-        ship_library(vectors.sparkSession)
+        prepare_executors(vectors.sparkSession)
         rows = store(_quantise(vectors, scale), "quantised")
         n_blocks = max(1, math.ceil(rows.count() / block_rows))
         blocks = store(

@@ -9,7 +9,6 @@ whole and shuffles nothing.
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
 from tillstar.llm.factorization_machine import FactorizationMachine, Training
-from tillstar.llm.shipping import ship_library
+from tillstar.llm.shipping import prepare_executors
 from tillstar.llm.tables import store
-from tillstar.llm.words import WordCache, as_strings, letter_runs
+from tillstar.llm.words import as_strings, letter_runs, worker_cache
 from tillstar.scratch import release
 
 HASH_BITS = 22
@@ -44,9 +43,8 @@ def _as_sets(lists: pa.ListArray) -> pa.ListArray:
 
 
 def _term_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    cache = WordCache(_terms_of_words)
     for texts in ragged.text_slices(batches):
-        yield _as_sets(cache.ids_of(texts))
+        yield _as_sets(worker_cache(_terms_of_words).ids_of(texts))
 
 
 def _training_sample(
@@ -77,23 +75,23 @@ def _training_sample(
     return sample.sort_by("doc_id")
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class _Scorer:
     machine: FactorizationMachine
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(lambda words: self.machine.rows_of(_terms_of_words(words)))
+    def _rows_of_words(self, words: pa.Array) -> pa.ListArray:
+        return self.machine.rows_of(_terms_of_words(words))
 
     def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self.machine.probabilities(_as_sets(self._cache.ids_of(texts))))
+        rows = worker_cache(self._rows_of_words).ids_of(texts)
+        return pa.array(self.machine.probabilities(_as_sets(rows)))
 
 
 class ToxicityModel:
     """A fitted machine on the executors. `Training` bounds its size, whatever the corpus."""
 
     def __init__(self, spark: SparkSession, machine: FactorizationMachine):
-        ship_library(spark)
+        prepare_executors(spark)
         self.machine = machine
         self._scorer = spark.sparkContext.broadcast(_Scorer(machine))
 
@@ -115,7 +113,7 @@ class ToxicityModel:
         Rows without an id or a label teach nothing. An id that repeats counts once, and as toxic
         if any of its labels says so. With no labelled rows at all, every text scores 0.25.
         """
-        ship_library(docs.sparkSession)
+        prepare_executors(docs.sparkSession)
         sample = _training_sample(docs, labels, max_rows, max_terms, training.seed)
         sets, toxic = sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
         return cls(docs.sparkSession, FactorizationMachine.fit(sets, toxic, training))

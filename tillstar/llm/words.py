@@ -1,5 +1,6 @@
 """Cutting texts into words, so that a task does slow work once for each distinct word."""
 
+import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -9,7 +10,7 @@ import regex
 
 from tillstar.llm.ragged import as_lists, bounds_of, bytes_of
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 LONGEST_CACHED_WORD = 64
 
 # The last but one byte of every white space character that UTF-8 writes in several bytes.
@@ -84,3 +85,11 @@ class WordCache:
             kept = np.sort(short[np.argsort(-uses[short])[: self._capacity // 2]])
             words, ids, uses = words.take(kept), ids.take(kept), uses[kept]
         self._words, self._ids, self._uses = words, ids, uses
+
+
+@functools.lru_cache(maxsize=1)
+def worker_cache(
+    compute: Callable[[pa.Array], pa.ListArray], capacity: int = CACHED_WORDS
+) -> WordCache:
+    """Return the one cache of a Python worker, which lasts while its tasks use the same model."""
+    return WordCache(compute, capacity)
