@@ -70,14 +70,18 @@ def choose_boundary(prefixes: DataFrame) -> int:
 
 
 def _postings(prefixes: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
-    """Return `list`, `set_id`, `size`, `reach`, and whether the set `seeks` partners there."""
+    """Return `list`, `set_id`, `group`, `size`, `reach`, and whether the set `seeks` there.
+
+    The `gap` of a subset is how many elements of the prefix lie between its two.
+    """
     above, below = threshold.as_integer_ratio()
     # A set that one shared element can make similar has no subset to be found by.
     is_light = (F.col("size") <= boundary) & (_least_overlap(threshold) >= 2)
 
     def posting(name: Column, most_overlap: str, seeks: Column) -> list[Column | str]:
         reach = F.expr(f"({most_overlap}) * {above + below} div {above} - size")
-        return [name.alias("list"), "set_id", "size", reach.alias("reach"), seeks.alias("seeks")]
+        own = ["set_id", "group", "size", "gap"]
+        return [name.alias("list"), *own, reach.alias("reach"), seeks.alias("seeks")]
 
     firsts = prefixes.withColumn("items", F.col("prefix.item")).selectExpr(
         "*", "posexplode(slice(items, 1, spare + 1)) AS (place, first)"
@@ -88,8 +92,10 @@ def _postings(prefixes: DataFrame, threshold: Fraction, boundary: int) -> DataFr
         .select(*posting(F.xxhash64("first", "second"), "shared - place - gap", F.lit(True)))
     )
     # A light set is in an inverted list only to be found by a heavy one.
-    inverted = firsts.select(*posting(F.col("first"), "shared - place", ~is_light)).where(
-        f"seeks OR reach > {boundary} OR size * {above**2} <= {below**2}"
+    inverted = (
+        firsts.withColumn("gap", F.lit(0))
+        .select(*posting(F.col("first"), "shared - place", ~is_light))
+        .where(f"seeks OR reach > {boundary} OR size * {above**2} <= {below**2}")
     )
     return subsets.unionByName(inverted)
 
@@ -104,7 +110,11 @@ def _distinct_pairs(met: DataFrame, other: str) -> DataFrame:
 
 
 def _pivot_pairs(postings: DataFrame) -> DataFrame:
-    """Pair each posting with just one of its list: the one with the most reach to spare."""
+    """Pair each posting with just one of its list: the one with the most reach to spare.
+
+    Near copies share neighbouring elements, so the many subsets with a gap are left for later.
+    """
+    postings = postings.where("gap = 0")
     best = F.expr("max(struct(seeks, reach - size AS spare, set_id AS id, size, reach))")
     pivots = postings.groupBy("list").agg(best.alias("best"), F.count("*").alias("postings"))
     fields = (f"best.{name} AS pivot_{name}" for name in ("id", "size", "reach", "seeks"))
@@ -128,10 +138,9 @@ def _pairs_across_groups(postings: DataFrame) -> DataFrame:
     def every_slice(count: str) -> Column:
         return F.explode(F.expr(f"sequence(0L, {count} - 1)"))
 
-    mixed = postings.groupBy("list").agg(
-        slices.alias("slices"), (F.min("group") < F.max("group")).alias("is_mixed")
-    )
-    postings = store(lookup(postings, mixed.where("is_mixed"), "list"), "open-lists")
+    may_hold_pairs = (F.min("group") < F.max("group")) & F.expr("bool_or(reach >= size)")
+    lists = postings.groupBy("list").agg(slices.alias("slices"), may_hold_pairs.alias("is_open"))
+    postings = store(lookup(postings, lists.where("is_open"), "list"), "open-lists")
     anchors = postings.where("reach >= size").withColumnRenamed("group", "anchor_group")
     groups = anchors.groupBy("list", "slices", "anchor_group").agg(
         slices.alias("group_slices"),
@@ -175,8 +184,13 @@ class SizeAwareJoin:
         boundary = choose_boundary(prefixes) if boundary is None else boundary
         return cls(sets, prefixes, threshold, boundary)
 
-    def _postings(self) -> DataFrame:
-        return _postings(self.prefixes, self.threshold, self.boundary)
+    def _postings(self, roots: DataFrame | None = None) -> DataFrame:
+        """Post every set, in the group of its root or else in one of its own."""
+        grouped = self.prefixes.withColumn("group", F.col("set_id"))
+        if roots is not None:
+            rooted = lookup(self.prefixes, roots, "set_id", "left")
+            grouped = rooted.withColumn("group", F.coalesce("root", "set_id"))
+        return _postings(grouped, self.threshold, self.boundary)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         for end in ("one", "other"):
@@ -189,8 +203,7 @@ class SizeAwareJoin:
 
     def links(self) -> DataFrame:
         """Return every similar pair as `one` and `other`. There may be quadratically many."""
-        each_alone = self._postings().withColumn("group", F.col("set_id"))
-        return self._verify(_pairs_across_groups(each_alone))
+        return self._verify(_pairs_across_groups(self._postings()))
 
     def spanning_links(self) -> DataFrame:
         """Return pairs that connect exactly the sets that `links` connects.
@@ -201,10 +214,8 @@ class SizeAwareJoin:
         tried = store(_pivot_pairs(self._postings()), "pivot-pairs")
         linked = store(self._verify(tried), "pivot-links")
         roots = connected_components(linked, "one", "other").withColumnRenamed("node", "set_id")
-        grouped = lookup(self._postings(), roots, "set_id", "left").withColumn(
-            "group", F.coalesce("root", "set_id")
-        )
-        untried = _pairs_across_groups(grouped).join(tried, ["one", "other"], "left_anti")
+        across = _pairs_across_groups(self._postings(roots))
+        untried = across.join(tried, ["one", "other"], "left_anti")
         remaining = store(self._verify(untried), "remaining-links")
         release(tried, linked)
         return roots.toDF("one", "other").unionByName(remaining)
