@@ -87,6 +87,17 @@ def test_near_copies_are_connected_without_pairing_them_all(spark):
     assert join.spanning_links().count() == 3000
 
 
+def test_a_family_leaves_the_lists_where_no_other_set_reaches_it(spark):
+    family = [(name, n, 0, 100, 125) for name in (1, 2, 3) for n in range(50)]
+    short_reach, enough_reach = (1, 900, 900, 100, 99), (2, 901, 901, 100, 100)
+    postings = spark.createDataFrame(
+        [*family, short_reach, enough_reach],
+        "list long, set_id long, group long, size long, reach long",
+    )
+    kept = size_aware_join._open_postings(postings).select("list", "set_id")
+    assert_same_rows(kept, [(2, n) for n in (*range(50), 901)])
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(5)

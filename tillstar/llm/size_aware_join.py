@@ -122,15 +122,46 @@ def _pivot_pairs(postings: DataFrame) -> DataFrame:
     return _distinct_pairs(met.where("set_id != pivot_id").where(_within_reach("pivot")), "pivot")
 
 
+def _open_postings(postings: DataFrame) -> DataFrame:
+    """Store the postings that may be within reach of another group, with their list's `slices`.
+
+    The *leader* of a list is the group that reaches furthest, and a *rival* is any other that
+    reaches the list's smallest set. Every pair has a set of a rival, so a large family of near
+    copies leaves all the lists in which it meets only sets that fall short.
+    """
+    groups = postings.groupBy("list", "group").agg(
+        F.count("*").alias("postings"), F.min("size").alias("size"), F.max("reach").alias("reach")
+    )
+    groups = store(groups, "list-groups")
+    lists = groups.groupBy("list").agg(
+        F.count("*").alias("groups"),
+        F.ceil(F.sum("postings") / SLICE_POSTINGS).alias("slices"),
+        F.min("size").alias("least_size"),
+        F.max(F.struct("reach", "group")).alias("leader"),
+    )
+    leads = F.col("group") == F.col("leader.group")
+    is_rival = ~leads & F.expr("size <= leader.reach AND reach >= least_size")
+    rivals = (
+        lookup(groups, lists.where("groups > 1"), "list")
+        .where(is_rival)
+        .groupBy("list", "slices", "least_size", "leader")
+        .agg(F.min("size").alias("rival_size"), F.max("reach").alias("rival_reach"))
+    )
+    meets_rival = leads & F.expr("size <= rival_reach AND reach >= rival_size")
+    kept = lookup(postings, rivals, "list").where(is_rival | meets_rival)
+    kept = store(kept.select(*postings.columns, "slices"), "open-lists")
+    release(groups)
+    return kept
+
+
 def _pairs_across_groups(postings: DataFrame) -> DataFrame:
-    """Return every pair within reach whose sets are in different `group`s.
+    """Return every pair of open postings within reach whose sets are in different `group`s.
 
     The smaller set of such a pair, its *anchor*, reaches at least its own size. A posting first
     meets one summary for each group of anchors in its list, and then the anchors of only those
     groups that it can reach, so no pair inside a group is ever formed. In both joins one side is
     cut into slices and the other repeated for each slice.
     """
-    slices = F.ceil(F.count("*") / SLICE_POSTINGS)
 
     def own_slice(count: str) -> Column:
         return F.pmod(F.xxhash64("set_id"), F.col(count)).alias("slice")
@@ -138,12 +169,9 @@ def _pairs_across_groups(postings: DataFrame) -> DataFrame:
     def every_slice(count: str) -> Column:
         return F.explode(F.expr(f"sequence(0L, {count} - 1)"))
 
-    may_hold_pairs = (F.min("group") < F.max("group")) & F.expr("bool_or(reach >= size)")
-    lists = postings.groupBy("list").agg(slices.alias("slices"), may_hold_pairs.alias("is_open"))
-    postings = store(lookup(postings, lists.where("is_open"), "list"), "open-lists")
     anchors = postings.where("reach >= size").withColumnRenamed("group", "anchor_group")
     groups = anchors.groupBy("list", "slices", "anchor_group").agg(
-        slices.alias("group_slices"),
+        F.ceil(F.count("*") / SLICE_POSTINGS).alias("group_slices"),
         F.min("size").alias("group_size"),
         F.max("reach").alias("group_reach"),
         F.max("seeks").alias("group_seeks"),
@@ -203,7 +231,7 @@ class SizeAwareJoin:
 
     def links(self) -> DataFrame:
         """Return every similar pair as `one` and `other`. There may be quadratically many."""
-        return self._verify(_pairs_across_groups(self._postings()))
+        return self._verify(_pairs_across_groups(_open_postings(self._postings())))
 
     def spanning_links(self) -> DataFrame:
         """Return pairs that connect exactly the sets that `links` connects.
@@ -214,8 +242,8 @@ class SizeAwareJoin:
         tried = store(_pivot_pairs(self._postings()), "pivot-pairs")
         linked = store(self._verify(tried), "pivot-links")
         roots = connected_components(linked, "one", "other").withColumnRenamed("node", "set_id")
-        across = _pairs_across_groups(self._postings(roots))
-        untried = across.join(tried, ["one", "other"], "left_anti")
+        postings = _open_postings(self._postings(roots))
+        untried = _pairs_across_groups(postings).join(tried, ["one", "other"], "left_anti")
         remaining = store(self._verify(untried), "remaining-links")
-        release(tried, linked)
+        release(tried, linked, postings)
         return roots.toDF("one", "other").unionByName(remaining)
