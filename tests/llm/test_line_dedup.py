@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, documents, runs_python
 from tests.support import assert_same_rows
+from tillstar.llm import queries
 from tillstar.llm.line_dedup import dedup_lines
 from tillstar.llm.suffix_array import suffix_array
 from tillstar.llm.text import WHITE_SPACE
@@ -78,5 +79,20 @@ def test_a_run_never_spans_two_documents(spark):
     assert texts == {**dict(rows), 4: "title\n\nnew"}
 
 
+def test_the_query_deletes_a_short_line_that_recurs_alone(spark, tmp_path):
+    # Made up for the test: a footer beside different lines, and a copy of a one-line document.
+    rows = [(1, "one\nfooter"), (2, "two\nfooter\nthree\ntwo"), (3, "hello"), (4, "hello")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(
+        queries.deduplicated_lines(spark, str(tmp_path)),
+        [
+            (1, "one\nfooter", [], 1),
+            (2, "two\nthree", [1, 3], 1),
+            (3, "hello", [], 1),
+            (4, "", [0], 1),
+        ],
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()

@@ -153,8 +153,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that the corpus has had before."""
-    return dedup_lines(read_table(spark, data_dir, "documents"))
+    """Each document without the lines that the corpus has had before, alone or in runs."""
+    return dedup_lines(read_table(spark, data_dir, "documents"), min_lines=1)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
