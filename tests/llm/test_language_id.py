@@ -19,8 +19,8 @@ def corpus(spark):
 
 
 def _identify(spark, model, texts):
-    found = documents(spark, enumerate(texts)).select("doc_id", model.identify("text")).collect()
-    return [tuple(verdict) for _, verdict in sorted(found)]
+    found = model.identify(documents(spark, enumerate(texts))).collect()
+    return [(lang, score) for _, lang, score in sorted(found)]
 
 
 def test_known_words_come_first_and_unseen_ones_back_off(spark, corpus):
@@ -44,6 +44,19 @@ def test_a_small_model_still_scores_every_word(spark, corpus):
     assert [lang for lang, _ in found] == list(SYLLABLES)
 
 
+@pytest.mark.parametrize("max_entries", [1, 300_000])
+def test_a_rare_word_stays_known_whatever_is_broadcast(spark, max_entries):
+    # Made up for the test: "baba" looks like aa, but only bb has it, once in 400,002 words.
+    rows = [(1, "babab ababa", "aa"), (2, "zo " * 400_000 + "baba q", "bb")]
+    model = LanguageModel.fit(documents(spark, rows, "lang string"), max_entries=max_entries)
+    texts = [(None, "baba"), (None, "qq"), (7, "babab"), (7, "zo baba baba")]
+    found = sorted(model.identify(documents(spark, texts)).collect(), key=lambda row: row.score)
+    assert [row[:2] for row in found] == [(None, "bb"), (None, "bb"), (7, "aa"), (7, "bb")]
+    # "qq" backs off to " q" and "q ", the rarest features: each is one of 1,200,007 bigrams.
+    odds = [3, 3 * 1_200_007 / 400_002]
+    assert [row.score for row in found[:2]] == pytest.approx([x / (1 + x) for x in odds])
+
+
 def test_a_text_without_spaces_is_learned_and_scored_by_its_n_grams(spark):
     rows = [(1, "ab" * 150_000, "aa"), (2, "cd" * 150_000, "bb")]
     model = LanguageModel.fit(documents(spark, rows, "lang string"))

@@ -3,18 +3,20 @@
 After Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
 Identification" (2016). A word that any language knows scores its log frequency in each. Any other
 word scores the mean of its longest n-grams that some language knows. A text scores the sum of its
-words. Spark counts every word of every training text; predicting shuffles nothing.
+words.
+
+Spark counts every word of every training text, and the whole model stays a table. A text's common
+words are scored from a broadcast where it is read; only its other words are joined to the table.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
@@ -28,7 +30,7 @@ UNDETERMINED = "und"
 
 # The `order` of a whole word; that of an n-gram is n.
 _WORD = 0
-# A longer word is scored by its n-grams alone, which bounds the bytes of the model.
+# A longer word is looked up in the table, which bounds the bytes of the broadcast.
 LONGEST_WORD = 64
 
 
@@ -52,80 +54,94 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["lang", "feature", "uses"])
 
 
-def _feature_counts(words: DataFrame, max_order: int) -> DataFrame:
-    """Add the n-grams of the distinct words, which have a space on each side, to their counts."""
-    grams = (
-        words.selectExpr("lang", "uses", "split(concat(' ', feature, ' '), '') AS letters")
-        .selectExpr("*", f"explode(sequence(1, least({max_order}, size(letters)))) AS `order`")
+def _grams(words: DataFrame, lowest: int, highest: int) -> DataFrame:
+    """Replace each `feature`, with a space on each side, by its n-grams and their `order`."""
+    return (
+        words.withColumn("letters", F.expr("split(concat(' ', feature, ' '), '')"))
+        .selectExpr("*", f"explode(sequence({lowest}, {highest})) AS `order`")
+        .where("`order` <= size(letters)")
         .selectExpr("*", "explode(sequence(1, size(letters) - `order` + 1)) AS at")
         .withColumn("feature", F.expr("array_join(slice(letters, at, `order`), '')"))
+        .drop("letters", "at")
+    )
+
+
+def _feature_counts(words: DataFrame, max_order: int) -> DataFrame:
+    """Add the n-grams of the distinct words to their counts."""
+    grams = (
+        _grams(words, 1, max_order)
         .groupBy("lang", "order", "feature")
         .agg(F.sum("uses").alias("uses"))
         .where("feature != ' '")
     )
-    whole = words.where(F.length("feature") <= LONGEST_WORD)
-    return whole.withColumn("order", F.lit(_WORD)).unionByName(grams)
+    return words.withColumn("order", F.lit(_WORD)).unionByName(grams)
+
+
+def _gains(frequencies: DataFrame, languages: list[str]) -> DataFrame:
+    """Give each feature its `gains`: by language, its log frequency above that of an unseen one."""
+    unseen = (frequencies.agg(F.min("frequency")).first()[0] or 1) / 3
+    gain = F.log(F.col("frequency") / unseen)
+    by_language = (F.max(F.when(F.col("lang") == lang, gain).otherwise(0)) for lang in languages)
+    gains = F.array(*by_language).cast("array<float>")
+    return frequencies.groupBy("order", "feature").agg(gains.alias("gains"))
+
+
+def _word_key() -> Column:
+    """Name the word in `feature` in few bytes, since each of its n-grams carries the name."""
+    is_long = F.length("feature") > LONGEST_WORD
+    digest = F.concat(F.lit("#"), F.sha2("feature", 256))
+    return F.when(is_long, digest).otherwise(F.col("feature")).alias("word")
 
 
 @dataclass(frozen=True)
-class _Tables:
-    """For each language and feature, how far its log frequency is above that of an unseen one."""
+class _CommonWords:
+    """`gains` has a row for each language and a column for each of the `words`."""
 
-    languages: list[str]
-    orders: np.ndarray
-    features: pa.Array
+    words: pa.Array
     gains: np.ndarray
 
-    @cached_property
-    def _columns(self) -> list[dict[str, int]]:
-        """For each order, the column of `gains` of each feature."""
-        by_order = [{} for _ in range(self.orders.max(initial=_WORD) + 1)]
-        for column, feature in enumerate(as_strings(self.features)):
-            by_order[self.orders[column]][feature] = column
-        return by_order
-
-    def _evidence(self, word: str) -> list[int]:
-        if word in self._columns[_WORD]:
-            return [self._columns[_WORD][word]]
-        padded = f" {word} "
-        for order in range(len(self._columns) - 1, _WORD, -1):
-            known = self._columns[order]
-            grams = [padded[at : at + order] for at in range(len(padded) - order + 1)]
-            if found := [column for column in map(known.get, grams) if column is not None]:
-                return found
-        return []
-
-    def identify(self, texts: pa.Array) -> pa.StructArray:
+    def score(self, texts: pa.Array) -> pa.StructArray:
+        """Return each text's summed `gains` from these words, and its `other` words, counted."""
         words, codes, bounds = _letter_words(texts)
-        names, confidence = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.languages:
-            evidence = ragged.int_lists([self._evidence(word) for word in as_strings(words)])
-            columns, word_bounds = evidence.flatten().to_numpy(), ragged.bounds_of(evidence)
-            shares = 1 / np.maximum(np.diff(word_bounds), 1)
-            by_word = (ragged.row_sums(row[columns], word_bounds) * shares for row in self.gains)
-            totals = np.stack([ragged.row_sums(scores[codes], bounds) for scores in by_word])
-            has_words = np.diff(bounds) > 0
-            names[has_words] = np.array(self.languages, object)[totals.argmax(axis=0)[has_words]]
-            confidence = has_words / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names), confidence], ["lang", "score"])
-
-
-def _tables(entries: pa.Table, languages: list[str], unseen: float) -> _Tables:
-    keys = entries.group_by(["order", "feature"]).aggregate([])
-    keys = keys.append_column("column", pa.array(np.arange(len(keys))))
-    entries = entries.join(keys, ["order", "feature"])
-    rows = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    gains = np.zeros((len(languages), len(keys)), np.float32)
-    gains[rows, entries["column"].to_numpy()] = np.log(entries["frequency"].to_numpy() / unseen)
-    return _Tables(languages, keys["order"].to_numpy(), keys["feature"].combine_chunks(), gains)
+        columns = pc.index_in(words, self.words).fill_null(-1).to_numpy()[codes]
+        known, missing = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+        columns, known_bounds = columns[known], np.searchsorted(known, bounds)
+        totals = np.zeros((len(texts), len(self.gains)))
+        for language, row in enumerate(self.gains):
+            totals[:, language] = ragged.row_sums(row[columns].astype(np.float64), known_bounds)
+
+        numbers, width = np.arange(len(texts) + 1), max(len(words), 1)
+        owners = np.searchsorted(bounds, missing, side="right") - 1
+        pairs, uses = np.unique(owners * width + codes[missing], return_counts=True)
+        other = pa.StructArray.from_arrays([words.take(pairs % width), uses], ["feature", "uses"])
+        lists = [
+            ragged.as_lists(totals.ravel(), numbers * len(self.gains)),
+            ragged.as_lists(other, np.searchsorted(pairs, numbers * width)),
+        ]
+        return pa.StructArray.from_arrays(lists, ["gains", "other"])
+
+
+def _common_words(gains: DataFrame, n_languages: int, max_entries: int) -> _CommonWords:
+    entries = (
+        gains.where((F.col("order") == _WORD) & (F.length("feature") <= LONGEST_WORD))
+        .orderBy(F.array_max("gains").desc(), "feature")
+        .limit(max_entries)
+        .toArrow()
+    )
+    by_word = entries["gains"].combine_chunks().flatten().to_numpy()
+    by_language = by_word.reshape(len(entries), n_languages).T.copy()
+    return _CommonWords(entries["feature"].combine_chunks(), by_language)
 
 
 class LanguageModel:
-    """Word and n-gram frequencies on the executors."""
+    """A stored table of all word and n-gram frequencies, its commonest words on the executors."""
 
-    def __init__(self, spark: SparkSession, tables: _Tables):
-        self.languages = tables.languages
-        self._tables = spark.sparkContext.broadcast(tables)
+    def __init__(self, gains: DataFrame, languages: list[str], max_order: int, max_entries: int):
+        self.languages = languages
+        self._gains = gains
+        self._max_order = max_order
+        common = _common_words(gains, len(languages), max_entries)
+        self._common = gains.sparkSession.sparkContext.broadcast(common)
 
     @classmethod
     def fit(
@@ -136,12 +152,11 @@ class LanguageModel:
         max_entries: int = 300_000,
         max_languages: int = 256,
     ) -> "LanguageModel":
-        """Count the words and n-grams of every whole `text` by its `lang`.
+        """Count the words and n-grams of every whole `text` by its `lang`, and keep them all.
 
-        The model keeps the `max_entries` highest relative frequencies, down to one in as many; a
-        rarer word is scored by its n-grams. With `max_languages`, beyond which fitting is refused,
-        that bounds the broadcast. A feature that a language lacks counts as a third as frequent as
-        the rarest kept.
+        The `max_entries` commonest words are also broadcast, which saves work and changes no
+        result. With `max_languages`, beyond which fitting is refused, that bounds the broadcast.
+        A feature that a language lacks counts as a third as frequent as the rarest of all.
 
         Rows with a null language or without letters teach nothing, and repeated rows count again.
         """
@@ -155,28 +170,73 @@ class LanguageModel:
         found = totals.select("lang").distinct().limit(max_languages + 1).collect()
         if len(found) > max_languages:
             raise ValueError(f"the texts have more than max_languages={max_languages} languages")
-        entries = (
-            lookup(counts, F.broadcast(totals), ["lang", "order"])
-            .selectExpr("lang", "`order`", "feature", "uses / total AS frequency")
-            .where(F.col("frequency") >= 1 / max_entries)
-            .orderBy(F.desc("frequency"), "lang", "order", "feature")
-            .limit(max_entries)
-            .toArrow()
+        languages = sorted(row.lang for row in found)
+        frequencies = lookup(counts, F.broadcast(totals), ["lang", "order"]).selectExpr(
+            "lang", "`order`", "feature", "uses / total AS frequency"
         )
+        gains = store(_gains(frequencies, languages), "gains")
         release(words, counts)
-        unseen = (pc.min(entries["frequency"]).as_py() or math.inf) / 3
-        return cls(docs.sparkSession, _tables(entries, sorted(row.lang for row in found), unseen))
-
-    def identify(self, text: Column | str) -> Column:
-        """Return a struct of the likeliest `lang` of a whole text and its probability as `score`.
-
-        A text that is null or has no letter is `und` with score 0, as is every text for a model
-        that was fitted on nothing. Ties go to the first language by code point.
+        return cls(gains, languages, max_order, max_entries)
+
+    def _by_language(self, combine: Callable[[Column], Column]) -> Column:
+        gains = (combine(F.col("gains")[place]) for place in range(len(self.languages)))
+        return F.array(*gains).cast("array<double>")
+
+    def _word_gains(self, words: DataFrame) -> DataFrame:
+        """Return the `gains` of each distinct `word`, from the first order that knows of it."""
+        steps = []
+        for order in (_WORD, *range(self._max_order, _WORD, -1)):
+            known = self._gains.where(F.col("order") == order).select("feature", "gains")
+            if order == _WORD:
+                scored = lookup(words, known, "feature", "left")
+            else:
+                grams = _grams(words, order, order).select("word", "feature")
+                found = lookup(grams, known, "feature")
+                means = found.groupBy("word").agg(self._by_language(F.avg).alias("gains"))
+                scored = words.join(means, "word", "left")
+            steps.append(store(scored, "word-gains"))
+            words = steps[-1].where("gains IS NULL").drop("gains")
+            if words.isEmpty():
+                break
+        return reduce(DataFrame.unionByName, steps).where("gains IS NOT NULL").drop("feature")
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """Return each row's `doc_id`, likeliest `lang`, and the probability of that as `score`.
+
+        Texts are read whole, and rows whose id is null or repeats are each judged alone. A text
+        that is null or has no letter is `und` with score 0, as is every text for a model that was
+        fitted on nothing. Ties go to the first language by code point.
         """
-        tables = self._tables
-
-        @F.arrow_udf("struct<lang: string, score: double>")
-        def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(tables.value.identify, ragged.text_slices(batches))
-
-        return language(text)
+        common = self._common
+
+        @F.arrow_udf("gains array<double>, other array<struct<feature: string, uses: long>>")
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(common.value.score, ragged.text_slices(batches))
+
+        begun = docs.select("doc_id", score("text").alias("begun"))
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        texts = store(begun.select(row_id, "doc_id", "begun.*"), "texts")
+        other = texts.select("row_id", F.inline("other")).select("*", _word_key())
+        word_gains = self._word_gains(other.select("feature").distinct().select("*", _word_key()))
+        rest = (
+            lookup(other, word_gains, "word")
+            .groupBy("row_id")
+            .agg(self._by_language(lambda gain: F.sum(gain * F.col("uses"))).alias("rest"))
+        )
+        totals = F.coalesce(F.zip_with("gains", "rest", lambda one, two: one + two), "gains")
+        # A known word has a positive gain in the language that it was seen in.
+        is_judged = F.expr("size(gains) > 0 AND (array_max(gains) > 0 OR size(other) > 0)")
+        place = F.array_position("totals", F.col("best")).cast("int")
+        lang = F.element_at(F.lit(self.languages).cast("array<string>"), place)
+        odds = F.expr("aggregate(totals, 0D, (odds, total) -> odds + exp(total - best))")
+        return (
+            texts.withColumn("is_judged", is_judged)
+            .join(rest, "row_id", "left")
+            .withColumn("totals", totals)
+            .withColumn("best", F.array_max("totals"))
+            .select(
+                "doc_id",
+                F.when(F.col("is_judged"), lang).otherwise(UNDETERMINED).alias("lang"),
+                F.when(F.col("is_judged"), 1 / odds).otherwise(0.0).alias("score"),
+            )
+        )

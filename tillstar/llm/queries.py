@@ -181,7 +181,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, from a model that has not seen a third of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
-    found = LanguageModel.fit(docs.where(~held_out)).identify("text")
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    found = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score"
     )
