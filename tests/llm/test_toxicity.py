@@ -37,6 +37,18 @@ def test_pairs_of_terms_are_learned_where_single_terms_say_nothing(corpus):
     assert _held_out_accuracy(linear, corpus) < 0.7
 
 
+def test_a_pair_is_learned_among_hundreds_of_commoner_terms(spark):
+    # Made up for the test: 300 fillers are each in 70% of the rows, a slur or a group in half.
+    rng, rows = random.Random(9), []
+    fillers = [a + b + c for a in "bcdfghjklm" for b in "aeiou" for c in "nprstw"]
+    for doc_id in range(-1000, 1400):
+        slur, group = rng.randrange(2), rng.randrange(2)
+        words = [word for word in fillers if rng.random() < 0.7]
+        rows.append((doc_id, " ".join([*words, SLURS[slur], GROUPS[group]]), int(slur == group)))
+    corpus = documents(spark, rows, "truth int")
+    assert _held_out_accuracy(ToxicityModel.fit(corpus, _labels(corpus)), corpus) > 0.97
+
+
 def test_odd_rows_are_scored_and_a_long_text_is_read_to_its_end(spark, corpus):
     odd_labels = [(None, 1), (3, None), (4, 0), (4, 1), (77_777, 1)]
     labels = _labels(corpus).union(spark.createDataFrame(odd_labels, "doc_id long, toxic int"))

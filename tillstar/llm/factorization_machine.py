@@ -11,23 +11,19 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tillstar.llm.ragged import bounds_of, keep_where, row_sums
+from tillstar.llm.ragged import as_lists, bounds_of, keep_where, row_sums
 
 
 @dataclass(frozen=True)
 class Training:
     """How a machine is fitted.
 
-    Parameters go to the `frequent_terms` commonest terms, which may matter only in pairs, and to
-    at most `telling_terms` others whose G statistic against the label reaches `min_evidence`.
-    Noise from all the rest would add up in a long text. The two penalties are priors: they are
-    weighed against the loss of the whole sample.
+    Every term that occurs in more than one set gets a weight and factors. The two penalties keep
+    noise from adding up in a long text. They are priors: they are weighed against the loss of the
+    whole sample.
     """
 
     factors: int = 8
-    frequent_terms: int = 256
-    telling_terms: int = 20_000
-    min_evidence: float = 10.0
     steps: int = 800
     batch_rows: int = 128
     learning_rate: float = 0.1
@@ -40,24 +36,19 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    parts = np.stack([hits, trials - hits])
-    return (parts * np.log(np.maximum(parts, 1) / np.maximum(trials, 1))).sum(axis=0)
+class _Adam:
+    """Running moments of the slopes of a table, whose rows each count their own steps."""
 
+    def __init__(self, rows: int, columns: int):
+        self._mean, self._variance = np.zeros((2, rows, columns), np.float32)
+        self._steps = np.zeros((rows, 1), np.float32)
 
-def _choose_terms(sets: pa.ListArray, labels: np.ndarray, training: Training) -> np.ndarray:
-    counts = np.bincount(sets.flatten().to_numpy())
-    hits = np.bincount(sets.filter(labels == 1).flatten().to_numpy(), minlength=len(counts))
-    terms = np.flatnonzero(counts > 1)
-    counts, hits = counts[terms], hits[terms]
-    evidence = 2 * (
-        _log_likelihood(hits, counts)
-        + _log_likelihood(labels.sum() - hits, len(labels) - counts)
-        - _log_likelihood(labels.sum(), np.int64(len(labels)))
-    )
-    telling = np.argsort(-evidence, kind="stable")[: training.telling_terms]
-    frequent = np.argsort(-counts, kind="stable")[: training.frequent_terms]
-    return terms[np.union1d(telling[evidence[telling] >= training.min_evidence], frequent)]
+    def direction(self, slopes: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        mean, variance, steps = self._mean[rows], self._variance[rows], self._steps[rows] + 1
+        mean += 0.1 * (slopes - mean)
+        variance += 0.001 * (np.square(slopes) - variance)
+        self._mean[rows], self._variance[rows], self._steps[rows] = mean, variance, steps
+        return mean / (1 - 0.9**steps) / (np.sqrt(variance / (1 - 0.999**steps)) + 1e-9)
 
 
 @dataclass
@@ -85,7 +76,7 @@ class FactorizationMachine:
         shares[:, 0] -= 0.5 * np.square(shares[:, 1:]).sum(axis=1)
         sums = np.stack([row_sums(column[rows], bounds) for column in shares.T], axis=1)
         log_odds = self.bias + sums[:, 0] + 0.5 * np.square(sums[:, 1:]).sum(axis=1)
-        return _sigmoid(log_odds), sums[:, 1:]
+        return _sigmoid(log_odds.astype(np.float64)), sums[:, 1:]
 
     def probabilities(self, rows: pa.ListArray) -> np.ndarray:
         """Return the probability of label 1 for sets of distinct parameter rows."""
@@ -108,27 +99,43 @@ class FactorizationMachine:
     ) -> "FactorizationMachine":
         """Minimise the penalised log loss with Adam, on seeded mini-batches."""
         random = np.random.default_rng(training.seed)
-        terms = _choose_terms(sets, labels, training)
-        parameters = random.normal(0, 0.01, (len(terms), 1 + training.factors))
+        counts = np.bincount(sets.flatten().to_numpy())
+        terms = np.flatnonzero(counts > 1)
+        parameters = np.zeros((len(terms), 1 + training.factors), np.float32)
         prior = (labels.sum() + 0.25) / (len(labels) + 1)
         machine = cls(terms, parameters, float(np.log(prior / (1 - prior))))
         if not len(terms):
             return machine
 
-        rows = machine.rows_of(sets)
-        # Pairs outnumber terms, so factors move in smaller steps than weights.
-        rates = training.learning_rate * np.array([1.0] + [0.1] * training.factors)
-        mean, variance = np.zeros((2, *parameters.shape))
-        for step in range(1, training.steps + 1):
+        rows, counts = machine.rows_of(sets), counts[terms]
+        weights, factors = parameters[:, :1], parameters[:, 1:]
+        # The thousands of rare terms of a long text all move one way, and their pairs would swamp
+        # its score. So the rarer a term, the smaller its factors start and the slower they move.
+        pace = np.sqrt(counts / counts.max()).astype(np.float32)[:, None]
+        factors += pace * random.normal(0, 0.01, factors.shape).astype(np.float32)
+        weight_moments, factor_moments = _Adam(*weights.shape), _Adam(*factors.shape)
+        for step in range(training.steps):
             batch = random.integers(len(labels), size=training.batch_rows)
-            slopes, bias_slope = machine._gradients(rows.take(batch), labels[batch])
-            lengths = np.linalg.norm(parameters[:, 1:], axis=1, keepdims=True) + 1e-3
-            slopes[:, 0] += training.weight_penalty / len(labels) * np.sign(parameters[:, 0])
-            slopes[:, 1:] += training.factor_penalty / len(labels) * parameters[:, 1:] / lengths
-            mean += 0.1 * (slopes - mean)
-            variance += 0.001 * (np.square(slopes) - variance)
-            direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-9)
-            cooling = 1 - (step - 1) / training.steps
-            parameters -= cooling * rates * direction
+            # Slopes are worked out on a machine of just the terms that the batch holds.
+            drawn = rows.take(batch)
+            coded = drawn.flatten().dictionary_encode()
+            held, codes = coded.dictionary.to_numpy().astype(np.intp), coded.indices.to_numpy()
+            part = cls(held, parameters.take(held, axis=0), machine.bias)
+            slopes, bias_slope = part._gradients(as_lists(codes, bounds_of(drawn)), labels[batch])
+
+            weight_slopes = training.weight_penalty / len(labels) * np.sign(weights)
+            weight_slopes[held] += slopes[:, :1]
+            # Each occurrence of a term bears an equal share of the penalty on its factors.
+            shares = np.bincount(codes) / counts[held] / training.batch_rows
+            own = part.parameters[:, 1:]
+            pull = training.factor_penalty * shares / (np.linalg.norm(own, axis=1) + 1e-3)
+            factor_slopes = slopes[:, 1:] + pull.astype(np.float32)[:, None] * own
+
+            cooling = 1 - step / training.steps
+            rate = cooling * training.learning_rate
+            weights -= rate * weight_moments.direction(weight_slopes)
+            # Pairs outnumber terms, so factors move in smaller steps than weights.
+            moves = 0.1 * rate * pace[held] * factor_moments.direction(factor_slopes, held)
+            factors[held] = own - moves
             machine.bias -= cooling * float(bias_slope)
         return machine

@@ -88,7 +88,7 @@ class _Scorer:
 
 
 class ToxicityModel:
-    """A fitted machine on the executors. `Training` bounds its size, whatever the corpus."""
+    """A fitted machine on the executors. `HASH_BITS` bounds its size, whatever the corpus."""
 
     def __init__(self, spark: SparkSession, machine: FactorizationMachine):
         prepare_executors(spark)
