@@ -1,11 +1,13 @@
+import pickle
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
-from tillstar.llm import queries
-from tillstar.llm.factorization_machine import Training
+from tillstar.llm import queries, ragged
+from tillstar.llm.factorization_machine import FactorizationMachine, Training
 from tillstar.llm.toxicity import ToxicityModel
 
 # Made up for the test: each slur is toxic beside one invented group and harmless beside the other.
@@ -83,3 +85,16 @@ def test_held_out_documents_of_the_sample_are_judged_well(spark, data_root):
     rows = judged.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     assert np.mean([row.toxic for row in rows if row.predicted]) > 0.95
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.85
+
+
+def test_fitting_makes_no_copy_of_the_sample_and_leaves_a_small_machine():
+    terms = np.tile(np.arange(0, 500_000, 1000, dtype=np.int32), 16_000)
+    sets = ragged.as_lists(terms, np.arange(0, len(terms) + 1, 500))
+    tracemalloc.start()
+    try:
+        machine = FactorizationMachine.fit(sets, np.arange(len(sets)) % 2, Training(steps=3))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < terms.nbytes / 2
+    assert len(machine.terms) == 500 and len(pickle.dumps(machine)) < 50_000

@@ -13,6 +13,8 @@ import pyarrow as pa
 
 from tillstar.llm.ragged import as_lists, bounds_of, keep_where, row_sums
 
+_TERMS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class Training:
@@ -36,6 +38,15 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def _term_counts(sets: pa.ListArray) -> np.ndarray:
+    """Count in slices, because NumPy makes a 64-bit copy of all the terms that it is given."""
+    terms = sets.flatten().to_numpy()
+    counts = np.zeros(terms.max(initial=0) + 1, np.int32)
+    for start in range(0, len(terms), _TERMS_AT_ONCE):
+        np.add.at(counts, terms[start : start + _TERMS_AT_ONCE], np.int32(1))
+    return counts
+
+
 class _Adam:
     """Running moments of the slopes of a table, whose rows each count their own steps."""
 
@@ -99,7 +110,7 @@ class FactorizationMachine:
     ) -> "FactorizationMachine":
         """Minimise the penalised log loss with Adam, on seeded mini-batches."""
         random = np.random.default_rng(training.seed)
-        counts = np.bincount(sets.flatten().to_numpy())
+        counts = _term_counts(sets)
         terms = np.flatnonzero(counts > 1)
         parameters = np.zeros((len(terms), 1 + training.factors), np.float32)
         prior = (labels.sum() + 0.25) / (len(labels) + 1)
@@ -107,7 +118,7 @@ class FactorizationMachine:
         if not len(terms):
             return machine
 
-        rows, counts = machine.rows_of(sets), counts[terms]
+        counts = counts[terms]
         weights, factors = parameters[:, :1], parameters[:, 1:]
         # The thousands of rare terms of a long text all move one way, and their pairs would swamp
         # its score. So the rarer a term, the smaller its factors start and the slower they move.
@@ -117,7 +128,7 @@ class FactorizationMachine:
         for step in range(training.steps):
             batch = random.integers(len(labels), size=training.batch_rows)
             # Slopes are worked out on a machine of just the terms that the batch holds.
-            drawn = rows.take(batch)
+            drawn = machine.rows_of(sets.take(batch))
             coded = drawn.flatten().dictionary_encode()
             held, codes = coded.dictionary.to_numpy().astype(np.intp), coded.indices.to_numpy()
             part = cls(held, parameters.take(held, axis=0), machine.bias)
@@ -138,4 +149,5 @@ class FactorizationMachine:
             moves = 0.1 * rate * pace[held] * factor_moments.direction(factor_slopes, held)
             factors[held] = own - moves
             machine.bias -= cooling * float(bias_slope)
-        return machine
+        # A new machine lacks the index of rows by term, which is cheaper to rebuild than to send.
+        return cls(terms, parameters, machine.bias)

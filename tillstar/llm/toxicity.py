@@ -49,7 +49,7 @@ def _term_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_terms: int, seed: int
-) -> pa.Table:
+) -> pa.RecordBatch:
     """Fetch the first labelled documents, in a seeded order, that fit into both bounds."""
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     chosen = (
@@ -72,7 +72,13 @@ def _training_sample(
     fitting = examples.select("doc_id", (so_far <= max_terms).alias("fits")).where("fits")
     sample = examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
     release(examples)
-    return sample.sort_by("doc_id")
+    # Each copy is given back before the next is made, which Arrow's allocator would put off.
+    pool = pa.default_memory_pool()
+    sample = pa.record_batch([x.combine_chunks() for x in sample.columns], sample.column_names)
+    pool.release_unused()
+    sample = sample.sort_by("doc_id")
+    pool.release_unused()
+    return sample
 
 
 @dataclass(eq=False)
@@ -115,7 +121,7 @@ class ToxicityModel:
         """
         prepare_executors(docs.sparkSession)
         sample = _training_sample(docs, labels, max_rows, max_terms, training.seed)
-        sets, toxic = sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
+        sets, toxic = sample["terms"], sample["toxic"].to_numpy()
         return cls(docs.sparkSession, FactorizationMachine.fit(sets, toxic, training))
 
     def score(self, text: Column | str) -> Column:
