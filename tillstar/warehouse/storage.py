@@ -28,7 +28,7 @@ from tillstar.schemas import (
 from tillstar.session import run_together
 from tillstar.sources import files
 from tillstar.sources.exports import Exports
-from tillstar.sources.parquet_tables import no_rows, replace_table
+from tillstar.sources.parquet_tables import COMPRESSION, no_rows, replace_table
 from tillstar.warehouse.dimensions import build_dim_channel, build_dim_date
 from tillstar.warehouse.star import Star
 
@@ -44,6 +44,7 @@ DateRange = tuple[date, date]
 
 # Sorting serves lookups by date; Bloom filters let those by customer or product skip row groups.
 _FACT_OPTIONS = {
+    "compression": COMPRESSION,
     "partitionOverwriteMode": "static",
     "parquet.bloom.filter.enabled#customer_id": "true",
     "parquet.bloom.filter.enabled#product_id": "true",
@@ -66,16 +67,24 @@ def month_of_path(path: str) -> date:
     return date.fromisoformat(path.rpartition("=")[2])
 
 
-def write_fact(lines: DataFrame, folder: str, version: int) -> list[str]:
-    """Store lines that have a `fact_id`, and return the folder of each of their months."""
-    batch = f"{FACT}/batch={version}"
+def gather_months(lines: DataFrame) -> DataFrame:
+    """Shuffle scattered lines that have a `fact_id`, so that each month takes few files."""
     # The salt deals a large month out to several tasks and leaves a small one in few files.
     # Rebalancing then splits and merges those parts to an even size.
     salt = F.expr(f"(fact_id DIV {SALT_RUN}) % {SALTS}")
+    salted = lines.withColumns({FACT_PARTITION: F.trunc("order_date", "month"), "salt": salt})
+    return salted.hint("rebalance", FACT_PARTITION, "salt").drop(FACT_PARTITION, "salt")
+
+
+def write_fact(lines: DataFrame, folder: str, version: int) -> list[str]:
+    """Store lines that have a `fact_id`, and return the folder of each of their months.
+
+    Nothing is shuffled: a task writes one file for each month that it holds. Numbering leaves
+    lines evenly dealt out already; `gather_months` prepares others.
+    """
+    batch = f"{FACT}/batch={version}"
     (
-        lines.withColumns({FACT_PARTITION: F.trunc("order_date", "month"), "salt": salt})
-        .hint("rebalance", FACT_PARTITION, "salt")
-        .drop("salt")
+        lines.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
         .sortWithinPartitions(FACT_PARTITION, "order_date", "customer_id")
         .write.mode("overwrite")
         .options(**_FACT_OPTIONS)
@@ -230,11 +239,11 @@ def write_star(star: Star, folder: str, exports: Exports | None = None) -> Store
         return {FACT: months, "dim_date": _write_calendar(star, target, 0, months)}
 
     def write_dimension(name: str) -> None:
-        getattr(star, name).write.mode("overwrite").parquet(f"{target}/{name}")
+        replace_table(getattr(star, name), f"{target}/{name}")
 
     def keep_rows(export: str) -> None:
         rows = exports.read(export).select(*EXPORT_SCHEMAS[export].names, "row_no")
-        rows.write.mode("overwrite").parquet(f"{target}/loaded/{export}")
+        replace_table(rows, f"{target}/loaded/{export}")
 
     others = ("dim_customers", "dim_products", "dim_channel")
     loaded = list(EXPORT_SCHEMAS) if exports else None
