@@ -6,7 +6,8 @@ proportion to its buyers. `score` is proportional to the chance of that.
 
 The top of each buyer's list is exact, yet buyers are never paired with the whole catalogue. Within
 a *shelf*, which is one sub-category or the whole shop, scores fall with popularity. A buyer who
-owns m products of a shelf therefore finds their best n among its first n + m.
+owns m products of a shelf therefore finds their best n among its first n + m. The score at
+place n + m of any shelf is also a floor for their best n, so lower offers are never shuffled.
 """
 
 from datetime import date
@@ -24,6 +25,8 @@ from tillstar.warehouse.star import Star
 PRIOR_PRODUCTS = 20
 
 _SHELF = ["whole_shop", "shelf"]
+# Buyers meet a shelf in pages of this many products, instead of product by product.
+_PAGE_SIZE = 32
 
 
 def purchase_history(star: Star) -> DataFrame:
@@ -58,18 +61,34 @@ def _ranked_shelves(owned: DataFrame) -> DataFrame:
     return materialize(shelves, "shelves")
 
 
+def _offers(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Score each buyer's shelves to their `depth`, keeping what reaches the buyer's floor."""
+    own_taste = F.when(F.col("whole_shop"), 0).otherwise(F.col("owned") * F.col("shelf_share"))
+    score = own_taste + PRIOR_PRODUCTS * F.col("shop_share")
+    deepest = lookup(tastes.withColumnRenamed("depth", "rank"), shelves, [*_SHELF, "rank"])
+    floors = deepest.groupBy("customer_id").agg(F.max(score).alias("floor"))
+    pages = shelves.groupBy(*_SHELF, F.ceil(F.col("rank") / _PAGE_SIZE).alias("page")).agg(
+        F.collect_list(F.struct("rank", "product_id", "shelf_share", "shop_share")).alias("listed")
+    )
+    floored = lookup(tastes, floors, "customer_id", "left")
+    slots = repeat_rows(floored.withColumn("pages", F.ceil(F.col("depth") / _PAGE_SIZE)), "pages")
+    return (
+        lookup(slots.withColumnRenamed("repeat", "page"), pages, [*_SHELF, "page"])
+        .select("*", F.inline("listed"))
+        .where((F.col("rank") <= F.col("depth")) & (score >= F.zeroifnull("floor")))
+        .select("customer_id", "product_id", score.alias("score"))
+    )
+
+
 def product_recommendations(history: DataFrame, cut_off: date, n: int = 10) -> DataFrame:
     """The best `n` new products for everyone in `history` who bought before `cut_off`."""
     owned = history.where(F.col("first_bought") < cut_off)
     tastes = _on_shelves(owned).groupBy("customer_id", *_SHELF).agg(F.count("*").alias("owned"))
-    slots = repeat_rows(tastes.withColumn("depth", F.col("owned") + n), "depth")
-    own_taste = F.when(F.col("whole_shop"), 0).otherwise(F.col("owned") * F.col("shelf_share"))
-    offers = lookup(
-        slots.withColumnRenamed("repeat", "rank"), _ranked_shelves(owned), [*_SHELF, "rank"]
-    )
+    tastes = materialize(tastes, "tastes").withColumn("depth", F.col("owned") + n)
     candidates = (
-        offers.groupBy("customer_id", "product_id")
-        .agg(F.max(own_taste + PRIOR_PRODUCTS * F.col("shop_share")).alias("score"))
+        _offers(tastes, _ranked_shelves(owned))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     best = top_n(candidates, n, [F.desc("score"), "product_id"], ["customer_id"])
