@@ -124,7 +124,7 @@ def _meta(star: Star, company: str) -> DataFrame:
 
 def write_dashboard(star: Star, output: str, company: str = COMPANY) -> None:
     """Replace the document with the figures of a star's registered customers."""
-    spark, star = star.spark, known_customers(star).with_stored_orders()
+    spark, star = star.spark, known_customers(star, many_reports=True).with_stored_orders()
 
     def compute(build) -> DataFrame:
         return materialize(build(star), "section")
