@@ -57,7 +57,9 @@ def wide_lines(star: Star) -> DataFrame:
     product, customer = ["product_name", "category", "brand"], ["city", "region"]
     calendar = ["year", "quarter", "is_weekend", "is_festive_season"]
     prices = [F.col("unit_price").alias("catalogue_price"), "cost_price"]
-    lines = join_dimensions(star.sold_items, star, [*product, *prices], customer, calendar)
+    # The product's columns are the widest, so they come last and are not shuffled with the lines.
+    located = join_dimensions(star.sold_items, star, customer=customer)
+    lines = join_dimensions(located, star, [*product, *prices], calendar=calendar)
     return narrow_amounts(line_profit(lines)).select(
         *("order_item_id", "order_id", "customer_id", "product_id", "order_date", "order_status"),
         F.col("unit_price").alias("sale_price"),
