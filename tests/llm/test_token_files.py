@@ -1,5 +1,6 @@
 import random
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer, models
 
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
 from tests.support import assert_same_rows
-from tillstar.llm import queries
+from tillstar.llm import queries, token_files
 from tillstar.llm.token_files import Layout, TokenFile, read_token_files, write_token_files
 
 
@@ -90,3 +91,22 @@ def test_the_checksums_of_the_sample_are_those_of_the_library(spark, sample_shop
     expected = _expected(rows, queries.tokenizer_file(queries.WORD_TOKENIZER), 2)
     wanted = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in expected]
     assert_same_rows(queries.token_files(spark, sample_shop), wanted)
+
+
+@pytest.mark.parametrize("tokenizer", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
+def test_new_words_reach_the_library_in_few_texts_and_keep_their_ids(tokenizer):
+    # The words are made up for the test; some change their length when they are normalised.
+    rng, file = random.Random(3), queries.tokenizer_file(tokenizer)
+    parts = [*"abcXYZ09İßΣ中😀$-\n\t\xa0\u212b\u0958", "e\u0301", "'s", "<|endoftext|>", "ﬁ"]
+    texts = [
+        "".join(f" {''.join(rng.choices(parts, k=4))}{rng.choice('zİ!😀')}" for _ in range(50))
+        for _ in range(100)
+    ]
+    texts += [" ".join(reversed(text.split(" "))) for text in texts]
+    encoder = token_files._Encoder(file.read_text(encoding="utf-8"), True, Layout(2))
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    (found,) = encoder.encode([pa.record_batch({"doc_id": range(200), "text": texts})])
+    wanted = [ids for *_, ids in _expected(enumerate(texts), file, 2)]
+    assert [ids.tolist() for ids in np.split(found.tokens, found.starts[1:])] == wanted
+    alone = sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list)
+    assert alone + library.encode.call_count < 500

@@ -18,11 +18,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ from tillstar.sources.files import qualified
 
 _BATCH_TOKENS = 1 << 20
 _WORDS_PER_CALL = 2000
+_WORDS_PER_TEXT = 250
+# Words from a space to a visible character can stand in a row, as they did in their own texts.
+_JOINABLE = r"(?s)^ .*[\pL\pN\pP\pS]$"
 # The tokenizer takes most of the time here, so a miss costs more than in other operators.
 _CACHED_WORDS = 1 << 19
 _FILE_SCHEMA = "file string, n_sequences long, n_tokens long"
@@ -80,7 +85,7 @@ class _Encoder:
 
     @property
     def _cache(self) -> WordCache:
-        return worker_cache(self._library_ids, _CACHED_WORDS)
+        return worker_cache(self._word_ids, _CACHED_WORDS)
 
     def _library_ids(self, texts: pa.Array) -> pa.ListArray:
         strings, parts = as_strings(texts), [ragged.int_lists([])]
@@ -90,10 +95,26 @@ class _Encoder:
             parts.append(ragged.int_lists([encoding.ids for encoding in encodings]))
         return pa.concat_arrays(parts)
 
+    def _joined_ids(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, and give each the ids that begin within it."""
+        encoding = self._tokenizer.encode("".join(as_strings(words)), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        cuts = ragged.bounds_from(pc.utf8_length(words).to_numpy())
+        return ragged.as_lists(np.array(encoding.ids, np.int32), np.searchsorted(starts, cuts))
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in few texts: setting a text up costs the library more than a word does."""
+        joinable = pc.match_substring_regex(words, _JOINABLE).to_numpy(zero_copy_only=False)
+        joined, parts = words.filter(joinable), [self._library_ids(words.filter(~joinable))]
+        for start in range(0, len(joined), _WORDS_PER_TEXT):
+            parts.append(self._joined_ids(joined[start : start + _WORDS_PER_TEXT]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(joinable, kind="stable")))
+
     def splits_at_words(self) -> bool:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probes = pa.array([_PROBE, *(f"a {token} b" for token in added)], pa.large_string())
-        return self._cache.ids_of(probes).equals(self._library_ids(probes))
+        whole, ways = self._library_ids(probes), (self._library_ids, self._word_ids)
+        return all(WordCache(by_word).ids_of(probes).equals(whole) for by_word in ways)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         for batch in batches:
