@@ -18,7 +18,7 @@ from tillstar.sources.exports import Exports
 from tillstar.sources.files import publishing
 from tillstar.sources.markdown import write_markdown
 from tillstar.sources.parquet_tables import replace_table, replace_tables
-from tillstar.warehouse.star import ExportStar
+from tillstar.warehouse.star import ExportStar, LoadStar
 from tillstar.warehouse.storage import StoredStar, model_manifest, write_star
 
 
@@ -51,7 +51,7 @@ def load_star_schema(exports: Exports, output: str, as_of: date = AS_OF) -> Data
     spark = exports.spark
     copies, quality = f"{output}/{layout.CSV_COPIES}", f"{output}/{layout.QUALITY}"
     # The fact and the quality report share one search for repeated ids.
-    source = ExportStar(exports, as_of, dedupe=cache(dedupe_rare))
+    source = LoadStar(exports, as_of, dedupe=cache(dedupe_rare))
     with publishing(spark, copies), publishing(spark, quality):
         star = write_star(source, f"{output}/{layout.WAREHOUSE}", exports)
         steps = [

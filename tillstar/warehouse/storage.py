@@ -28,7 +28,7 @@ from tillstar.schemas import (
 from tillstar.session import run_together
 from tillstar.sources import files
 from tillstar.sources.exports import Exports
-from tillstar.sources.parquet_tables import COMPRESSION, no_rows, replace_table
+from tillstar.sources.parquet_tables import COMPRESSION, DELTA_ENCODING, no_rows, replace_table
 from tillstar.warehouse.dimensions import build_dim_channel, build_dim_date
 from tillstar.warehouse.star import Star
 
@@ -44,6 +44,7 @@ DateRange = tuple[date, date]
 
 # Sorting serves lookups by date; Bloom filters let those by customer or product skip row groups.
 _FACT_OPTIONS = {
+    **DELTA_ENCODING,
     "compression": COMPRESSION,
     "partitionOverwriteMode": "static",
     "parquet.bloom.filter.enabled#customer_id": "true",
@@ -85,7 +86,7 @@ def write_fact(lines: DataFrame, folder: str, version: int) -> list[str]:
     batch = f"{FACT}/batch={version}"
     (
         lines.withColumn(FACT_PARTITION, F.trunc("order_date", "month"))
-        .sortWithinPartitions(FACT_PARTITION, "order_date", "customer_id")
+        .sortWithinPartitions(FACT_PARTITION, "order_date", "fact_id")
         .write.mode("overwrite")
         .options(**_FACT_OPTIONS)
         .partitionBy(FACT_PARTITION)
@@ -243,7 +244,7 @@ def write_star(star: Star, folder: str, exports: Exports | None = None) -> Store
 
     def keep_rows(export: str) -> None:
         rows = exports.read(export).select(*EXPORT_SCHEMAS[export].names, "row_no")
-        replace_table(rows, f"{target}/loaded/{export}")
+        replace_table(rows, f"{target}/loaded/{export}", **DELTA_ENCODING)
 
     others = ("dim_customers", "dim_products", "dim_channel")
     loaded = list(EXPORT_SCHEMAS) if exports else None
