@@ -2,7 +2,9 @@
 
 from unittest.mock import Mock
 
+from tests.traffic import rows_shuffled
 from tillstar.operators import dedupe
+from tillstar.queries import jobs
 from tillstar.queries.inputs import open_star, output_with_warehouse
 
 
@@ -12,3 +14,17 @@ def test_few_items_are_sorted_by_id_when_the_star_is_stored(spark, sample_shop,
     output_with_warehouse(spark, sample_shop, None)
     (items,) = (call.args[0] for call in by_key.call_args_list if call.args[1] == "order_item_id")
     assert items.count() < open_star(spark, sample_shop).exports.order_items.count() / 10
+
+
+def test_an_export_shuffles_items_once_and_sorts_few_customers_by_id(
+    spark, sample_shop, nothing_is_small, monkeypatch
+):
+    by_key = Mock(wraps=dedupe.dedupe_by_key)
+    monkeypatch.setattr(dedupe, "dedupe_by_key", by_key)
+    exports = open_star(spark, sample_shop).exports
+    items = exports.order_items.count()
+    shuffled = rows_shuffled(spark, lambda: jobs.export_bi_model(spark, sample_shop))
+    # The other large shuffle is that of the ids alone, in the search for repeats.
+    assert sum(rows > items * 0.9 for rows in shuffled) == 2
+    (customers,) = (call.args[0] for call in by_key.call_args_list if call.args[1] == "customer_id")
+    assert customers.count() < exports.customers.count() / 5
