@@ -1,14 +1,23 @@
-"""Counting the rows that Spark shuffles for a piece of work."""
+"""Counting the rows that Spark reads and shuffles for a piece of work."""
 
 from collections.abc import Callable
 
 
-def rows_shuffled(spark, work: Callable[[], object]) -> list[int]:
-    """Run `work`, and return the rows that each of its stages wrote to a shuffle."""
+def _stages_of(spark, work: Callable[[], object]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
     work()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     stages = filter(tracker.getStageInfo, {x for job in jobs if job for x in job.stageIds})
-    return [context.statusStore().lastStageAttempt(x).shuffleWriteRecords() for x in stages]
+    return [context.statusStore().lastStageAttempt(x) for x in stages]
+
+
+def rows_shuffled(spark, work: Callable[[], object]) -> list[int]:
+    """Run `work`, and return the rows that each of its stages wrote to a shuffle."""
+    return [stage.shuffleWriteRecords() for stage in _stages_of(spark, work)]
+
+
+def rows_read(spark, work: Callable[[], object]) -> list[int]:
+    """Run `work`, and return the rows that each of its stages read from files."""
+    return [stage.inputRecords() for stage in _stages_of(spark, work)]
