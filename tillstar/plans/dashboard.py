dashboard_payload: let sections share their passes over the fact

Symptom: Writing the dashboard scanned the whole fact eight times and scored the buyers twice.
Evidence: On sf0.1 the categories, the best sellers and the ticker each read the fact twice, which is 1.9 million of the 5,861,632 rows read.
Fix: Categories and best sellers start from one table of sums by product and channel, both RFM sections from one table of scored buyers, and the ticker reads only the days of the sixty latest delivered orders, which hold all of its lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2542 -> 2158 s, shuffle 6.74 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.48 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 12642 -> 11878 s, shuffle 46.52 -> 43.26 GB, spill 7.38 -> 7.27 GB, read 40.46 -> 26.83 GB, longest task 77 -> 64 s, peak JVM execution memory of a task 1162 -> 1153 MB; with hot keys, at 1 GB of input CPU 2509 -> 2443 s, shuffle 6.13 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.35 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -1,7 +1,7 @@
 """Every figure that the dashboard shows, as one JSON document.
 
-Spark computes each section as one nested row, puts the rows together and writes the JSON. Nothing
-is collected, and amounts keep every digit.
+Spark computes each section as one nested row, puts the rows together and writes the JSON. No
+figure is collected, and amounts keep every digit.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tillstar.plans import layout
 from tillstar.plans.load import open_warehouse
 from tillstar.reports import channels, cohorts, kpis, orders, rfm
-from tillstar.rules import COMPANY, CURRENCY
+from tillstar.rules import CHANNELS, COMPANY, CURRENCY, DELIVERED
+from tillstar.schemas import FACT_PARTITION
 from tillstar.scratch import materialize, release, scratch_folder
 from tillstar.session import run_together
 from tillstar.sources.files import IncompleteOutputError, join_parts, read_text, write_text
-from tillstar.warehouse.slicing import known_customers
+from tillstar.sources.parquet_tables import COMPRESSION
+from tillstar.warehouse.slicing import filter_delivered, known_customers
 from tillstar.warehouse.star import Star
 
 # The sections that the whole shop and each channel have, and the column that orders each.
@@ -29,6 +31,9 @@ _SLICE_SECTIONS = {
     "region_performance": (channels.channel_region_performance, "position"),
 }
 
+# Those of them that need no more of the fact than its sums by channel and product.
+_PRODUCT_SECTIONS = ("category_performance", "top_products")
+
 # Columns that place a record in the document, or identify a person or line, and are not shown.
 _HIDDEN = ("slice", "position", "customer_id", "order_item_id")
 
@@ -59,14 +64,32 @@ def _side_by_side(parts: Sequence[DataFrame], *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(*values)
 
 
+def _product_sums(star: Star) -> DataFrame:
+    """Add delivered lines up by product and standard channel, under the names of their columns.
+
+    Lines without a price are kept apart, because their units have no part in the profit.
+    """
+    channel = F.when(F.col("channel").isin(*CHANNELS), F.col("channel")).alias("channel")
+    return (
+        filter_delivered(star.sold_items)
+        .groupBy("product_id", channel, F.isnull("sales_amount").alias("unpriced"))
+        .agg(*(F.sum(name).alias(name) for name in ("quantity", "sales_amount")))
+        .withColumn("order_status", F.lit(DELIVERED))
+    )
+
+
 def _channel_sections(star: Star) -> DataFrame:
+    sums = materialize(_product_sums(star), "product-sums", COMPRESSION)
+    summed = star.transform(lambda _: sums)
+
     def compute(section: str) -> DataFrame:
         build, order_by = _SLICE_SECTIONS[section]
-        report = build(star)
+        report = build(summed if section in _PRODUCT_SECTIONS else star)
         lists = report.groupBy("slice").agg(_records(report, order_by).alias(section))
         return materialize(lists, "section")
 
     parts = run_together(star.spark, (partial(compute, name) for name in _SLICE_SECTIONS))
+    release(sums)
     sections = (
         (F.col(name)[0] if name == "kpis" else F.coalesce(name, F.array())).alias(name)
         for name in _SLICE_SECTIONS
@@ -84,7 +107,7 @@ def _channel_mix(star: Star) -> DataFrame:
 
 
 def _rfm_sections(star: Star) -> DataFrame:
-    scored = rfm.rfm_segments_quantile(star)
+    scored = materialize(rfm.rfm_segments_quantile(star), "scored-buyers", COMPRESSION)
     segments = _listed("rfm_segments", rfm.rfm_segment_summary(scored), "segment")
     scatter = _listed("rfm_scatter", rfm.rfm_stratified_sample(scored), "segment", "position")
     return _side_by_side([segments, scatter])
@@ -108,8 +131,25 @@ def _cohort_retention(star: Star) -> DataFrame:
     )
 
 
+def _latest_days(star: Star, n: int) -> Star:
+    """Keep the days of the `n` latest delivered orders, which hold the `n` latest such lines."""
+    days = filter_delivered(star.orders_with()).select(F.unix_date("order_date").alias("day"))
+    latest = days.dropna().orderBy(F.desc("day")).limit(n).collect()
+    if len(latest) < n:
+        return star
+    first = F.date_from_unix_date(F.lit(latest[-1].day))
+
+    def from_first(rows: DataFrame) -> DataFrame:
+        if FACT_PARTITION in rows.columns:
+            rows = rows.where(F.col(FACT_PARTITION) >= F.trunc(first, "month"))
+        return rows.where(F.col("order_date") >= first)
+
+    return star.transform(from_first)
+
+
 def _recent_orders(star: Star) -> DataFrame:
-    return _listed("recent_orders", orders.recent_order_feed(star), "position")
+    feed = orders.recent_order_feed(_latest_days(star, orders.FEED_LENGTH))
+    return _listed("recent_orders", feed, "position")
 
 
 def _meta(star: Star, company: str) -> DataFrame:
